@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentkit.operators import ahp, features, scaling, scoring
+from segmentkit.operators import ahp, clustering, features, scaling, scoring
 from segmentkit.sources.store import SnapshotStore
 from segmentkit.sources.tables import Tables
 
@@ -44,6 +44,24 @@ class Job:
     def z(self) -> DataFrame:
         return scaling.z_score(self.yeo_johnson)
 
+    @cached_property
+    def z_fit(self) -> DataFrame:
+        """The z-scores written once, so iterative fits scan a small stored table."""
+        return self.store.write("customer_z", self.z)
+
+    @cached_property
+    def segment_points(self) -> DataFrame:
+        """(k_value, member_id, cluster_id, z columns) of the frequency segments."""
+        return self.band_segments.join(self.z_fit, "member_id")
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return clustering.above_average_flags(self.band_segments, self.lrfm, with_means=True)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return clustering.label_clusters(self.flags, self.t.segment_taxonomy)
+
     @cached_property
     def age(self) -> DataFrame:
         return features.imputed_age(self.lrfm, self.t.member, self.t.visit)
