@@ -14,9 +14,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from segmentkit.operators.ordering import ordered_prefix_sum
+
 Z_COLS = ("z_length", "z_recency", "z_frequency", "z_monetary")
 RAW_COLS = ("length", "recency", "frequency", "monetary")
 EPS = float(np.finfo(np.float64).eps)
@@ -385,39 +386,6 @@ def chi2_upper_tail(x: Column, dof: int) -> Column:
     return total
 
 
-def ordered_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value: str,
-                       out: str = "before", partitions: int | None = None) -> DataFrame:
-    """Sum of ``value`` over rows with a lower ``order`` within each group.
-
-    The rows are range-partitioned on (group, order); each partition sums locally and
-    adds the totals of the partitions before it, so no group ever has to sit in one
-    task.  Only one total per (partition, group) is collected.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *group, order).sortWithinPartitions(*group, order)
-    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.DoubleType())])
-    cols = df.columns
-
-    def local(it):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        for pdf in it:
-            if pdf.empty:
-                continue
-            pdf = pdf.copy()
-            csum = pdf.groupby(list(group), sort=False)[value].cumsum() - pdf[value]
-            pdf["_pid"] = pid
-            pdf["_local"] = csum.astype("float64")
-            yield pdf[cols + ["_pid", "_local"]]
-
-    with_local = ranged.mapInPandas(local, schema)
-    totals = with_local.groupBy("_pid", *group).agg(F.sum(value).alias("_t"))
-    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w), F.lit(0.0))).select("_pid", *group, "_off")
-    return (with_local.join(F.broadcast(offsets), ["_pid", *group])
-            .withColumn(out, F.col("_local") + F.col("_off")).drop("_pid", "_local", "_off"))
-
-
 def kruskal_wallis(values: DataFrame, features: Sequence[str] = RAW_COLS, alpha: float = 0.05,
                    expected_clusters: DataFrame | None = None) -> DataFrame:
     """Kruskal-Wallis H test of each feature across clusters, per ``k_value``.

@@ -141,3 +141,71 @@ def run_discount_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     requested = live(job.t.member).select("member_id")
     return scoring.discount_lookup(job.discounts, requested, k_value=3)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+_VALID_VISITS_CTE = """
+cancelled AS (
+    SELECT l.visit_id
+    FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id
+    WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL AND v.status IN ('UNKNOWN', 'unknown')
+    GROUP BY l.visit_id
+    HAVING count(*) = count(*) FILTER (WHERE l.status = 'CANCELED')
+),
+valid AS (
+    SELECT visit_id, member_id, scheduled_date, total_price
+    FROM visit
+    WHERE deleted_at IS NULL AND status IN ('PAID', 'paid', 'UNKNOWN', 'unknown')
+      AND visit_id NOT IN (SELECT visit_id FROM cancelled)
+)"""
+
+ALL_CANCELLED_VISITS_SQL = """
+SELECT l.visit_id, count(*) AS lines
+FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id
+WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL AND v.status IN ('UNKNOWN', 'unknown')
+GROUP BY l.visit_id
+HAVING count(*) = count(*) FILTER (WHERE l.status = 'CANCELED')
+"""
+
+VALID_VISITS_SQL = "WITH" + _VALID_VISITS_CTE + "\nSELECT * FROM valid"
+
+REFERENCE_DATES_SQL = """
+SELECT max(scheduled_date) AS recency_anchor, max(created_at) AS age_anchor
+FROM visit WHERE deleted_at IS NULL
+"""
+
+CUSTOMER_LRFM_SQL = "WITH" + _VALID_VISITS_CTE + """,
+anchor AS (SELECT max(scheduled_date) AS a FROM visit WHERE deleted_at IS NULL)
+SELECT member_id,
+       CAST(floor((epoch_us(max(scheduled_date)) - epoch_us(min(scheduled_date))) / 86400000000.0) AS BIGINT) AS length,
+       CAST(floor((epoch_us(any_value(a)) - epoch_us(max(scheduled_date))) / 86400000000.0) AS BIGINT) AS recency,
+       count(*) AS frequency,
+       sum(total_price) AS monetary
+FROM valid, anchor
+GROUP BY member_id
+"""
+
+PAID_LRFM_SQL = """
+WITH agg AS (
+    SELECT member_id,
+           CAST(floor((epoch_us(max(scheduled_date)) - epoch_us(min(scheduled_date))) / 86400000000.0) AS BIGINT) AS length,
+           CAST(floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(max(scheduled_date))) / 86400000000.0)
+                AS BIGINT) AS recency,
+           count(*) AS frequency, sum(total_price) AS monetary
+    FROM visit WHERE deleted_at IS NULL AND status = 'PAID' GROUP BY member_id)
+SELECT m.member_id, coalesce(length, 0) AS length, coalesce(recency, 0) AS recency,
+       coalesce(frequency, 0) AS frequency, coalesce(monetary, 0.0) AS monetary
+FROM member m LEFT JOIN agg USING (member_id)
+WHERE m.deleted_at IS NULL
+"""
+
+SERVICE_RFM_SQL = """
+WITH anchor AS (SELECT max(scheduled_date) AS a FROM visit WHERE deleted_at IS NULL)
+SELECT l.service_id,
+       CAST(floor((epoch_us(any_value(a)) - epoch_us(max(v.scheduled_date))) / 86400000000.0) AS BIGINT) AS recency,
+       count(*) AS frequency,
+       sum(l.quantity * coalesce(l.sale_price, 0.0)) AS monetary
+FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id, anchor
+WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL
+GROUP BY l.service_id
+"""
