@@ -90,7 +90,7 @@ def parse_invoice_time(c: Column | str, formats: Sequence[str] = INVOICE_TIME_FO
 def parse_iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a DATE, else null."""
     c = utrim(_col(c))
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def invoice_timestamp(time_col: Column | str, date_col: Column | str) -> Column:
