@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 from segmentkit.session import work_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -33,7 +34,7 @@ class SnapshotStore:
         self.root = (root or work_dir(spark) + "/tables").rstrip("/")
 
     def _versions(self, name: str) -> list[int]:
-        fs, path = _fs(self.spark, f"{self.root}/{name}")
+        fs, path = filesystem(self.spark, f"{self.root}/{name}")
         if not fs.exists(path):
             return []
         out = []
