@@ -38,44 +38,122 @@ def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> C
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
-                      max_steps: int = 300) -> list[list[float]]:
-    """Run Lloyd steps until no point changes cluster; empty clusters are dropped.
+def batch_sums(points: DataFrame, cols: Sequence[str], kernel, width: int) -> np.ndarray:
+    """Sum of ``kernel(X)`` over all Arrow batches of ``points[cols]``.
+
+    ``kernel`` maps an (n x d) float array to a vector of ``width`` sums.  It runs on
+    the executors inside ``mapInPandas``; each task emits one row of partial sums, so
+    the driver receives one row of ``width`` numbers per partition, never the points.
+    The plan has the same shape on every call, so iterative fits that change only
+    the model parameters (captured by ``kernel``) do not re-plan large expressions.
+    """
+    names = [f"s{i}" for i in range(width)]
+    schema = ", ".join(f"{n} double" for n in names)
+
+    def run(batches):
+        acc = np.zeros(width, dtype=np.float64)
+        for pdf in batches:
+            if len(pdf):
+                acc += kernel(pdf[list(cols)].to_numpy(dtype=np.float64))
+        yield pd.DataFrame([acc], columns=names)
 
-    Each step is one aggregate: the assignment under the current and the previous
-    centres is computed inline, so the step also reports how many points moved.
+    rows = points.select(*cols).mapInPandas(run, schema).collect()
+    return np.array([[r[n] for n in names] for r in rows], dtype=np.float64).reshape(-1, width).sum(axis=0)
+
+
+def lloyd_fixed_points(points: DataFrame, cols: Sequence[str], starts: dict[int, list[list[float]]],
+                       max_steps: int = 300) -> dict[int, list[list[float]]]:
+    """Run Lloyd steps for several models at once until no point changes cluster.
+
+    Every step is one pass over the points that returns, for each model, the count and
+    coordinate sums per cluster under the current centres and the number of points
+    whose nearest centre differs from the previous step's.  A model stops when no
+    point moved; an emptied cluster is dropped.
     """
-    previous = None
+    d = len(cols)
+    current = {k: np.asarray(v, dtype=np.float64) for k, v in starts.items()}
+    previous: dict[int, np.ndarray] = {}
+    done: dict[int, np.ndarray] = {}
     for _ in range(max_steps):
-        label = nearest_centre(cols, centres)
-        aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(c) for c in cols]
-        grouped = points.groupBy(label.alias("cid")).agg(*aggs)
-        if previous is not None:
-            moved = points.agg(F.count_if(nearest_centre(cols, previous) != label).alias("m")).first()["m"]
-            if moved == 0:
-                return centres
-        rows = sorted(grouped.collect(), key=lambda r: r["cid"])
-        new = [[float(r[c]) for c in cols] for r in rows if r["n"] > 0]
-        previous, centres = centres, new
-        if len(new) != len(previous):
-            previous = None
-    return centres
+        active = [k for k in current if k not in done]
+        if not active:
+            break
+        cur = {k: current[k] for k in active}
+        prev = {k: previous.get(k) for k in active}
+        layout = []
+        for k in active:
+            layout.append((k, cur[k].shape[0]))
+        width = sum(c * (d + 1) + 1 for _, c in layout)
+
+        def kernel(x, cur=cur, prev=prev, layout=layout):
+            def _nearest(pts, centres):
+                return ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+            out = []
+            for k, c in layout:
+                lab = _nearest(x, cur[k])
+                onehot = (lab[:, None] == np.arange(c)[None, :]).astype(np.float64)
+                out.append(onehot.sum(axis=0))
+                out.append((onehot.T @ x).reshape(-1))
+                moved = float((_nearest(x, prev[k]) != lab).sum()) if prev[k] is not None else float(len(x))
+                out.append(np.array([moved]))
+            return np.concatenate(out)
+
+        sums = batch_sums(points, cols, kernel, width)
+        pos = 0
+        for k, c in layout:
+            counts = sums[pos:pos + c]
+            coords = sums[pos + c:pos + c + c * d].reshape(c, d)
+            moved = sums[pos + c + c * d]
+            pos += c * (d + 1) + 1
+            if prev[k] is not None and moved == 0 and prev[k].shape == cur[k].shape:
+                done[k] = cur[k]
+                continue
+            keep = counts > 0
+            new = coords[keep] / counts[keep][:, None]
+            previous[k] = cur[k] if keep.all() else None
+            current[k] = new
+    for k in current:
+        done.setdefault(k, current[k])
+    return {k: [[float(v) for v in row] for row in done[k]] for k in starts}
 
 
-def kmeans_fit(points: DataFrame, cols: Sequence[str], k: int, seed: int = 42,
-               max_iter: int = 100) -> list[list[float]]:
-    """Centres of a k-means partition that is a fixed point of Lloyd's iteration.
+def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
+                      max_steps: int = 300) -> list[list[float]]:
+    """Lloyd steps from ``centres`` until no point changes cluster."""
+    return lloyd_fixed_points(points, cols, {0: centres}, max_steps)[0]
 
-    MLlib's scalable k-means|| start and Lloyd steps give the first solution; DataFrame
-    Lloyd steps then continue until no point changes cluster.
-    """
+
+def kmeans_starts(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42,
+                  max_iter: int = 5) -> dict[int, list[list[float]]]:
+    """Seeded MLlib k-means (scalable k-means|| start) centres for each k."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(*cols))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features").fit(vec)
-    centres = [[float(v) for v in c] for c in model.clusterCenters()]
-    return lloyd_fixed_point(points, cols, centres)
+    out = {}
+    for k in ks:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features").fit(vec)
+        out[k] = [[float(v) for v in c] for c in model.clusterCenters()]
+    return out
+
+
+def kmeans_fits(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42) -> dict[int, list[list[float]]]:
+    """Centres of a k-means partition per k that is a fixed point of Lloyd's iteration.
+
+    MLlib's seeded k-means|| gives the start; batched Lloyd steps over the cached
+    points then continue every k together until no point changes cluster.
+    """
+    cached = points.select(*cols).persist()
+    try:
+        return lloyd_fixed_points(cached, cols, kmeans_starts(cached, cols, ks, seed))
+    finally:
+        cached.unpersist()
+
+
+def kmeans_fit(points: DataFrame, cols: Sequence[str], k: int, seed: int = 42,
+               max_iter: int = 100) -> list[list[float]]:
+    """Centres of one k-means fixed point (see ``kmeans_fits``)."""
+    return kmeans_fits(points, cols, [k], seed)[k]
 
 
 def assign_clusters(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
@@ -219,8 +297,9 @@ def kmeans_sweep(points: DataFrame, ks: Sequence[int] = range(2, 9), cols: Seque
                  seed: int = 42) -> DataFrame:
     """Silhouette and Davies-Bouldin index of a k-means fit for each k; k is not chosen."""
     labelled = None
+    fits = kmeans_fits(points, cols, list(ks), seed)
     for k in ks:
-        centres = kmeans_fit(points, cols, k, seed)
+        centres = fits[k]
         part = assign_clusters(points, cols, centres).withColumn("k_value", F.lit(k))
         labelled = part if labelled is None else labelled.unionByName(part)
     labelled = labelled.select("k_value", "member_id", "cluster_id", *cols)
@@ -296,42 +375,59 @@ def fuzzy_cmeans_fit(points: DataFrame, cs: Sequence[int], cols: Sequence[str] =
                      order_col: str = "z_monetary") -> dict[int, list[list[float]]]:
     """Centres per c such that one more update moves the memberships by less than ``tol``.
 
-    All values of c advance together: one aggregate per step yields the next centres of
-    every c and the Frobenius norm of the membership change of the last update, which
-    is computed inline from the current and previous centres, so U is never stored.
+    All values of c advance together.  One pass over the cached points per step yields,
+    for every c, the u^2-weighted sums that give the next centres and the squared
+    Frobenius norm of the change of U made by the last update (recomputed from the
+    current and previous centres, so U is never stored).  Clusters are returned in
+    ascending order of their ``order_col`` centre.
     """
-    current = {c: _initial_centres(points, cols, c, order_col) for c in cs}
-    previous: dict[int, list[list[float]]] = {}
-    done: dict[int, list[list[float]]] = {}
-    for _ in range(max_steps + 1):
-        active = [c for c in cs if c not in done]
-        if not active:
-            break
-        aggs = []
-        for c in active:
-            u = _memberships(cols, current[c])
-            for j in range(c):
-                w = u[j] * u[j]
-                aggs.append(F.sum(w).alias(f"w{c}_{j}"))
-                aggs += [F.sum(w * F.col(cn)).alias(f"x{c}_{j}_{i}") for i, cn in enumerate(cols)]
-            if c in previous:
-                up = _memberships(cols, previous[c])
-                diff = sum(((u[j] - up[j]) ** 2 for j in range(1, c)), (u[0] - up[0]) ** 2)
-                aggs.append(F.sum(diff).alias(f"d{c}"))
-        r = points.agg(*aggs).first()
-        for c in active:
-            if c in previous and math.sqrt(r[f"d{c}"] or 0.0) < tol:
-                done[c] = previous[c]
-                continue
-            new = []
-            for j in range(c):
-                w = r[f"w{c}_{j}"] or EPS
-                new.append([(r[f"x{c}_{j}_{i}"] or 0.0) / w for i in range(len(cols))])
-            previous[c], current[c] = current[c], new
-    for c in cs:
-        done.setdefault(c, current[c])
+    cached = points.select(*cols).persist()
+    d = len(cols)
+    try:
+        current = {c: np.asarray(_initial_centres(cached, cols, c, order_col), dtype=np.float64) for c in cs}
+        previous: dict[int, np.ndarray] = {}
+        done: dict[int, np.ndarray] = {}
+        for _ in range(max_steps + 1):
+            active = [c for c in cs if c not in done]
+            if not active:
+                break
+            cur = {c: current[c] for c in active}
+            prev = {c: previous.get(c) for c in active}
+            width = sum(c * (d + 1) + 1 for c in active)
+
+            def kernel(x, cur=cur, prev=prev, active=active, floor=EPS * EPS):
+                def _fcm_u(pts, centres):
+                    # m = 2: u_ij proportional to d_ij^-2, distances floored at machine epsilon
+                    inv = 1.0 / np.maximum(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), floor)
+                    return inv / inv.sum(axis=1, keepdims=True)
+                out = []
+                for c in active:
+                    u = _fcm_u(x, cur[c])
+                    w = u * u
+                    out.append(w.sum(axis=0))
+                    out.append((w.T @ x).reshape(-1))
+                    change = ((u - _fcm_u(x, prev[c])) ** 2).sum() if prev[c] is not None else 0.0
+                    out.append(np.array([change]))
+                return np.concatenate(out)
+
+            sums = batch_sums(cached, cols, kernel, width)
+            pos = 0
+            for c in active:
+                weights = np.maximum(sums[pos:pos + c], EPS)
+                coords = sums[pos + c:pos + c + c * d].reshape(c, d)
+                change = sums[pos + c + c * d]
+                pos += c * (d + 1) + 1
+                if prev[c] is not None and math.sqrt(max(change, 0.0)) < tol:
+                    done[c] = prev[c]
+                    continue
+                previous[c], current[c] = cur[c], coords / weights[:, None]
+        for c in cs:
+            done.setdefault(c, current[c])
+    finally:
+        cached.unpersist()
     idx = list(cols).index(order_col)
-    return {c: sorted(v, key=lambda centre: centre[idx]) for c, v in done.items()}
+    return {c: sorted(([float(v) for v in row] for row in done[c]), key=lambda centre: centre[idx])
+            for c in cs}
 
 
 def fuzzy_memberships(points: DataFrame, centres: list[list[float]], cols: Sequence[str] = Z_COLS,

@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,56 +40,95 @@ def yeo_johnson_lambdas(df: DataFrame, columns: Sequence[str], points: int = 41,
 
     Each pass evaluates the profile log-likelihood
     ``-(n/2) ln var_pop(y) + (lambda - 1) sum(sign(x) ln(1 + |x|))`` on a grid of lambdas for
-    all columns at once: every row is paired with the grid points and a grouped
-    ``var_pop`` per grid point is reduced map-side, so only ``points`` partial rows per
-    partition are shuffled.  The grid then narrows around the best value (or shifts
-    when the best value lies on an edge of the first window).
+    all columns at once.  The executors transform each Arrow batch for every grid
+    point with NumPy and return shifted sums and sums of squares (shifted by the
+    transform of the column mean, which keeps the variance free of cancellation); only
+    those sums reach the driver.  The grid then narrows around the best value (or
+    shifts when the best value lies on an edge of the first window).
     """
+    from segmentkit.operators.clustering import batch_sums
+
     cols = list(columns)
-    base = df.agg(F.count(F.lit(1)).alias("n"),
-                  *[F.sum(F.signum(F.col(c)) * F.log1p(F.abs(F.col(c)))).alias(f"s_{c}") for c in cols]).first()
-    n = base["n"]
-    if n == 0:
-        return {c: 1.0 for c in cols}
-    jac = {c: base[f"s_{c}"] or 0.0 for c in cols}
-    state = {c: (0.0, start_half_width) for c in cols}
-    done: dict[str, float] = {}
-    xs = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    for _ in range(max_passes):
-        active = [c for c in cols if c not in done]
-        if not active:
-            break
-        grids = {c: _grid(state[c][0], state[c][1], points) for c in active}
-        grid_rows = F.array(*[F.struct(F.lit(i).alias("i"),
-                                       *[F.lit(grids[c][i]).alias(f"l_{c}") for c in active])
-                              for i in range(points)])
-        paired = xs.select(*active, F.explode(grid_rows).alias("g"))
-        rows = (paired.groupBy(F.col("g.i").alias("i"))
-                .agg(*[F.var_pop(yeo_johnson_expr(F.col(c), F.col(f"g.l_{c}"))).alias(f"v_{c}") for c in active])
-                .collect())
-        by_i = {r["i"]: r for r in rows}
-        for c in active:
-            best_i, best_ll = 0, -math.inf
-            for i, lam in enumerate(grids[c]):
-                var = by_i[i][f"v_{c}"]
-                if var is None or var <= 0 or not math.isfinite(var):
+    xs = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
+    try:
+        base = xs.agg(F.count(F.lit(1)).alias("n"),
+                      *[F.avg(c).alias(f"m_{c}") for c in cols],
+                      *[F.sum(F.signum(F.col(c)) * F.log1p(F.abs(F.col(c)))).alias(f"s_{c}") for c in cols]).first()
+        n = base["n"]
+        if n == 0:
+            return {c: 1.0 for c in cols}
+        jac = {c: base[f"s_{c}"] or 0.0 for c in cols}
+        mean = {c: base[f"m_{c}"] or 0.0 for c in cols}
+        state = {c: (0.0, start_half_width) for c in cols}
+        done: dict[str, float] = {}
+        for _ in range(max_passes):
+            active = [c for c in cols if c not in done]
+            if not active:
+                break
+            grids = {c: np.array(_grid(state[c][0], state[c][1], points)) for c in active}
+            shifts = {c: _yj_numpy(np.array([mean[c]]), grids[c])[0] for c in active}
+            positions = [cols.index(c) for c in active]
+
+            def kernel(x, grids=grids, shifts=shifts, active=active, positions=positions):
+                def transform(v, lams):
+                    v = v[:, None]
+                    lam = lams[None, :]
+                    pos = np.where(np.abs(lam) < 1e-12, np.log1p(np.maximum(v, 0.0)),
+                                   np.expm1(lam * np.log1p(np.maximum(v, 0.0))) / np.where(np.abs(lam) < 1e-12, 1.0, lam))
+                    two = 2.0 - lam
+                    neg = np.where(np.abs(two) < 1e-12, -np.log1p(np.maximum(-v, 0.0)),
+                                   -np.expm1(two * np.log1p(np.maximum(-v, 0.0))) / np.where(np.abs(two) < 1e-12, 1.0, two))
+                    return np.where(v >= 0, pos, neg)
+                out = []
+                with np.errstate(over="ignore", invalid="ignore"):
+                    for c, p in zip(active, positions):
+                        y = transform(x[:, p], grids[c]) - shifts[c][None, :]
+                        out.append(y.sum(axis=0))
+                        out.append((y * y).sum(axis=0))
+                return np.concatenate(out)
+
+            sums = batch_sums(xs, cols, kernel, 2 * points * len(active))
+            for j, c in enumerate(active):
+                s1 = sums[2 * points * j:2 * points * j + points]
+                s2 = sums[2 * points * j + points:2 * points * (j + 1)]
+                var = s2 / n - (s1 / n) ** 2
+                best_i, best_ll = 0, -math.inf
+                for i, lam in enumerate(grids[c]):
+                    if not math.isfinite(var[i]) or var[i] <= 0:
+                        continue
+                    ll = -0.5 * n * math.log(var[i]) + (lam - 1.0) * jac[c]
+                    if ll > best_ll:
+                        best_i, best_ll = i, ll
+                _, half = state[c]
+                step = 2 * half / (points - 1)
+                best = float(grids[c][best_i])
+                if best_i in (0, points - 1) and half >= start_half_width:
+                    state[c] = (best, half)
                     continue
-                ll = -0.5 * n * math.log(var) + (lam - 1.0) * jac[c]
-                if ll > best_ll:
-                    best_i, best_ll = i, ll
-            _, half = state[c]
-            step = 2 * half / (points - 1)
-            best = grids[c][best_i]
-            if best_i in (0, points - 1) and half >= start_half_width:
-                state[c] = (best, half)
-                continue
-            if step <= tolerance:
-                done[c] = best
-            else:
-                state[c] = (best, step)
-    for c in cols:
-        done.setdefault(c, state[c][0])
-    return done
+                if step <= tolerance:
+                    done[c] = best
+                else:
+                    state[c] = (best, step)
+        for c in cols:
+            done.setdefault(c, state[c][0])
+        return done
+    finally:
+        xs.unpersist()
+
+
+def _yj_numpy(v: np.ndarray, lams: np.ndarray) -> np.ndarray:
+    """Yeo-Johnson transform of values ``v`` for each lambda (rows: values, columns: lambdas)."""
+    v = v[:, None].astype(np.float64)
+    lam = lams[None, :]
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        safe = np.where(np.abs(lam) < 1e-12, 1.0, lam)
+        pos = np.where(np.abs(lam) < 1e-12, np.log1p(np.maximum(v, 0.0)),
+                       np.expm1(lam * np.log1p(np.maximum(v, 0.0))) / safe)
+        two = 2.0 - lam
+        safe_two = np.where(np.abs(two) < 1e-12, 1.0, two)
+        neg = np.where(np.abs(two) < 1e-12, -np.log1p(np.maximum(-v, 0.0)),
+                       -np.expm1(two * np.log1p(np.maximum(-v, 0.0))) / safe_two)
+    return np.where(v >= 0, pos, neg)
 
 
 def apply_yeo_johnson(df: DataFrame, lambdas: dict[str, float], suffix: str = "_yj") -> DataFrame:

@@ -175,9 +175,9 @@ def kmeans_segments(job: Job, ks=(2, 3), seed: int = 42) -> DataFrame:
     z = job.z_fit
     with_raw = z.join(job.lrfm.select("member_id", "monetary"), "member_id")
     out = None
+    fits = clustering.kmeans_fits(z, Z_COLS, list(ks), seed=seed)
     for k in ks:
-        centres = clustering.kmeans_fit(z, Z_COLS, k, seed=seed)
-        part = (clustering.assign_clusters(with_raw, Z_COLS, centres, order_by="monetary")
+        part = (clustering.assign_clusters(with_raw, Z_COLS, fits[k], order_by="monetary")
                 .select(F.lit(k).cast("int").alias("k_value"), "member_id", "cluster_id"))
         out = part if out is None else out.unionByName(part)
     return job.store.write("kmeans_assignments", out)
