@@ -124,24 +124,49 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centres: list[list
 
 
 def kmeans_starts(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42,
-                  max_iter: int = 5) -> dict[int, list[list[float]]]:
-    """Seeded MLlib k-means (scalable k-means|| start) centres for each k."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+                  sample_size: int = 20000, local_steps: int = 50) -> dict[int, list[list[float]]]:
+    """Seeded k-means++ start centres for each k, from a bounded hash sample.
 
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(*cols))
+    A deterministic sample of at most about ``sample_size`` points (a share of the id
+    hash space, never the whole table) is seeded with k-means++ and refined by Lloyd
+    steps on the sample; the distributed Lloyd steps then start close to a fixed point.
+    """
+    n = points.count()
+    share = min(1.0, sample_size / n) if n else 1.0
+    h = (F.abs(F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))) % F.lit(1_000_003)) / F.lit(1_000_003.0)
+    rows = points.select(*cols).filter(h < F.lit(share)).collect() if share < 1.0 \
+        else points.select(*cols).collect()
+    sample = np.array([[float(r[c]) for c in cols] for r in rows], dtype=np.float64).reshape(-1, len(cols))
     out = {}
     for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features").fit(vec)
-        out[k] = [[float(v) for v in c] for c in model.clusterCenters()]
+        rng = np.random.default_rng(seed + k)
+        if len(sample) == 0:
+            out[k] = [[0.0] * len(cols)]
+            continue
+        centres = [sample[rng.integers(len(sample))]]
+        d2 = ((sample - centres[0]) ** 2).sum(axis=1)
+        for _ in range(1, k):
+            total = d2.sum()
+            pick = rng.choice(len(sample), p=d2 / total) if total > 0 else rng.integers(len(sample))
+            centres.append(sample[pick])
+            d2 = np.minimum(d2, ((sample - sample[pick]) ** 2).sum(axis=1))
+        cen = np.array(centres)
+        for _ in range(local_steps):
+            lab = ((sample[:, None, :] - cen[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+            new = np.array([sample[lab == j].mean(axis=0) if (lab == j).any() else cen[j] for j in range(k)])
+            if np.allclose(new, cen):
+                break
+            cen = new
+        out[k] = [[float(v) for v in c] for c in cen]
     return out
 
 
 def kmeans_fits(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42) -> dict[int, list[list[float]]]:
     """Centres of a k-means partition per k that is a fixed point of Lloyd's iteration.
 
-    MLlib's seeded k-means|| gives the start; batched Lloyd steps over the cached
-    points then continue every k together until no point changes cluster.
+    A seeded k-means++ start on a bounded sample gives the start; batched Lloyd steps
+    over the cached points then continue every k together until no point changes
+    cluster.
     """
     cached = points.select(*cols).persist()
     try:
@@ -462,24 +487,32 @@ def _erfc(x: Column) -> Column:
     return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
 
 
-def chi2_upper_tail(x: Column, dof: int) -> Column:
-    """Upper tail of the chi-square distribution for an integer number of degrees of freedom."""
+def chi2_upper_tail(x: Column, dof: Column | int) -> Column:
+    """Upper tail of the chi-square distribution for an integer number of degrees of freedom.
+
+    ``dof`` may be a column.  With h = x / 2 the tail is the regularised upper gamma
+    function Q(dof / 2, h): for even dof, exp(-h) times the first dof / 2 terms of the
+    exponential series; for odd dof, erfc(sqrt h) plus exp(-h) times the half-integer
+    series.  The series are higher-order ``aggregate`` calls, so the expression stays
+    small for every dof.
+    """
+    dof = F.lit(dof) if isinstance(dof, int) else dof
     half = x / 2
-    if dof % 2 == 0:
-        term, total = F.lit(1.0), F.lit(1.0)
-        for i in range(1, dof // 2):
-            term = term * half / F.lit(float(i))
-            total = total + term
-        return F.exp(-half) * total
-    total = _erfc(F.sqrt(half))
-    if dof > 1:
-        term = F.sqrt(half) * F.exp(-half) / F.lit(math.gamma(1.5))
-        acc = term
-        for i in range(2, (dof + 1) // 2):
-            term = term * half / F.lit(i - 0.5)
-            acc = acc + term
-        total = total + acc
-    return total
+    acc0 = F.struct(F.lit(1.0).alias("t"), F.lit(0.0).alias("s"))
+    # even: sum_{i=0}^{dof/2 - 1} h^i / i!
+    even_terms = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.floor(dof / 2).cast("int"), F.lit(1))), acc0,
+        lambda acc, i: F.struct((acc["t"] * half / i).alias("t"), (acc["s"] + acc["t"]).alias("s")),
+        lambda acc: acc["s"])
+    even = F.exp(-half) * even_terms
+    # odd: sum_{i=1}^{(dof-1)/2} h^(i - 1/2) / Gamma(i + 1/2), first term sqrt(h) / Gamma(3/2)
+    first = F.struct((F.sqrt(half) / F.lit(math.gamma(1.5))).alias("t"), F.lit(0.0).alias("s"))
+    odd_terms = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.floor((dof - 1) / 2).cast("int"), F.lit(1))), first,
+        lambda acc, i: F.struct((acc["t"] * half / (i + F.lit(0.5))).alias("t"), (acc["s"] + acc["t"]).alias("s")),
+        lambda acc: acc["s"])
+    odd = _erfc(F.sqrt(half)) + F.when(dof > 1, F.exp(-half) * odd_terms).otherwise(F.lit(0.0))
+    return F.when(dof % 2 == 0, even).otherwise(odd)
 
 
 def kruskal_wallis(values: DataFrame, features: Sequence[str] = RAW_COLS, alpha: float = 0.05,
@@ -512,9 +545,8 @@ def kruskal_wallis(values: DataFrame, features: Sequence[str] = RAW_COLS, alpha:
         stat = stat.join(expected_clusters.select("k_value", "expected"), "k_value", "left")
     else:
         stat = stat.withColumn("expected", F.col("groups"))
-    p = F.lit(1.0)
-    for dof in range(1, 16):
-        p = F.when(F.col("groups") - 1 == dof, chi2_upper_tail(F.col("h"), dof)).otherwise(p)
+    p = F.when(F.col("groups") > 1, chi2_upper_tail(F.col("h"), (F.col("groups") - 1).cast("int"))) \
+        .otherwise(F.lit(1.0))
     error = F.col("groups") < F.col("expected")
     return stat.select(
         F.col("k_value").cast("int"), "feature",
