@@ -209,3 +209,119 @@ FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id, anchor
 WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL
 GROUP BY l.service_id
 """
+
+IMPUTED_AGE_SQL = "WITH" + _VALID_VISITS_CTE + """,
+members AS (
+    SELECT s.member_id, m.date_of_birth AS dob
+    FROM (SELECT DISTINCT member_id FROM valid) s LEFT JOIN member m USING (member_id)
+),
+modal_year AS (
+    SELECT year(dob) AS y FROM members WHERE dob IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+modal_month AS (
+    SELECT month(dob) AS mo FROM members WHERE dob IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+filled AS (
+    SELECT member_id,
+           coalesce(dob, make_date(coalesce((SELECT y FROM modal_year), 2000),
+                                   coalesce((SELECT mo FROM modal_month), 1), 1)) AS date_of_birth
+    FROM members
+),
+anchor AS (SELECT max(created_at) AS a FROM visit WHERE deleted_at IS NULL)
+SELECT member_id, date_of_birth,
+       CAST(least(greatest(floor(floor((epoch_us(a) - epoch_us(CAST(date_of_birth AS TIMESTAMP))) / 86400000000.0)
+                                 / 30.436875), 0), 1188) AS DOUBLE) AS age
+FROM filled, anchor
+"""
+
+AGE_AT_LAST_PAID_SQL = """
+WITH last_paid AS (
+    SELECT member_id, CAST(max(created_at) AS DATE) AS e
+    FROM visit WHERE deleted_at IS NULL AND status = 'PAID' GROUP BY member_id
+),
+months AS (
+    SELECT m.member_id, m.date_of_birth AS b, p.e,
+           (year(p.e) * 12 + month(p.e)) - (year(m.date_of_birth) * 12 + month(m.date_of_birth)) AS raw
+    FROM member m LEFT JOIN last_paid p USING (member_id)
+    WHERE m.deleted_at IS NULL
+)
+SELECT member_id,
+       CAST(CASE WHEN b IS NULL OR e IS NULL OR e < b THEN 0
+                 WHEN CAST(b + to_months(CAST(raw AS INTEGER)) AS DATE) > e THEN raw - 1
+                 ELSE raw END AS INTEGER) AS age_months
+FROM months
+"""
+
+_FREQUENCY_SEGMENTS_CTE = """
+segments AS (
+    SELECT 2 AS k_value, member_id, CASE WHEN count(*) <= 2 THEN 0 ELSE 1 END AS cluster_id
+    FROM valid GROUP BY member_id
+    UNION ALL
+    SELECT 3, member_id, CASE WHEN count(*) = 1 THEN 0 WHEN count(*) <= 4 THEN 1 ELSE 2 END
+    FROM valid GROUP BY member_id
+)"""
+
+SEGMENT_SERVICE_RFM_SQL = "WITH" + _VALID_VISITS_CTE + "," + _FREQUENCY_SEGMENTS_CTE + """,
+anchor AS (SELECT max(scheduled_date) AS a FROM visit WHERE deleted_at IS NULL),
+lines AS (
+    SELECT s.k_value, s.cluster_id, coalesce(sv.master_service_id, l.service_id) AS service_id,
+           v.scheduled_date, l.quantity * coalesce(l.sale_price, 0.0) AS amount
+    FROM visit_line l
+    JOIN visit v ON v.visit_id = l.visit_id
+    JOIN segments s ON s.member_id = v.member_id
+    LEFT JOIN service sv ON sv.service_id = l.service_id
+    WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL
+)
+SELECT CAST(k_value AS INTEGER) AS k_value, CAST(cluster_id AS INTEGER) AS cluster_id, g.service_id,
+       sv.item_name, g.recency, g.frequency, g.monetary
+FROM (
+    SELECT k_value, cluster_id, service_id,
+           CAST(floor((epoch_us(any_value(a)) - epoch_us(max(scheduled_date))) / 86400000000.0) AS BIGINT) AS recency,
+           count(*) AS frequency, sum(amount) AS monetary
+    FROM lines, anchor GROUP BY k_value, cluster_id, service_id
+) g LEFT JOIN service sv ON sv.service_id = g.service_id
+"""
+
+MIN_MAX_SQL = """
+WITH f AS (SELECT * FROM ({lrfm})),
+b AS (SELECT min(length) l0, max(length) l1, min(recency) r0, max(recency) r1,
+             min(frequency) f0, max(frequency) f1, min(monetary) m0, max(monetary) m1 FROM f)
+SELECT member_id,
+       CASE WHEN l1 > l0 THEN (length - l0) / (l1 - l0) ELSE 0.0 END AS length,
+       CASE WHEN r1 > r0 THEN (r1 - recency) / (r1 - r0) ELSE 0.0 END AS recency,
+       CASE WHEN f1 > f0 THEN (frequency - f0) / (f1 - f0) ELSE 0.0 END AS frequency,
+       CASE WHEN m1 > m0 THEN (monetary - m0) / (m1 - m0) ELSE 0.0 END AS monetary
+FROM f, b
+""".replace("{lrfm}", CUSTOMER_LRFM_SQL)
+
+SURVEY_JUDGEMENTS_SQL = """
+WITH answers AS (
+    UNPIVOT (SELECT row_seq, panel, l_r, l_f, l_m, r_f, r_m, f_m, p_r_f, p_r_m, p_f_m FROM survey_response)
+    ON l_r, l_f, l_m, r_f, r_m, f_m, p_r_f, p_r_m, p_f_m INTO NAME question VALUE answer
+),
+questions AS (
+    SELECT s.row_seq, s.panel, q.question, a.answer
+    FROM survey_response s
+    CROSS JOIN (VALUES ('l_r'), ('l_f'), ('l_m'), ('r_f'), ('r_m'), ('f_m'), ('p_r_f'), ('p_r_m'), ('p_f_m'))
+        q(question)
+    LEFT JOIN answers a ON a.row_seq = s.row_seq AND a.question = q.question
+)
+SELECT row_seq, panel, question,
+       CASE trim(answer)
+           WHEN 'Sangat Setuju' THEN 5.0 WHEN 'Setuju' THEN 4.0 WHEN 'Cukup Setuju' THEN 3.0
+           WHEN 'Agak Setuju' THEN 2.0 WHEN 'Netral' THEN 1.0 WHEN 'Agak Tidak Setuju' THEN 1.0 / 2
+           WHEN 'Cukup Tidak Setuju' THEN 1.0 / 3 WHEN 'Tidak Setuju' THEN 1.0 / 4
+           WHEN 'Sangat Tidak Setuju' THEN 1.0 / 5
+           ELSE CASE WHEN regexp_full_match(trim(answer), '[0-9]+(\\.[0-9]+)?')
+                          AND CAST(trim(answer) AS DOUBLE) >= 1 THEN CAST(trim(answer) AS DOUBLE)
+                     ELSE 1.0 END
+       END AS ratio
+FROM questions
+"""
+
+DISCOUNT_BANDS_SQL = "WITH" + _VALID_VISITS_CTE + "," + _FREQUENCY_SEGMENTS_CTE + """
+SELECT DISTINCT CAST(k_value AS INTEGER) AS k_value, CAST(cluster_id AS INTEGER) AS cluster_id,
+       CASE WHEN cluster_id = 0 THEN 0.0 ELSE 10.0 END AS min_discount_percent,
+       CASE WHEN cluster_id = 0 THEN 5.0 ELSE 20.0 END AS max_discount_percent
+FROM segments
+"""

@@ -18,6 +18,12 @@ CASES = [
     (customers.run_customer_lrfm, customers.CUSTOMER_LRFM_SQL, ["member_id"]),
     (customers.run_paid_lrfm, customers.PAID_LRFM_SQL, ["member_id"]),
     (customers.run_service_rfm, customers.SERVICE_RFM_SQL, ["service_id"]),
+    (customers.run_imputed_age, customers.IMPUTED_AGE_SQL, ["member_id"]),
+    (customers.run_age_at_last_paid, customers.AGE_AT_LAST_PAID_SQL, ["member_id"]),
+    (customers.run_segment_service_rfm, customers.SEGMENT_SERVICE_RFM_SQL, ["k_value", "cluster_id", "service_id"]),
+    (customers.run_min_max, customers.MIN_MAX_SQL, ["member_id"]),
+    (customers.run_survey_judgements, customers.SURVEY_JUDGEMENTS_SQL, ["row_seq", "question"]),
+    (customers.run_discount_bands, customers.DISCOUNT_BANDS_SQL, ["k_value", "cluster_id"]),
     (reports.run_monthly_unknown_trend, reports.MONTHLY_UNKNOWN_TREND_SQL, ["month"]),
     (reports.run_status_counts, reports.STATUS_COUNTS_SQL, ["table_name", "status"]),
     (cleansing.run_clean_gender, cleansing.CLEAN_GENDER_SQL, ["row_seq"]),
@@ -40,7 +46,7 @@ def normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
             out[c] = pd.to_datetime(out[c]).dt.tz_localize(None) if getattr(out[c].dt, "tz", None) is None \
                 else out[c].dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = out[c].astype("datetime64[us]")
-        elif c in ("month",):
+        elif c in ("month", "date_of_birth"):
             out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
     if key:
         out = out.sort_values(key).reset_index(drop=True)
