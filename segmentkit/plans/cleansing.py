@@ -86,3 +86,51 @@ SELECT 'catalog_export', row_seq,
             AS INTEGER)
 FROM catalog_export
 """
+
+# Trim of Unicode edge space (no-break space included), as the jobs do.
+_TRIM = "regexp_replace({0}, '^[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}\\x{{3000}}]+|[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}\\x{{3000}}]+$', '', 'g')"
+
+CLEAN_PRICES_SQL = """
+SELECT row_seq,
+       CASE WHEN regexp_full_match(t, '[0-9]+(\\.[0-9]{3})*(,[0-9]+)?')
+                THEN CAST(replace(replace(t, '.', ''), ',', '.') AS DOUBLE)
+            WHEN regexp_full_match(t, '[0-9]*\\.[0-9]+') THEN CAST(t AS DOUBLE)
+            ELSE 0.0 END AS price
+FROM (SELECT row_seq, """ + _TRIM.format("price") + """ AS t FROM line_export)
+"""
+
+CLEAN_AMOUNTS_SQL = """
+SELECT row_seq,
+       CASE WHEN regexp_full_match(k, '[0-9]+\\.?[0-9]*|\\.[0-9]+') THEN CAST(k AS DOUBLE) END AS gross_total
+FROM (SELECT row_seq, regexp_replace(gross_total, '[^0-9.]', '', 'g') AS k FROM invoice_export)
+"""
+
+CLEAN_TIMESTAMPS_SQL = """
+SELECT row_seq,
+       CAST(coalesce(try_strptime(invoice_time, '%d %b %Y %H:%M'),
+                     try_strptime(invoice_time, '%Y-%m-%d %H:%M:%S'),
+                     CASE WHEN regexp_full_match(""" + _TRIM.format("invoice_date") + """, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          THEN try_strptime(""" + _TRIM.format("invoice_date") + """, '%Y-%m-%d') END) AS TIMESTAMP)
+           AS invoice_ts
+FROM invoice_export
+"""
+
+MASK_NAMES_SQL = """
+SELECT member_id,
+       CASE WHEN length(t) > 2 THEN left(t, 1) || '***' || right(t, 1) ELSE t END AS masked_name
+FROM (SELECT member_id, """ + _TRIM.format("name") + """ AS t FROM member)
+"""
+
+PSEUDONYMIZE_RESPONDENTS_SQL = """
+SELECT row_seq,
+       CASE WHEN respondent_name IS NULL OR """ + _TRIM.format("respondent_name") + """ = '' THEN 'Anonymous'
+            ELSE upper(left(sha256(respondent_name), 8)) END AS respondent_key,
+       CASE WHEN email IS NULL OR """ + _TRIM.format("email") + """ = '' THEN 'Anonymous'
+            ELSE upper(left(sha256(email), 8)) END AS email_key
+FROM survey_response
+"""
+
+SCRUB_BRAND_SQL = """
+SELECT row_seq, """ + _TRIM.format("regexp_replace(service, '(?i)Trial[ _]?', '', 'g')") + """ AS service
+FROM line_export
+"""

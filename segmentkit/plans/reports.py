@@ -201,3 +201,112 @@ SELECT 'visit' AS table_name, status, count(*) AS count FROM visit GROUP BY stat
 UNION ALL
 SELECT 'visit_line' AS table_name, status, count(*) AS count FROM visit_line GROUP BY status
 """
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT total_price AS x FROM visit WHERE deleted_at IS NULL AND total_price IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi FROM v),
+p AS (SELECT n, lo, hi, CASE WHEN hi > lo THEN CAST(ceil(log2(n)) AS INTEGER) + 1 ELSE 1 END AS bins FROM s),
+w AS (SELECT *, CASE WHEN bins > 1 THEN (hi - lo) / bins ELSE 0.0 END AS width FROM p),
+grid AS (SELECT CAST(g AS INTEGER) AS bin FROM w, generate_series(1, w.bins) t(g)),
+counts AS (
+    SELECT CASE WHEN bins = 1 THEN 1 ELSE least(CAST(floor((x - lo) / width) AS INTEGER) + 1, bins) END AS bin,
+           count(*) AS c
+    FROM v, w GROUP BY 1
+)
+SELECT grid.bin, lo + (grid.bin - 1) * width AS lower, lo + grid.bin * width AS upper,
+       coalesce(c, 0) AS count
+FROM grid CROSS JOIN w LEFT JOIN counts ON counts.bin = grid.bin
+"""
+
+TIME_HISTOGRAM_SQL = """
+WITH v AS (SELECT epoch_us(scheduled_date) AS us FROM visit WHERE deleted_at IS NULL AND scheduled_date IS NOT NULL),
+s AS (SELECT min(us) AS lo, max(us) AS hi, (max(us) - min(us)) / 30.0 AS width FROM v),
+counts AS (
+    SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((us - lo) / width) AS INTEGER) + 1, 30) END AS bin,
+           count(*) AS c
+    FROM v, s GROUP BY 1
+)
+SELECT CAST(g AS INTEGER) AS bin, make_timestamp(CAST(lo + (g - 1) * width AS BIGINT)) AS bin_start,
+       coalesce(c, 0) AS count
+FROM s, generate_series(1, 30) t(g) LEFT JOIN counts ON counts.bin = g
+"""
+
+DENSITY_CURVE_SQL = """
+WITH v AS (SELECT total_price AS x FROM visit WHERE deleted_at IS NULL AND total_price IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h FROM v),
+grid AS (SELECT CAST(g AS INTEGER) AS point, lo + (hi - lo) * g / 199.0 AS gx, h, n FROM s, generate_series(0, 199) t(g))
+SELECT point, gx AS x,
+       sum(exp(-0.5 * ((gx - x) / h) * ((gx - x) / h)) / sqrt(2 * pi())) / (any_value(n) * any_value(h)) AS density
+FROM grid, v GROUP BY point, gx
+"""
+
+PROFILE_DATETIME_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(min({col}) AS TIMESTAMP) AS min_ts, "
+    f"CAST(max({col}) AS TIMESTAMP) AS max_ts, (epoch_us(max({col})) - epoch_us(min({col}))) / 86400000000.0 "
+    f"AS span_days FROM {table}"
+    for table, cols in (("member", ("created_at", "updated_at", "deleted_at")),
+                        ("service", ("created_at", "deleted_at")),
+                        ("visit", ("scheduled_date", "created_at", "updated_at", "deleted_at")),
+                        ("visit_line", ("scheduled_date", "created_at", "deleted_at")))
+    for col in cols)
+
+# Cluster labels of the frequency segments, shared by the share and crosstab references.
+_LABELLED_SEGMENTS_CTE = """
+cancelled AS (
+    SELECT l.visit_id FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id
+    WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL AND v.status IN ('UNKNOWN', 'unknown')
+    GROUP BY l.visit_id HAVING count(*) = count(*) FILTER (WHERE l.status = 'CANCELED')
+),
+valid AS (
+    SELECT * FROM visit WHERE deleted_at IS NULL AND status IN ('PAID', 'paid', 'UNKNOWN', 'unknown')
+      AND visit_id NOT IN (SELECT visit_id FROM cancelled)
+),
+anchor AS (SELECT max(scheduled_date) AS a FROM visit WHERE deleted_at IS NULL),
+lrfm AS (
+    SELECT member_id,
+           floor((epoch_us(max(scheduled_date)) - epoch_us(min(scheduled_date))) / 86400000000.0) AS length,
+           floor((epoch_us(any_value(a)) - epoch_us(max(scheduled_date))) / 86400000000.0) AS recency,
+           count(*) AS frequency, sum(total_price) AS monetary
+    FROM valid, anchor GROUP BY member_id
+),
+segments AS (
+    SELECT 2 AS k_value, member_id, CASE WHEN frequency <= 2 THEN 0 ELSE 1 END AS cluster_id FROM lrfm
+    UNION ALL
+    SELECT 3, member_id, CASE WHEN frequency = 1 THEN 0 WHEN frequency <= 4 THEN 1 ELSE 2 END FROM lrfm
+),
+overall AS (SELECT avg(length) AS l, avg(recency) AS r, avg(frequency) AS f, avg(monetary) AS m FROM lrfm),
+means AS (
+    SELECT k_value, cluster_id, count(*) AS members, avg(length) AS l, avg(recency) AS r,
+           avg(frequency) AS f, avg(monetary) AS m
+    FROM segments JOIN lrfm USING (member_id) GROUP BY k_value, cluster_id
+),
+labels AS (
+    SELECT k_value, cluster_id, members, coalesce(t.group_name, 'Unclassified') AS group_name
+    FROM (SELECT means.*, (CASE WHEN means.l > o.l THEN '↑' ELSE '↓' END)
+                          || (CASE WHEN means.r > o.r THEN '↓' ELSE '↑' END)
+                          || (CASE WHEN means.f > o.f THEN '↑' ELSE '↓' END)
+                          || (CASE WHEN means.m > o.m THEN '↑' ELSE '↓' END) AS symbol
+          FROM means, overall o) x
+    LEFT JOIN segment_taxonomy t USING (symbol)
+)"""
+
+SEGMENT_SHARE_SQL = "WITH" + _LABELLED_SEGMENTS_CTE + """
+SELECT group_name, sum(members) AS members,
+       100.0 * sum(members) / (SELECT sum(members) FROM labels WHERE k_value = 3) AS pct
+FROM labels WHERE k_value = 3 GROUP BY group_name
+"""
+
+SCENARIO_SHARE_SQL = "WITH" + _LABELLED_SEGMENTS_CTE + """
+SELECT CAST(k_value AS INTEGER) AS k_value, group_name, sum(members) AS members,
+       100.0 * sum(members) / any_value(total) AS pct
+FROM labels JOIN (SELECT k_value, sum(members) AS total FROM labels GROUP BY k_value) USING (k_value)
+GROUP BY k_value, group_name
+"""
+
+SCENARIO_CROSSTAB_SQL = "WITH" + _LABELLED_SEGMENTS_CTE + """
+SELECT g.group_name, CAST(k.k_value AS INTEGER) AS k_value, coalesce(sum(l.members), 0) AS members
+FROM (SELECT DISTINCT group_name FROM labels) g
+CROSS JOIN (SELECT DISTINCT k_value FROM labels) k
+LEFT JOIN labels l ON l.group_name = g.group_name AND l.k_value = k.k_value
+GROUP BY g.group_name, k.k_value
+"""

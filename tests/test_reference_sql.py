@@ -28,6 +28,19 @@ CASES = [
     (reports.run_status_counts, reports.STATUS_COUNTS_SQL, ["table_name", "status"]),
     (cleansing.run_clean_gender, cleansing.CLEAN_GENDER_SQL, ["row_seq"]),
     (cleansing.run_clean_durations, cleansing.CLEAN_DURATIONS_SQL, ["table_name", "row_seq"]),
+    (cleansing.run_clean_prices, cleansing.CLEAN_PRICES_SQL, ["row_seq"]),
+    (cleansing.run_clean_amounts, cleansing.CLEAN_AMOUNTS_SQL, ["row_seq"]),
+    (cleansing.run_clean_timestamps, cleansing.CLEAN_TIMESTAMPS_SQL, ["row_seq"]),
+    (cleansing.run_mask_names, cleansing.MASK_NAMES_SQL, ["member_id"]),
+    (cleansing.run_pseudonymize_respondents, cleansing.PSEUDONYMIZE_RESPONDENTS_SQL, ["row_seq"]),
+    (cleansing.run_scrub_brand, cleansing.SCRUB_BRAND_SQL, ["row_seq"]),
+    (reports.run_histogram, reports.HISTOGRAM_SQL, ["bin"]),
+    (reports.run_time_histogram, reports.TIME_HISTOGRAM_SQL, ["bin"]),
+    (reports.run_density_curve, reports.DENSITY_CURVE_SQL, ["point"]),
+    (reports.run_profile_datetime, reports.PROFILE_DATETIME_SQL, ["table_name", "column_name"]),
+    (reports.run_segment_share, reports.SEGMENT_SHARE_SQL, ["group_name"]),
+    (reports.run_scenario_share, reports.SCENARIO_SHARE_SQL, ["k_value", "group_name"]),
+    (reports.run_scenario_crosstab, reports.SCENARIO_CROSSTAB_SQL, ["group_name", "k_value"]),
 ]
 
 
