@@ -203,3 +203,92 @@ def run_refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
             failed = True
             rows.append((order, name, "failed", None, str(exc).splitlines()[0][:500]))
     return spark.createDataFrame(rows, "step int, name string, status string, rows bigint, error string")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+_TRIM = "regexp_replace({0}, '^[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}\\x{{3000}}]+|[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}\\x{{3000}}]+$', '', 'g')"
+_PRICE = ("CASE WHEN regexp_full_match({0}, '[0-9]+(\\.[0-9]{{3}})*(,[0-9]+)?') "
+          "THEN CAST(replace(replace({0}, '.', ''), ',', '.') AS DOUBLE) "
+          "WHEN regexp_full_match({0}, '[0-9]*\\.[0-9]+') THEN CAST({0} AS DOUBLE) ELSE 0.0 END")
+_MINUTES = ("CAST(60 * coalesce(TRY_CAST(nullif(regexp_extract(lower({0}), '([0-9]+)\\s*h', 1), '') AS INTEGER), 0) "
+            "+ coalesce(TRY_CAST(nullif(regexp_extract(lower({0}), '([0-9]+)\\s*m', 1), '') AS INTEGER), 0) AS INTEGER)")
+
+UNION_PAGED_EXPORTS_SQL = """
+SELECT id, row_seq, page, name, date_of_birth, gender
+FROM (SELECT *, row_number() OVER (PARTITION BY """ + _TRIM.format("id") + """ ORDER BY page, row_seq) AS rn
+      FROM member_export)
+WHERE rn = 1
+"""
+
+HEADER_LOOKUP_SQL = """
+WITH h AS (
+    SELECT customer, invoice_date, row_seq,
+           CASE WHEN """ + _TRIM.format("status") + """ = '' THEN 'NAN' ELSE upper(""" + _TRIM.format("status") + """) END
+               AS st,
+           CAST(coalesce(try_strptime(invoice_time, '%d %b %Y %H:%M'),
+                         try_strptime(invoice_time, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) AS ts
+    FROM invoice_export
+),
+last_status AS (
+    SELECT customer, invoice_date, arg_max(st, row_seq) AS status FROM h GROUP BY customer, invoice_date
+),
+last_time AS (
+    SELECT lower(customer) AS lc, invoice_date, arg_max(ts, row_seq) AS header_time
+    FROM h WHERE ts IS NOT NULL GROUP BY lower(customer), invoice_date
+)
+SELECT s.customer, s.invoice_date, s.status, t.header_time
+FROM last_status s LEFT JOIN last_time t ON t.lc = lower(s.customer) AND t.invoice_date = s.invoice_date
+"""
+
+INFERRED_SERVICES_SQL = """
+WITH lines AS (
+    SELECT """ + _TRIM.format("service") + """ AS item_name, row_seq,
+           """ + _PRICE.format(_TRIM.format("price")) + """ AS retail_price,
+           """ + _MINUTES.format("duration") + """ AS duration
+    FROM line_export
+),
+catalogued AS (SELECT DISTINCT """ + _TRIM.format("item_name") + """ AS item_name FROM catalog_export)
+SELECT item_name, arg_min(retail_price, row_seq) AS retail_price, arg_min(duration, row_seq) AS duration,
+       FALSE AS is_addon
+FROM lines
+WHERE item_name IS NOT NULL AND item_name <> '' AND item_name NOT IN (SELECT item_name FROM catalogued WHERE item_name IS NOT NULL)
+GROUP BY item_name
+"""
+
+BUILD_VISITS_SQL = """
+WITH l AS (
+    SELECT """ + _TRIM.format("client") + """ AS client, row_seq, branch_id,
+           CAST(try_strptime(""" + _TRIM.format("scheduled_date") + """, '%Y-%m-%d') AS DATE) AS visit_date,
+           """ + _PRICE.format(_TRIM.format("price")) + """ AS price,
+           CASE WHEN regexp_full_match(""" + _TRIM.format("time") + """, '[0-9]{1,2}:[0-9]{2}')
+                THEN """ + _TRIM.format("time") + """ END AS clock,
+           upper(""" + _TRIM.format("status") + """) AS st
+    FROM line_export
+    WHERE """ + _TRIM.format("client") + """ <> ''
+      AND regexp_full_match(""" + _TRIM.format("scheduled_date") + """, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT client, visit_date,
+       CAST(visit_date AS TIMESTAMP) + coalesce(CAST(arg_min_null(clock, row_seq) || ':00' AS INTERVAL), INTERVAL 0 MINUTE)
+           AS scheduled_date,
+       arg_min(branch_id, row_seq) AS branch_id, sum(price) AS total_price, count(*) AS lines,
+       coalesce(arg_min(st, row_seq) FILTER (WHERE st <> '' AND st <> 'UNKNOWN'), 'UNKNOWN') AS status
+FROM l WHERE visit_date IS NOT NULL
+GROUP BY client, visit_date
+"""
+
+PURGE_DELETED_VISITS_SQL = """
+SELECT l.line_id, l.visit_id
+FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id
+WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL
+"""
+
+ROLLUP_TO_MASTER_SQL = """
+SELECT l.line_id,
+       CASE WHEN s.master_service_id IS NOT NULL THEN s.master_service_id ELSE l.service_id END AS service_id,
+       CASE WHEN s.master_service_id IS NOT NULL THEN m.item_name ELSE s.item_name END AS item_name,
+       CASE WHEN s.master_service_id IS NOT NULL THEN 1 ELSE 0 END AS depth
+FROM visit_line l
+LEFT JOIN service s ON s.service_id = l.service_id
+LEFT JOIN service m ON m.service_id = s.master_service_id
+WHERE l.deleted_at IS NULL
+"""
