@@ -1,8 +1,8 @@
-"""Aggregate expressions for bias-corrected sample moments."""
+"""Aggregate expressions for bias-corrected sample moments, and global statistics as scalars."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,25 @@ def severity(skew: Column, gap: Column | None = None) -> Column:
         extreme = extreme | (gap > 2)
         high = high | (gap > 1.2)
     return F.when(extreme, F.lit("EXTREME")).when(high, F.lit("HIGH")).otherwise(F.lit("LOW"))
+
+
+def scalar_fields(one_row: DataFrame) -> dict[str, Column]:
+    """The columns of a one-row aggregate as scalar-subquery expressions, by name.
+
+    The aggregate runs once as an uncorrelated scalar subquery (identical subqueries are
+    reused) and its values enter the outer plan as constants, so global statistics
+    such as anchors, means and bounds need neither a join nor a trip through the driver.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_s")).scalar()
+    return {c: packed.getField(c) for c in one_row.columns}
+
+
+def fitted_values(one_row: DataFrame) -> dict[str, Column]:
+    """The columns of a one-row aggregate as literals, by name (fit, then transform).
+
+    Use this where the statistics feed further statistics: the aggregate runs once as
+    its own job and only its handful of values reach the driver, which keeps the plans
+    that use them small.
+    """
+    row = one_row.first()
+    return {c: F.lit(row[c] if row is not None else None) for c in one_row.columns}

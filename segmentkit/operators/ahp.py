@@ -2,9 +2,9 @@
 
 Each survey row answers nine pairwise questions.  Answers become comparison ratios;
 the matrix cell of a question is the geometric mean over the panel's respondents.
-All panels and both contexts are solved in one grouped aggregate: the matrices are
-small and of fixed size, so the row-mean weights, lambda max and the consistency
-ratio are plain column expressions on one row per (panel, context).
+All panels and both contexts are solved together with the matrices in long form,
+one row per cell, so weights, lambda max and the consistency ratio are grouped
+aggregates and joins whatever the number of panels.
 """
 
 from __future__ import annotations
@@ -57,50 +57,57 @@ def survey_judgements(survey: DataFrame) -> DataFrame:
         .select("row_seq", "panel", "question", F.col("ratio").cast("double"))
 
 
-def _solve(n: int, cells: dict[tuple[int, int], Column]) -> tuple[list[Column], Column]:
-    a = {}
-    for i in range(n):
-        a[(i, i)] = F.lit(1.0)
-        for j in range(i + 1, n):
-            a[(i, j)] = cells[(i, j)]
-            a[(j, i)] = F.lit(1.0) / cells[(i, j)]
-    colsum = [sum((a[(i, j)] for i in range(1, n)), a[(0, j)]) for j in range(n)]
-    w = [sum((a[(i, j)] / colsum[j] for j in range(1, n)), a[(i, 0)] / colsum[0]) / F.lit(float(n))
-         for i in range(n)]
-    aw = [sum((a[(i, j)] * w[j] for j in range(1, n)), a[(i, 0)] * w[0]) for i in range(n)]
-    lam = sum((aw[i] / w[i] for i in range(1, n)), aw[0] / w[0]) / F.lit(float(n))
-    ri = RANDOM_INDEX[n - 1] if n <= len(RANDOM_INDEX) else RANDOM_INDEX[-1]
-    ci = (lam - F.lit(float(n))) / F.lit(float(n - 1))
-    cr = ci / F.lit(ri) if ri > 0 else F.lit(0.0)
-    return w, cr
+def _layout(spark) -> tuple[DataFrame, DataFrame]:
+    """(question, context, i, j) of every upper-triangle cell and (context, i, criterion)."""
+    cells, crit = [], []
+    for context, (criteria, questions) in CONTEXTS.items():
+        n = len(criteria)
+        pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
+        cells += [(q, context, i, j) for q, (i, j) in zip(questions, pairs)]
+        crit += [(context, i, name) for i, name in enumerate(criteria)]
+    return (spark.createDataFrame(cells, "question string, context string, i int, j int"),
+            spark.createDataFrame(crit, "context string, i int, criterion string"))
 
 
 def ahp_weights(survey: DataFrame, cr_limit: float = DEFAULT_CR_LIMIT) -> DataFrame:
     """Weights per (panel, context) with the consistency ratio and an acceptance flag.
 
-    Weights are rounded to 4 places; the ratio uses the unrounded ones.  ``w_length`` is
-    0 for the PRODUCT context.
+    The matrices are kept in long form, one row per (panel, context, i, j) cell: the
+    upper cells are geometric means of the answers, the lower ones their reciprocals
+    and the diagonal is 1.  Column sums, normalised row means (the weights), A w and
+    lambda max are then grouped aggregates and joins over those cells.  Weights are
+    rounded to 4 places; the ratio uses the unrounded ones.  ``w_length`` is 0 for the
+    PRODUCT context.
     """
-    means = survey.groupBy("panel").agg(
-        F.count(F.lit(1)).alias("respondents"),
-        *[F.exp(F.avg(F.log(judgement_ratio(F.col(q))))).alias(q) for q in QUESTIONS])
-    outs = []
-    for context, (criteria, questions) in CONTEXTS.items():
-        n = len(criteria)
-        pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
-        cells = {pair: F.col(q) for pair, q in zip(pairs, questions)}
-        w, cr = _solve(n, cells)
-        named = dict(zip(criteria, w))
-        outs.append(means.select(
-            "panel", F.lit(context).alias("context"),
-            F.round(named.get("length", F.lit(0.0)), 4).alias("w_length"),
-            F.round(named["recency"], 4).alias("w_recency"),
-            F.round(named["frequency"], 4).alias("w_frequency"),
-            F.round(named["monetary"], 4).alias("w_monetary"),
-            cr.alias("cr"),
-            F.col("respondents").cast("bigint").alias("respondents")))
-    result = outs[0].unionByName(outs[1])
-    return result.withColumn("accepted", F.col("cr") < F.lit(cr_limit))
+    layout, criteria = _layout(survey.sparkSession)
+    respondents = survey.groupBy("panel").agg(F.count(F.lit(1)).cast("bigint").alias("respondents"))
+    upper = (survey_judgements(survey)
+             .groupBy("panel", "question").agg(F.exp(F.avg(F.log("ratio"))).alias("a"))
+             .join(F.broadcast(layout), "question")
+             .select("panel", "context", "i", "j", "a"))
+    groups = upper.select("panel", "context").distinct()
+    diagonal = groups.join(F.broadcast(criteria), "context").select("panel", "context", "i", F.col("i").alias("j"),
+                                                                     F.lit(1.0).alias("a"))
+    lower = upper.select("panel", "context", F.col("j").alias("i"), F.col("i").alias("j"), (1.0 / F.col("a")).alias("a"))
+    matrix = upper.unionByName(lower).unionByName(diagonal)
+    key = ["panel", "context"]
+    colsum = matrix.groupBy(*key, "j").agg(F.sum("a").alias("colsum"))
+    w = (matrix.join(colsum, [*key, "j"])
+         .groupBy(*key, "i").agg(F.avg(F.col("a") / F.col("colsum")).alias("w")))
+    aw = (matrix.join(w.withColumnRenamed("i", "j").withColumnRenamed("w", "wj"), [*key, "j"])
+          .groupBy(*key, "i").agg(F.sum(F.col("a") * F.col("wj")).alias("aw")))
+    ri = F.element_at(F.array(*[F.lit(v) for v in RANDOM_INDEX]), F.least(F.col("n"), F.lit(len(RANDOM_INDEX))))
+    lam = (aw.join(w, [*key, "i"])
+           .groupBy(*key).agg(F.avg(F.col("aw") / F.col("w")).alias("lambda_max"), F.count(F.lit(1)).cast("int").alias("n")))
+    ci = (F.col("lambda_max") - F.col("n")) / (F.col("n") - 1)
+    cr = lam.select(*key, F.when(ri > 0, ci / ri).otherwise(F.lit(0.0)).alias("cr"))
+    named = w.join(F.broadcast(criteria), ["context", "i"])
+    pivot = named.groupBy(*key).agg(*[
+        F.round(F.coalesce(F.max(F.when(F.col("criterion") == c, F.col("w"))), F.lit(0.0)), 4).alias(f"w_{c}")
+        for c in ("length", "recency", "frequency", "monetary")])
+    return (pivot.join(cr, key).join(respondents, "panel")
+            .select(*key, "w_length", "w_recency", "w_frequency", "w_monetary", "cr", "respondents",
+                    (F.col("cr") < F.lit(cr_limit)).alias("accepted")))
 
 
 def weights_for(weights: DataFrame, panel: str, context: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from segmentkit.functions.stats import scalar_fields
 from segmentkit.operators.features import master_map
 from segmentkit.sources.tables import live
 
@@ -75,8 +76,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, by: Sequen
         sets = sets.select(*[F.col(c).cast(dtypes[c]).alias(c) for c in by], "items", "count")
         sets = sets.join(F.broadcast(counts), by)
     else:
-        sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count")) \
-            .crossJoin(F.broadcast(counts))
+        sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"),
+                           scalar_fields(counts)["_n"].alias("_n"))
     sets = sets.withColumn("support", F.col("count") / F.col("_n"))
     return sets.filter(F.col("support") >= F.lit(min_support)).select(*by, "items", F.col("count").cast("bigint"),
                                                                        "support", F.col("_n").alias("baskets"))

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from segmentkit.functions import cleanse as C
 from segmentkit.functions.cleanse import utrim
+from segmentkit.functions.stats import scalar_fields
 from segmentkit.operators.features import master_map
 from segmentkit.session import checkpointed
 from segmentkit.sources.tables import live
@@ -165,9 +166,9 @@ def link_masters(groups: DataFrame, services: DataFrame, as_of: Column) -> DataF
              .groupBy(F.col("item_name").alias("master_name"), "is_addon")
              .agg(F.min("service_id").alias("existing_id")))
     wanted = plan.select("master_name", "is_addon").distinct().join(roots, ["master_name", "is_addon"], "left")
-    top = services.agg(F.max("service_id").alias("_top"))
-    new = (wanted.filter(F.col("existing_id").isNull()).crossJoin(F.broadcast(top))
-           .withColumn("new_id", F.col("_top") + F.row_number().over(Window.orderBy("master_name", "is_addon"))))
+    top = scalar_fields(services.agg(F.max("service_id").alias("_top")))["_top"]
+    new = (wanted.filter(F.col("existing_id").isNull())
+           .withColumn("new_id", top + F.row_number().over(Window.orderBy("master_name", "is_addon"))))
     masters = (wanted.join(new.select("master_name", "is_addon", "new_id"), ["master_name", "is_addon"], "left")
                .select("master_name", "is_addon", F.coalesce("existing_id", "new_id").alias("master_id"),
                        F.col("existing_id").isNull().alias("created")))
@@ -275,21 +276,18 @@ def sync_catalog(services: DataFrame, catalog: DataFrame, as_of: Column) -> tupl
     roots = alive.filter(F.col("master_service_id").isNull()).select("service_id", F.col("item_name").alias("name"))
     parent_names = masters.select("name").unionByName(variants.select("name")).distinct()
     parents, parent_dups = _upsert_named(roots, parent_names, ["name"])
-    top = services.agg(F.max("service_id").alias("_top"))
-    new_parents = (parents.filter(F.col("keep_id").isNull()).crossJoin(F.broadcast(top))
-                   .withColumn("keep_id", F.col("_top") + F.row_number().over(Window.orderBy("name")))
-                   .drop("_top"))
+    top = scalar_fields(services.agg(F.max("service_id").alias("_top")))["_top"]
+    new_parents = (parents.filter(F.col("keep_id").isNull())
+                   .withColumn("keep_id", top + F.row_number().over(Window.orderBy("name"))))
     parent_ids = parents.filter(F.col("keep_id").isNotNull()).unionByName(new_parents)
-    top2 = parent_ids.agg(F.max("keep_id").alias("_t2")).crossJoin(F.broadcast(top)) \
-        .select(F.greatest("_t2", "_top").alias("_top"))
+    top2 = F.greatest(scalar_fields(parent_ids.agg(F.max("keep_id").alias("_t2")))["_t2"], top)
     kids = (variants.join(parent_ids.withColumnRenamed("keep_id", "parent_id"), "name")
             .withColumn("child", F.concat_ws(" ", "name", "variant")))
     children = alive.filter(F.col("master_service_id").isNotNull()).select(
         "service_id", F.col("item_name").alias("child"), F.col("master_service_id").alias("parent_id"))
     kid_rows, kid_dups = _upsert_named(children, kids, ["child", "parent_id"])
-    new_kids = (kid_rows.filter(F.col("keep_id").isNull()).crossJoin(F.broadcast(top2))
-                .withColumn("keep_id", F.col("_top") + F.row_number().over(Window.orderBy("child", "parent_id")))
-                .drop("_top"))
+    new_kids = (kid_rows.filter(F.col("keep_id").isNull())
+                .withColumn("keep_id", top2 + F.row_number().over(Window.orderBy("child", "parent_id"))))
     kid_ids = kid_rows.filter(F.col("keep_id").isNotNull()).unionByName(new_kids)
 
     master_vals = parent_ids.join(masters, "name", "left").select(

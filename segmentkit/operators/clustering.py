@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from segmentkit.functions.stats import fitted_values
 from segmentkit.operators.ordering import ordered_prefix_sum
 
 Z_COLS = ("z_length", "z_recency", "z_frequency", "z_monetary")
@@ -568,9 +569,9 @@ def cluster_means(segments: DataFrame, lrfm: DataFrame) -> DataFrame:
 
 def above_average_flags(segments: DataFrame, lrfm: DataFrame, with_means: bool = False) -> DataFrame:
     """Whether each cluster's raw mean is strictly above the mean over all members."""
-    overall = lrfm.agg(*[F.avg(c).alias(f"all_{c}") for c in RAW_COLS])
-    means = cluster_means(segments, lrfm).crossJoin(F.broadcast(overall))
-    flags = [(F.col(f"mean_{c}") > F.col(f"all_{c}")).alias(f"{c}_up") for c in RAW_COLS]
+    overall = fitted_values(lrfm.agg(*[F.avg(c).alias(f"all_{c}") for c in RAW_COLS]))
+    means = cluster_means(segments, lrfm)
+    flags = [(F.col(f"mean_{c}") > overall[f"all_{c}"]).alias(f"{c}_up") for c in RAW_COLS]
     extra = [f"mean_{c}" for c in RAW_COLS] if with_means else []
     return means.select(F.col("k_value").cast("int"), F.col("cluster_id").cast("int"), *flags, *extra)
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.functions.stats import scalar_fields
 from segmentkit.functions.timeutil import utc_midnight, whole_days, whole_months
 from segmentkit.sources.tables import live
 
@@ -63,19 +64,15 @@ def reference_dates(visits: DataFrame) -> DataFrame:
 def lrfm_from_visits(sales: DataFrame, anchor: Column | DataFrame) -> DataFrame:
     """Length, recency, frequency and monetary per member from sales rows.
 
-    ``anchor`` is either a literal timestamp column or a one-row DataFrame whose single
-    column is the anchor; the latter is broadcast to every task.
+    ``anchor`` is either a timestamp column or a one-row DataFrame whose single column is
+    the anchor; the latter enters the plan as a scalar subquery.
     """
     per_member = sales.groupBy("member_id").agg(
         F.min("scheduled_date").alias("_first"),
         F.max("scheduled_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_price").alias("monetary"))
-    if isinstance(anchor, DataFrame):
-        per_member = per_member.crossJoin(F.broadcast(anchor.toDF("_anchor")))
-        anchor_col = F.col("_anchor")
-    else:
-        anchor_col = anchor
+    anchor_col = scalar_fields(anchor.toDF("_anchor"))["_anchor"] if isinstance(anchor, DataFrame) else anchor
     return per_member.select(
         "member_id",
         whole_days(F.col("_first"), F.col("_last")).alias("length"),
@@ -98,15 +95,14 @@ def imputed_age(lrfm: DataFrame, members: DataFrame, visits: DataFrame,
     (each found separately among the LRFM members, ties to the lowest), or 2000-01-01.
     """
     people = lrfm.select("member_id").join(members.select("member_id", "date_of_birth"), "member_id", "left")
-    modes = people.agg(F.mode(F.year("date_of_birth"), True).alias("_y"),
-                       F.mode(F.month("date_of_birth"), True).alias("_m"))
-    anchor = live(visits).agg(F.max("created_at").alias("_anchor"))
-    fallback = F.coalesce(F.make_date(F.col("_y"), F.col("_m"), F.lit(1)), F.lit(_dt.date(2000, 1, 1)))
+    modes = scalar_fields(people.agg(F.mode(F.year("date_of_birth"), True).alias("_y"),
+                                     F.mode(F.month("date_of_birth"), True).alias("_m")))
+    anchor = scalar_fields(live(visits).agg(F.max("created_at").alias("_anchor")))["_anchor"]
+    fallback = F.coalesce(F.make_date(modes["_y"], modes["_m"], F.lit(1)), F.lit(_dt.date(2000, 1, 1)))
     dob = F.coalesce(F.col("date_of_birth"), fallback)
-    days = whole_days(utc_midnight(dob), F.col("_anchor"))
+    days = whole_days(utc_midnight(dob), anchor)
     age = F.least(F.greatest(F.floor(days / F.lit(30.436875)), F.lit(0)), F.lit(max_months)).cast("double")
-    return (people.crossJoin(F.broadcast(modes)).crossJoin(F.broadcast(anchor))
-            .select("member_id", dob.alias("date_of_birth"), age.alias("age")))
+    return people.select("member_id", dob.alias("date_of_birth"), age.alias("age"))
 
 
 def paid_lrfm(members: DataFrame, visits: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
@@ -149,11 +145,11 @@ def _service_rfm_aggs() -> list[Column]:
 
 def service_rfm(visits: DataFrame, lines: DataFrame) -> DataFrame:
     """Per service: days since its latest visit date, line count and revenue, over all lines."""
-    anchor = live(visits).agg(F.max("scheduled_date").alias("_anchor"))
+    anchor = scalar_fields(live(visits).agg(F.max("scheduled_date").alias("_anchor")))["_anchor"]
     per = lines_with_visit(visits, lines).groupBy("service_id").agg(*_service_rfm_aggs())
-    return (per.crossJoin(F.broadcast(anchor))
+    return (per
             .select("service_id",
-                    whole_days(F.col("_last"), F.col("_anchor")).alias("recency"),
+                    whole_days(F.col("_last"), anchor).alias("recency"),
                     F.col("frequency").cast("bigint").alias("frequency"),
                     F.col("monetary").cast("double").alias("monetary")))
 
@@ -176,12 +172,14 @@ def segment_service_rfm(visits: DataFrame, lines: DataFrame, services: DataFrame
     """Service RFM per segment on master services, with the global anchor.
 
     Lines are first reduced per (member, master service); only that much smaller table
-    is joined to the segment rows (one per member and scenario) and re-aggregated.
+    is joined to the segment rows (one per member and scenario) and re-aggregated.  A
+    line whose service is not in the service table keeps its own id (and no name).
     """
-    anchor = live(visits).agg(F.max("scheduled_date").alias("_anchor"))
+    anchor = scalar_fields(live(visits).agg(F.max("scheduled_date").alias("_anchor")))["_anchor"]
     mm = master_map(services).select("service_id", "rollup_id", "rollup_name")
     per_member = (lines_with_visit(visits, lines)
-                  .join(mm, "service_id")
+                  .join(mm, "service_id", "left")
+                  .withColumn("rollup_id", F.coalesce("rollup_id", "service_id"))
                   .groupBy("member_id", "rollup_id", "rollup_name")
                   .agg(*_service_rfm_aggs()))
     seg = segments.select("k_value", "cluster_id", "member_id")
@@ -189,10 +187,10 @@ def segment_service_rfm(visits: DataFrame, lines: DataFrame, services: DataFrame
                .groupBy("k_value", "cluster_id", "rollup_id", "rollup_name")
                .agg(F.max("_last").alias("_last"), F.sum("frequency").alias("frequency"),
                     F.sum("monetary").alias("monetary")))
-    return (per_seg.crossJoin(F.broadcast(anchor))
+    return (per_seg
             .select(F.col("k_value").cast("int"), F.col("cluster_id").cast("int"),
                     F.col("rollup_id").alias("service_id"), F.col("rollup_name").alias("item_name"),
-                    whole_days(F.col("_last"), F.col("_anchor")).alias("recency"),
+                    whole_days(F.col("_last"), anchor).alias("recency"),
                     F.col("frequency").cast("bigint").alias("frequency"),
                     F.col("monetary").cast("double").alias("monetary")))
 

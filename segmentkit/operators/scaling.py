@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.functions.stats import fitted_values
+
 
 def yeo_johnson_expr(x: Column, lam: float | Column) -> Column:
     """The Yeo-Johnson transform of ``x`` (Yeo and Johnson, 2000).
@@ -148,12 +150,12 @@ def z_scores(df: DataFrame, columns: Sequence[str], names: Sequence[str], keep:
     """(x - mean) / population sd per column; a constant column gives 0."""
     stats = df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
                    *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)])
-    joined = df.crossJoin(F.broadcast(stats))
+    s = fitted_values(stats)
     exprs = []
     for i, (c, name) in enumerate(zip(columns, names)):
-        sd = F.col(f"_s{i}")
-        exprs.append(F.when(sd > 0, (F.col(c) - F.col(f"_m{i}")) / sd).otherwise(F.lit(0.0)).alias(name))
-    return joined.select(*keep, *exprs)
+        sd = s[f"_s{i}"]
+        exprs.append(F.when(sd > 0, (F.col(c) - s[f"_m{i}"]) / sd).otherwise(F.lit(0.0)).alias(name))
+    return df.select(*keep, *exprs)
 
 
 def z_score(yj: DataFrame) -> DataFrame:
@@ -162,11 +164,19 @@ def z_score(yj: DataFrame) -> DataFrame:
                     ["z_length", "z_recency", "z_frequency", "z_monetary"], ["member_id"])
 
 
-def min_max_exprs(columns: Sequence[str], cost: Sequence[str] = (), prefix: str = "_") -> tuple[list[Column], list[Column]]:
-    """Aggregates for bounds and the scaling expressions that use them."""
+def min_max_exprs(columns: Sequence[str], cost: Sequence[str] = (), prefix: str = "_",
+                  bounds: dict[str, Column] | None = None) -> tuple[list[Column], list[Column]]:
+    """Aggregates for bounds and the scaling expressions that use them.
+
+    The bounds are columns named ``<prefix>lo_<c>`` / ``<prefix>hi_<c>``, or taken from
+    ``bounds`` (for example scalar subqueries) under the same names.
+    """
     aggs, exprs = [], []
     for c in columns:
-        lo, hi = F.col(f"{prefix}lo_{c}"), F.col(f"{prefix}hi_{c}")
+        if bounds is not None:
+            lo, hi = bounds[f"{prefix}lo_{c}"], bounds[f"{prefix}hi_{c}"]
+        else:
+            lo, hi = F.col(f"{prefix}lo_{c}"), F.col(f"{prefix}hi_{c}")
         aggs += [F.min(c).alias(f"{prefix}lo_{c}"), F.max(c).alias(f"{prefix}hi_{c}")]
         num = (hi - F.col(c)) if c in cost else (F.col(c) - lo)
         exprs.append(F.when(hi > lo, num / (hi - lo)).otherwise(F.lit(0.0)).cast("double").alias(c))
@@ -179,10 +189,10 @@ def min_max(df: DataFrame, columns: Sequence[str], cost: Sequence[str] = (), kee
 
     With ``by`` the bounds are computed per group and joined back (one row per group).
     """
-    aggs, exprs = min_max_exprs(columns, cost)
     if by:
+        aggs, exprs = min_max_exprs(columns, cost)
         bounds = df.groupBy(*by).agg(*aggs)
-        joined = df.join(bounds, list(by))
-    else:
-        joined = df.crossJoin(F.broadcast(df.agg(*aggs)))
-    return joined.select(*by, *keep, *exprs)
+        return df.join(bounds, list(by)).select(*by, *keep, *exprs)
+    aggs, _ = min_max_exprs(columns, cost)
+    _, exprs = min_max_exprs(columns, cost, bounds=fitted_values(df.agg(*aggs)))
+    return df.select(*keep, *exprs)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from segmentkit.functions.stats import fitted_values
 from segmentkit.operators.scaling import min_max_exprs
 from segmentkit.sources.tables import live
 
@@ -35,8 +36,10 @@ def clv_score(z: DataFrame, weights: Mapping[str, float], recency_as_cost: bool
     ``recency_as_cost`` reverses it.
     """
     cols = ["z_length", "z_recency", "z_frequency", "z_monetary"]
-    aggs, exprs = min_max_exprs(cols, cost=("z_recency",) if recency_as_cost else ())
-    scaled = z.crossJoin(F.broadcast(z.agg(*aggs))).select("member_id", *exprs)
+    cost = ("z_recency",) if recency_as_cost else ()
+    aggs, _ = min_max_exprs(cols, cost=cost)
+    _, exprs = min_max_exprs(cols, cost=cost, bounds=fitted_values(z.agg(*aggs)))
+    scaled = z.select("member_id", *exprs)
     w = [weights["w_length"], weights["w_recency"], weights["w_frequency"], weights["w_monetary"]]
     clv = sum((F.lit(wi) * F.col(c) for wi, c in zip(w[1:], cols[1:])), F.lit(w[0]) * F.col(cols[0]))
     return scaled.select("member_id", clv.cast("double").alias("clv"))
