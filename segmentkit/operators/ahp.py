@@ -2,9 +2,8 @@
 
 Each survey row answers nine pairwise questions.  Answers become comparison ratios;
 the matrix cell of a question is the geometric mean over the panel's respondents.
-All panels and both contexts are solved together with the matrices in long form,
-one row per cell, so weights, lambda max and the consistency ratio are grouped
-aggregates and joins whatever the number of panels.
+The answers of all panels are reduced on the JVM to one row of cell values per
+panel; each small matrix is then solved with NumPy next to the data.
 """
 
 from __future__ import annotations
@@ -57,57 +56,55 @@ def survey_judgements(survey: DataFrame) -> DataFrame:
         .select("row_seq", "panel", "question", F.col("ratio").cast("double"))
 
 
-def _layout(spark) -> tuple[DataFrame, DataFrame]:
-    """(question, context, i, j) of every upper-triangle cell and (context, i, criterion)."""
-    cells, crit = [], []
-    for context, (criteria, questions) in CONTEXTS.items():
-        n = len(criteria)
-        pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
-        cells += [(q, context, i, j) for q, (i, j) in zip(questions, pairs)]
-        crit += [(context, i, name) for i, name in enumerate(criteria)]
-    return (spark.createDataFrame(cells, "question string, context string, i int, j int"),
-            spark.createDataFrame(crit, "context string, i int, criterion string"))
-
-
 def ahp_weights(survey: DataFrame, cr_limit: float = DEFAULT_CR_LIMIT) -> DataFrame:
     """Weights per (panel, context) with the consistency ratio and an acceptance flag.
 
-    The matrices are kept in long form, one row per (panel, context, i, j) cell: the
-    upper cells are geometric means of the answers, the lower ones their reciprocals
-    and the diagonal is 1.  Column sums, normalised row means (the weights), A w and
-    lambda max are then grouped aggregates and joins over those cells.  Weights are
-    rounded to 4 places; the ratio uses the unrounded ones.  ``w_length`` is 0 for the
-    PRODUCT context.
+    The answers are reduced on the JVM: one grouped aggregate gives the geometric mean
+    of every question per panel (map-side partial aggregation keeps a crowded panel
+    cheap), pivoted to one row per panel.  Only those few numbers per panel reach
+    Python, where each context's matrix (upper cells, reciprocals, unit diagonal) is
+    solved with NumPy: weights are the row means of the column-normalised matrix,
+    lambda max is mean((A w)_i / w_i) and CR = CI / RI.  Weights are rounded to 4
+    places; the ratio uses the unrounded ones.  ``w_length`` is 0 for PRODUCT.
     """
-    layout, criteria = _layout(survey.sparkSession)
+    cells = (survey_judgements(survey)
+             .groupBy("panel").pivot("question", list(QUESTIONS))
+             .agg(F.exp(F.avg(F.log("ratio")))))
     respondents = survey.groupBy("panel").agg(F.count(F.lit(1)).cast("bigint").alias("respondents"))
-    upper = (survey_judgements(survey)
-             .groupBy("panel", "question").agg(F.exp(F.avg(F.log("ratio"))).alias("a"))
-             .join(F.broadcast(layout), "question")
-             .select("panel", "context", "i", "j", "a"))
-    groups = upper.select("panel", "context").distinct()
-    diagonal = groups.join(F.broadcast(criteria), "context").select("panel", "context", "i", F.col("i").alias("j"),
-                                                                     F.lit(1.0).alias("a"))
-    lower = upper.select("panel", "context", F.col("j").alias("i"), F.col("i").alias("j"), (1.0 / F.col("a")).alias("a"))
-    matrix = upper.unionByName(lower).unionByName(diagonal)
-    key = ["panel", "context"]
-    colsum = matrix.groupBy(*key, "j").agg(F.sum("a").alias("colsum"))
-    w = (matrix.join(colsum, [*key, "j"])
-         .groupBy(*key, "i").agg(F.avg(F.col("a") / F.col("colsum")).alias("w")))
-    aw = (matrix.join(w.withColumnRenamed("i", "j").withColumnRenamed("w", "wj"), [*key, "j"])
-          .groupBy(*key, "i").agg(F.sum(F.col("a") * F.col("wj")).alias("aw")))
-    ri = F.element_at(F.array(*[F.lit(v) for v in RANDOM_INDEX]), F.least(F.col("n"), F.lit(len(RANDOM_INDEX))))
-    lam = (aw.join(w, [*key, "i"])
-           .groupBy(*key).agg(F.avg(F.col("aw") / F.col("w")).alias("lambda_max"), F.count(F.lit(1)).cast("int").alias("n")))
-    ci = (F.col("lambda_max") - F.col("n")) / (F.col("n") - 1)
-    cr = lam.select(*key, F.when(ri > 0, ci / ri).otherwise(F.lit(0.0)).alias("cr"))
-    named = w.join(F.broadcast(criteria), ["context", "i"])
-    pivot = named.groupBy(*key).agg(*[
-        F.round(F.coalesce(F.max(F.when(F.col("criterion") == c, F.col("w"))), F.lit(0.0)), 4).alias(f"w_{c}")
-        for c in ("length", "recency", "frequency", "monetary")])
-    return (pivot.join(cr, key).join(respondents, "panel")
-            .select(*key, "w_length", "w_recency", "w_frequency", "w_monetary", "cr", "respondents",
-                    (F.col("cr") < F.lit(cr_limit)).alias("accepted")))
+    wide = cells.join(respondents, "panel")
+    contexts = {name: (list(criteria), list(questions)) for name, (criteria, questions) in CONTEXTS.items()}
+    random_index = list(RANDOM_INDEX)
+    schema = ("panel string, context string, w_length double, w_recency double, w_frequency double, "
+              "w_monetary double, cr double, respondents bigint")
+
+    def solve(batches, contexts=contexts, random_index=random_index):
+        import numpy as np
+        import pandas as pd
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                values = row._asdict()
+                for context, (criteria, questions) in contexts.items():
+                    n = len(criteria)
+                    a = np.eye(n)
+                    k = 0
+                    for i in range(n):
+                        for j in range(i + 1, n):
+                            a[i, j] = values[questions[k]]
+                            a[j, i] = 1.0 / a[i, j]
+                            k += 1
+                    w = (a / a.sum(axis=0)).mean(axis=1)
+                    lam = float(((a @ w) / w).mean())
+                    ri = random_index[min(n, len(random_index)) - 1]
+                    cr = (lam - n) / (n - 1) / ri if ri > 0 else 0.0
+                    named = dict(zip(criteria, np.round(w, 4)))
+                    out.append((values["panel"], context, float(named.get("length", 0.0)),
+                                float(named["recency"]), float(named["frequency"]), float(named["monetary"]),
+                                float(cr), int(values["respondents"])))
+            yield pd.DataFrame(out, columns=["panel", "context", "w_length", "w_recency", "w_frequency",
+                                             "w_monetary", "cr", "respondents"])
+
+    return wide.mapInPandas(solve, schema).withColumn("accepted", F.col("cr") < F.lit(cr_limit))
 
 
 def weights_for(weights: DataFrame, panel: str, context: str) -> DataFrame:
