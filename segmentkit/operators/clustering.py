@@ -124,6 +124,21 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centres: list[list
     return lloyd_fixed_points(points, cols, {0: centres}, max_steps)[0]
 
 
+def bounded_sample(points: DataFrame, cols: Sequence[str], seed: int = 42,
+                   sample_size: int = 20000) -> np.ndarray:
+    """A deterministic sample of about ``sample_size`` points as an (m x d) array.
+
+    Points are kept when a seeded hash of their coordinates falls below a share of the
+    hash space, so the sample size is bounded whatever the table size.
+    """
+    n = points.count()
+    share = min(1.0, sample_size / n) if n else 1.0
+    h = (F.abs(F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))) % F.lit(1_000_003)) / F.lit(1_000_003.0)
+    chosen = points.select(*cols).filter(h < F.lit(share)) if share < 1.0 else points.select(*cols)
+    rows = chosen.collect()
+    return np.array([[float(r[c]) for c in cols] for r in rows], dtype=np.float64).reshape(-1, len(cols))
+
+
 def kmeans_starts(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42,
                   sample_size: int = 20000, local_steps: int = 50) -> dict[int, list[list[float]]]:
     """Seeded k-means++ start centres for each k, from a bounded hash sample.
@@ -132,12 +147,7 @@ def kmeans_starts(points: DataFrame, cols: Sequence[str], ks: Sequence[int], see
     hash space, never the whole table) is seeded with k-means++ and refined by Lloyd
     steps on the sample; the distributed Lloyd steps then start close to a fixed point.
     """
-    n = points.count()
-    share = min(1.0, sample_size / n) if n else 1.0
-    h = (F.abs(F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))) % F.lit(1_000_003)) / F.lit(1_000_003.0)
-    rows = points.select(*cols).filter(h < F.lit(share)).collect() if share < 1.0 \
-        else points.select(*cols).collect()
-    sample = np.array([[float(r[c]) for c in cols] for r in rows], dtype=np.float64).reshape(-1, len(cols))
+    sample = bounded_sample(points, cols, seed, sample_size)
     out = {}
     for k in ks:
         rng = np.random.default_rng(seed + k)
@@ -396,6 +406,26 @@ def _initial_centres(points: DataFrame, cols: Sequence[str], c: int, order_col:
     return centres
 
 
+def _sample_fcm(sample: np.ndarray, centres: np.ndarray, tol: float, max_steps: int) -> np.ndarray:
+    """Fuzzy c-means (m = 2) on a bounded sample, used as the start of the distributed fit."""
+    if len(sample) == 0:
+        return centres
+
+    def memberships(v):
+        inv = 1.0 / np.maximum(((sample[:, None, :] - v[None, :, :]) ** 2).sum(axis=2), EPS * EPS)
+        return inv / inv.sum(axis=1, keepdims=True)
+
+    u = memberships(centres)
+    for _ in range(max_steps):
+        w = u * u
+        centres = (w.T @ sample) / np.maximum(w.sum(axis=0), EPS)[:, None]
+        nxt = memberships(centres)
+        if np.sqrt(((nxt - u) ** 2).sum()) < tol:
+            break
+        u = nxt
+    return centres
+
+
 def fuzzy_cmeans_fit(points: DataFrame, cs: Sequence[int], cols: Sequence[str] = Z_COLS,
                      tol: float = 1e-5, max_steps: int = 1000,
                      order_col: str = "z_monetary") -> dict[int, list[list[float]]]:
@@ -410,7 +440,9 @@ def fuzzy_cmeans_fit(points: DataFrame, cs: Sequence[int], cols: Sequence[str] =
     cached = points.select(*cols).persist()
     d = len(cols)
     try:
-        current = {c: np.asarray(_initial_centres(cached, cols, c, order_col), dtype=np.float64) for c in cs}
+        sample = bounded_sample(cached, cols)
+        current = {c: _sample_fcm(sample, np.asarray(_initial_centres(cached, cols, c, order_col), dtype=np.float64),
+                                  tol, max_steps) for c in cs}
         previous: dict[int, np.ndarray] = {}
         done: dict[int, np.ndarray] = {}
         for _ in range(max_steps + 1):

@@ -165,3 +165,22 @@ def test_greedy_groups_match_sequential_walk(spark):
         claimed.add(n)
     got = {r.service_id: r.leader_id for r in catalog.greedy_groups(edges).collect()}
     assert got == expected
+
+
+def test_fuzzy_cmeans_is_a_fixed_point(spark, sf_small):
+    from segmentkit.plans import segments
+    from segmentkit.plans.context import Job
+
+    got = segments.run_fuzzy_cmeans(spark, sf_small).toPandas().sort_values("member_id")
+    z = Job(spark, sf_small).z_fit.toPandas().set_index("member_id").loc[got.member_id.to_numpy()]
+    x = z[list(clustering.Z_COLS)].to_numpy()
+    u = np.vstack(got.memberships.to_numpy())
+    assert u.shape[1] == 3 and np.allclose(u.sum(axis=1), 1.0)
+    w = u * u
+    centres = (w.T @ x) / w.sum(axis=0)[:, None]
+    inv = 1.0 / np.maximum(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), np.finfo(float).eps ** 2)
+    nxt = inv / inv.sum(axis=1, keepdims=True)
+    assert np.sqrt(((nxt - u) ** 2).sum()) < 1e-5
+    assert (got.label.to_numpy() == u.argmax(axis=1)).all()
+    # clusters are numbered by ascending monetary centre
+    assert np.all(np.diff(centres[:, 3]) > 0)
