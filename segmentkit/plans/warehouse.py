@@ -282,13 +282,46 @@ FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id
 WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL
 """
 
-ROLLUP_TO_MASTER_SQL = """
-SELECT l.line_id,
-       CASE WHEN s.master_service_id IS NOT NULL THEN s.master_service_id ELSE l.service_id END AS service_id,
-       CASE WHEN s.master_service_id IS NOT NULL THEN m.item_name ELSE s.item_name END AS item_name,
-       CASE WHEN s.master_service_id IS NOT NULL THEN 1 ELSE 0 END AS depth
-FROM visit_line l
-LEFT JOIN service s ON s.service_id = l.service_id
-LEFT JOIN service m ON m.service_id = s.master_service_id
-WHERE l.deleted_at IS NULL
+WAREHOUSE_LOAD_SQL = """
+WITH customers AS (
+    SELECT """ + _TRIM.format("id") + """ AS erp_id, arg_min(""" + _TRIM.format("name") + """, row_seq) AS name,
+           min(row_seq) AS row_seq
+    FROM member_export
+    WHERE """ + _TRIM.format("name") + """ <> '' AND """ + _TRIM.format("name") + """ <> 'nan'
+    GROUP BY 1
+),
+by_name AS (SELECT name, arg_max(erp_id, row_seq) AS erp_id FROM customers GROUP BY name),
+headers AS (
+    SELECT """ + _TRIM.format("customer") + """ AS name, """ + _TRIM.format("invoice_date") + """ AS date_text,
+           arg_max(status, row_seq) AS status
+    FROM invoice_export GROUP BY 1, 2
+),
+lines AS (
+    SELECT b.erp_id, l.row_seq, l.branch_id, """ + _TRIM.format("l.scheduled_date") + """ AS date_text,
+           CAST(strptime(""" + _TRIM.format("l.scheduled_date") + """, '%Y-%m-%d') AS DATE) AS visit_date,
+           """ + _PRICE.format(_TRIM.format("l.price")) + """ AS price,
+           CASE WHEN regexp_full_match(""" + _TRIM.format("l.time") + """, '[0-9]{1,2}:[0-9]{2}')
+                THEN """ + _TRIM.format("l.time") + """ END AS clock,
+           """ + _TRIM.format("l.client") + """ AS name
+    FROM line_export l
+    JOIN by_name b ON b.name = """ + _TRIM.format("l.client") + """
+    WHERE l.branch_id IN (SELECT location_id FROM branch_site)
+      AND """ + _TRIM.format("l.service") + """ <> ''
+      AND regexp_full_match(""" + _TRIM.format("l.scheduled_date") + """, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND try_strptime(""" + _TRIM.format("l.scheduled_date") + """, '%Y-%m-%d') IS NOT NULL
+),
+visits AS (
+    SELECT erp_id, visit_date, arg_min(name, row_seq) AS name, arg_min(date_text, row_seq) AS date_text,
+           arg_min(branch_id, row_seq) AS branch_id, arg_min_null(clock, row_seq) AS clock,
+           sum(price) AS total_price
+    FROM lines GROUP BY erp_id, visit_date
+)
+SELECT 'BSK-' || v.erp_id || '-' || strftime(v.visit_date, '%Y%m%d') AS ref_number,
+       v.erp_id AS customer_erp_id, v.branch_id,
+       CAST(v.visit_date AS TIMESTAMP) + coalesce(CAST(v.clock || ':00' AS INTERVAL), INTERVAL 0 MINUTE) AS scheduled_date,
+       v.total_price,
+       CASE WHEN h.status IS NULL THEN 'UNKNOWN'
+            WHEN """ + _TRIM.format("h.status") + """ = '' THEN 'NAN'
+            ELSE upper(""" + _TRIM.format("h.status") + """) END AS status
+FROM visits v LEFT JOIN headers h ON h.name = v.name AND h.date_text = v.date_text
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -9,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from segmentkit.plans import cleansing, customers, reports
+from segmentkit.plans import catalog, cleansing, customers, reports, warehouse
 
 CASES = [
     (customers.run_all_cancelled_visits, customers.ALL_CANCELLED_VISITS_SQL, ["visit_id"]),
@@ -41,6 +42,13 @@ CASES = [
     (reports.run_segment_share, reports.SEGMENT_SHARE_SQL, ["group_name"]),
     (reports.run_scenario_share, reports.SCENARIO_SHARE_SQL, ["k_value", "group_name"]),
     (reports.run_scenario_crosstab, reports.SCENARIO_CROSSTAB_SQL, ["group_name", "k_value"]),
+    (warehouse.run_union_paged_exports, warehouse.UNION_PAGED_EXPORTS_SQL, ["id"]),
+    (warehouse.run_header_lookup, warehouse.HEADER_LOOKUP_SQL, ["customer", "invoice_date"]),
+    (warehouse.run_inferred_services, warehouse.INFERRED_SERVICES_SQL, ["item_name"]),
+    (warehouse.run_build_visits, warehouse.BUILD_VISITS_SQL, ["client", "visit_date"]),
+    (warehouse.run_purge_deleted_visits, warehouse.PURGE_DELETED_VISITS_SQL, ["line_id"]),
+    (catalog.run_rollup_to_master, catalog.ROLLUP_TO_MASTER_SQL, ["line_id"]),
+    (warehouse.run_warehouse_load, warehouse.WAREHOUSE_LOAD_SQL, ["customer_erp_id", "scheduled_date"]),
 ]
 
 
@@ -59,7 +67,8 @@ def normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
             out[c] = pd.to_datetime(out[c]).dt.tz_localize(None) if getattr(out[c].dt, "tz", None) is None \
                 else out[c].dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = out[c].astype("datetime64[us]")
-        elif c in ("month", "date_of_birth"):
+        elif out[c].dtype == object and out[c].notna().any() and \
+                out[c].dropna().map(lambda v: isinstance(v, (datetime.date, pd.Timestamp))).all():
             out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
     if key:
         out = out.sort_values(key).reset_index(drop=True)
