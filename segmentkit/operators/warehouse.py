@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from segmentkit.functions import cleanse as C
 from segmentkit.sources.tables import live
@@ -280,6 +281,29 @@ def member_upserts(members: DataFrame, export: DataFrame) -> DataFrame:
                         C.clean_gender(F.col("r.gender")).alias("gender"))
 
 
+def apply_member_upserts(members: DataFrame, outcome: DataFrame, as_of: Column) -> DataFrame:
+    """The member table after an upsert: updated live rows take the new values and
+    ``updated_at``; inserted ids get new member ids after the largest one (in erp_id
+    order) with both stamps set; tombstoned and unchanged rows stay as they are."""
+    changes = outcome.filter(F.col("action") == "updated").select(
+        "erp_id", *[F.col(c).alias(f"_new_{c}") for c in ("name", "date_of_birth", "gender")],
+        F.lit(True).alias("_upd"))
+    hit = F.col("_upd").isNotNull() & F.col("deleted_at").isNull()
+    kept = members.join(changes, "erp_id", "left").select(*[
+        F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in ("name", "date_of_birth", "gender")
+        else F.when(hit, as_of).otherwise(F.col(c)).alias(c) if c == "updated_at"
+        else F.col(c) for c in members.columns])
+    top = members.agg(F.max("member_id")).first()[0] or 0
+    fresh = outcome.filter(F.col("action") == "inserted").withColumn(
+        "member_id", F.lit(top) + F.row_number().over(Window.orderBy("erp_id")))
+    values = {"member_id": F.col("member_id"), "erp_id": F.col("erp_id"), "name": F.col("name"),
+              "date_of_birth": F.col("date_of_birth"), "gender": F.col("gender"),
+              "created_at": as_of, "updated_at": as_of}
+    inserted = fresh.select(*[values.get(c, F.lit(None)).cast(dict(members.dtypes)[c]).alias(c)
+                              for c in members.columns])
+    return kept.unionByName(inserted)
+
+
 def purge_deleted(visits: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Live visits, and live lines whose visit is live."""
     kept_visits = live(visits)

@@ -156,7 +156,9 @@ def run_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     action = (F.when(F.col("_old").isNull(), F.lit("inserted"))
               .when(F.col("_hit").isNull() | same, F.lit("unchanged")).otherwise(F.lit("updated")))
     result = after.select("erp_id", "name", "date_of_birth", "gender", action.alias("action"))
-    return SnapshotStore(spark).write("member_upsert", result)
+    store = SnapshotStore(spark)
+    store.write("member", W.apply_member_upserts(t.member, result, stamp))
+    return store.write("member_upsert", result)
 
 
 def run_purge_deleted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
