@@ -390,7 +390,6 @@ def _memberships(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> lis
 
 
 def _initial_centres(points: DataFrame, cols: Sequence[str], c: int, order_col: str) -> list[list[float]]:
-    qs = [(i + 0.5) / c for i in range(c)]
     cuts = points.agg(F.percentile_approx(order_col, [i / c for i in range(1, c)], 10000).alias("q")).first()["q"] \
         if c > 1 else []
     band = F.lit(0)
@@ -398,7 +397,6 @@ def _initial_centres(points: DataFrame, cols: Sequence[str], c: int, order_col:
         band = band + F.when(F.col(order_col) > F.lit(float(q)), 1).otherwise(0)
     rows = points.groupBy(band.alias("b")).agg(*[F.avg(cn).alias(cn) for cn in cols]).collect()
     found = {r["b"]: [float(r[cn]) for cn in cols] for r in rows}
-    del qs
     centres = [found[b] for b in sorted(found)]
     while len(centres) < c:
         base = centres[-1]
