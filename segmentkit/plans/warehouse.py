@@ -327,3 +327,68 @@ SELECT 'BSK-' || v.erp_id || '-' || strftime(v.visit_date, '%Y%m%d') AS ref_numb
             ELSE upper(""" + _TRIM.format("h.status") + """) END AS status
 FROM visits v LEFT JOIN headers h ON h.name = v.name AND h.date_text = v.date_text
 """
+
+_GENDER = ("CASE WHEN lower({0}) IN ('male', 'm', 'laki-laki', 'l', 'pria') THEN TRUE "
+           "WHEN lower({0}) IN ('female', 'f', 'perempuan', 'p', 'wanita') THEN FALSE END")
+
+REFRESH_GENDER_SQL = """
+WITH latest AS (
+    SELECT """ + _TRIM.format("id") + """ AS id, arg_max_null(gender, row_seq) AS g FROM member_export GROUP BY 1
+),
+parsed AS (SELECT id, """ + _GENDER.format(_TRIM.format("g")) + """ AS new_gender FROM latest)
+SELECT m.member_id, m.gender AS old_gender, p.new_gender
+FROM member m JOIN parsed p ON CAST(m.erp_id AS VARCHAR) = p.id
+WHERE m.deleted_at IS NULL AND m.gender IS DISTINCT FROM p.new_gender
+"""
+
+REFRESH_DESCRIPTION_SQL = """
+WITH latest AS (
+    SELECT lower(""" + _TRIM.format("item_name") + """) AS k, arg_max_null(description, row_seq) AS d
+    FROM catalog_export GROUP BY 1
+),
+new AS (SELECT k, nullif(""" + _TRIM.format("d") + """, '') AS description FROM latest)
+SELECT s.service_id, n.description, s.description IS DISTINCT FROM n.description AS changed
+FROM service s JOIN new n ON lower(""" + _TRIM.format("s.item_name") + """) = n.k
+WHERE s.deleted_at IS NULL
+"""
+
+REFRESH_LINE_ITEMS_SQL = """
+WITH latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ref_no ORDER BY row_seq DESC) AS rn FROM line_export)
+    WHERE rn = 1
+),
+target AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ref_number ORDER BY line_id DESC) AS rn
+                   FROM visit_line WHERE deleted_at IS NULL AND ref_number IS NOT NULL)
+    WHERE rn = 1
+),
+new AS (
+    SELECT t.line_id, t.sale_price AS old_price, t.duration AS old_duration, t.scheduled_date AS old_time,
+           """ + _PRICE.format(_TRIM.format("e.price")) + """ AS sale_price,
+           CAST(""" + _MINUTES.format("e.duration") + """ AS DOUBLE) AS duration,
+           CASE WHEN regexp_full_match(""" + _TRIM.format("e.scheduled_date") + """, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND try_strptime(""" + _TRIM.format("e.scheduled_date") + """, '%Y-%m-%d') IS NOT NULL
+                 AND regexp_full_match(""" + _TRIM.format("e.time") + """, '[0-9]{1,2}:[0-9]{2}')
+                THEN CAST(strptime(""" + _TRIM.format("e.scheduled_date") + """, '%Y-%m-%d') AS TIMESTAMP)
+                     + CAST(""" + _TRIM.format("e.time") + """ || ':00' AS INTERVAL)
+           END AS parsed_time
+    FROM target t JOIN latest e ON e.ref_no = t.ref_number
+)
+SELECT line_id, sale_price, duration, coalesce(parsed_time, old_time) AS scheduled_date,
+       (old_price IS DISTINCT FROM sale_price) OR (old_duration IS DISTINCT FROM duration)
+           OR (old_time IS DISTINCT FROM coalesce(parsed_time, old_time)) AS changed
+FROM new
+"""
+
+REFRESH_SCHEDULE_SQL = """
+WITH parsed AS (
+    SELECT invoice_no AS k, row_seq,
+           CAST(coalesce(try_strptime(invoice_time, '%d %b %Y %H:%M'),
+                         try_strptime(invoice_time, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) AS ts
+    FROM invoice_export
+),
+latest AS (SELECT k, arg_max(ts, row_seq) AS ts FROM parsed WHERE ts IS NOT NULL GROUP BY k)
+SELECT count(*) AS matched, count(*) FILTER (WHERE v.scheduled_date IS DISTINCT FROM l.ts) AS updated
+FROM visit v JOIN latest l ON v.ref_number = l.k
+WHERE v.deleted_at IS NULL
+"""

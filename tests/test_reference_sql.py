@@ -49,6 +49,10 @@ CASES = [
     (warehouse.run_purge_deleted_visits, warehouse.PURGE_DELETED_VISITS_SQL, ["line_id"]),
     (catalog.run_rollup_to_master, catalog.ROLLUP_TO_MASTER_SQL, ["line_id"]),
     (warehouse.run_warehouse_load, warehouse.WAREHOUSE_LOAD_SQL, ["customer_erp_id", "scheduled_date"]),
+    (warehouse.run_refresh_gender, warehouse.REFRESH_GENDER_SQL, ["member_id"]),
+    (warehouse.run_refresh_description, warehouse.REFRESH_DESCRIPTION_SQL, ["service_id"]),
+    (warehouse.run_refresh_line_items, warehouse.REFRESH_LINE_ITEMS_SQL, ["line_id"]),
+    (warehouse.run_refresh_schedule, warehouse.REFRESH_SCHEDULE_SQL, []),
 ]
 
 
