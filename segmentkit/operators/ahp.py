@@ -42,9 +42,8 @@ DEFAULT_CR_LIMIT = 0.2
 def judgement_ratio(answer: Column) -> Column:
     """A Likert label (case-sensitive, trimmed) or a plain number >= 1; anything else is 1."""
     t = utrim(answer)
-    ratio = F.lit(None).cast("double")
-    for label, value in LIKERT_RATIOS.items():
-        ratio = F.when(t == label, F.lit(value)).otherwise(ratio)
+    labels = F.create_map(*[F.lit(x) for pair in LIKERT_RATIOS.items() for x in pair])
+    ratio = F.try_element_at(labels, t)
     number = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("double"))
     return F.coalesce(ratio, F.when(number >= 1, number), F.lit(1.0))
 
