@@ -76,13 +76,13 @@ def run_scenario_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_scenario_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per segment name and K, zero-filled, in long form."""
     job = Job(spark, data_dir)
-    named = _named_segments(job)
-    counts = named.groupBy("group_name", "k_value").agg(F.count(F.lit(1)).alias("members"))
-    grid = (named.select("group_name").distinct()
-            .join(F.broadcast(named.select("k_value").distinct()), how="cross"))
-    return (grid.join(counts, ["group_name", "k_value"], "left")
-            .select("group_name", F.col("k_value").cast("int"),
-                    F.coalesce("members", F.lit(0)).cast("bigint").alias("members")))
+    counts = _named_segments(job).groupBy("group_name", "k_value").agg(F.count(F.lit(1)).alias("members"))
+    # Zero-fill over the aggregated counts: one column per K, then back to long form.
+    wide = counts.groupBy("group_name").pivot("k_value").agg(F.first("members"))
+    scenarios = [c for c in wide.columns if c != "group_name"]
+    long = wide.unpivot("group_name", scenarios, "k_value", "members")
+    return long.select("group_name", F.col("k_value").cast("int"),
+                       F.coalesce("members", F.lit(0)).cast("bigint").alias("members"))
 
 
 def run_approx_segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
