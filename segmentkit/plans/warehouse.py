@@ -392,3 +392,21 @@ SELECT count(*) AS matched, count(*) FILTER (WHERE v.scheduled_date IS DISTINCT
 FROM visit v JOIN latest l ON v.ref_number = l.k
 WHERE v.deleted_at IS NULL
 """
+
+REFRESH_CATEGORY_SQL = """
+WITH ok AS (
+    SELECT lower(""" + _TRIM.format("item_name") + """) AS k, row_seq, """ + _TRIM.format("treatment_name") + """ AS cat
+    FROM catalog_export
+    WHERE """ + _TRIM.format("item_name") + """ <> '' AND """ + _TRIM.format("treatment_name") + """ <> ''
+),
+latest AS (SELECT k, arg_max(cat, row_seq) AS cat FROM ok GROUP BY k),
+spelling AS (
+    SELECT lower(category_name) AS lc, min(category_name) AS existing
+    FROM service WHERE deleted_at IS NULL AND category_name IS NOT NULL GROUP BY 1
+)
+SELECT s.service_id, coalesce(sp.existing, l.cat) AS category_name, sp.existing IS NULL AS created
+FROM service s
+JOIN latest l ON lower(""" + _TRIM.format("s.item_name") + """) = l.k
+LEFT JOIN spelling sp ON sp.lc = lower(l.cat)
+WHERE s.deleted_at IS NULL
+"""

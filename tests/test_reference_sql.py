@@ -50,6 +50,7 @@ CASES = [
     (catalog.run_rollup_to_master, catalog.ROLLUP_TO_MASTER_SQL, ["line_id"]),
     (warehouse.run_warehouse_load, warehouse.WAREHOUSE_LOAD_SQL, ["customer_erp_id", "scheduled_date"]),
     (warehouse.run_refresh_gender, warehouse.REFRESH_GENDER_SQL, ["member_id"]),
+    (warehouse.run_refresh_category, warehouse.REFRESH_CATEGORY_SQL, ["service_id"]),
     (warehouse.run_refresh_description, warehouse.REFRESH_DESCRIPTION_SQL, ["service_id"]),
     (warehouse.run_refresh_line_items, warehouse.REFRESH_LINE_ITEMS_SQL, ["line_id"]),
     (warehouse.run_refresh_schedule, warehouse.REFRESH_SCHEDULE_SQL, []),
