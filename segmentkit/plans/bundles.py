@@ -114,3 +114,24 @@ def run_segment_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy(*SEGMENT_KEYS).orderBy("rank")
     return flagged.select(*SEGMENT_KEYS, "service_id", "item_name", "rank",
                           F.row_number().over(w).cast("int").alias("position"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+SESSION_BASKETS_SQL = """
+WITH lines AS (
+    SELECT l.visit_id, l.scheduled_date,
+           CASE WHEN s.master_service_id IS NOT NULL THEN m.item_name ELSE s.item_name END AS name
+    FROM visit_line l
+    JOIN visit v ON v.visit_id = l.visit_id
+    JOIN service s ON s.service_id = l.service_id
+    LEFT JOIN service m ON m.service_id = s.master_service_id
+    WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL AND v.status IN ('PAID', 'UNKNOWN')
+      AND l.scheduled_date IS NOT NULL
+),
+first_lines AS (
+    SELECT visit_id, name, CAST(date_trunc('minute', min(scheduled_date)) AS TIMESTAMP) AS minute
+    FROM lines WHERE name IS NOT NULL GROUP BY visit_id, name
+)
+SELECT visit_id, minute, list_sort(list(name)) AS items
+FROM first_lines GROUP BY visit_id, minute HAVING count(*) >= 2
+"""

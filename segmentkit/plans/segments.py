@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.operators import clustering
 from segmentkit.operators.clustering import Z_COLS
+from segmentkit.plans import reports as _reports
 from segmentkit.plans.context import Job
 from segmentkit.sources.store import insert_if_absent, replace_scope
 from segmentkit.sources.tables import live
@@ -200,3 +201,48 @@ def run_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (segs.join(F.broadcast(labels.select("k_value", "cluster_id", "symbol", "group_name")),
                       ["k_value", "cluster_id"])
             .select("k_value", "member_id", "cluster_id", "symbol", "group_name"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views; the frequency
+# segments, their LRFM means and the overall means come from the shared report CTE.
+_CLUSTER_FLAGS_CTE = _reports._LABELLED_SEGMENTS_CTE + """,
+flags AS (
+    SELECT CAST(k_value AS INTEGER) AS k_value, CAST(cluster_id AS INTEGER) AS cluster_id,
+           means.l AS mean_length, means.r AS mean_recency, means.f AS mean_frequency, means.m AS mean_monetary,
+           means.l > o.l AS length_up, means.r > o.r AS recency_up, means.f > o.f AS frequency_up,
+           means.m > o.m AS monetary_up
+    FROM means, overall o
+),
+symbols AS (
+    SELECT flags.*, (CASE WHEN length_up THEN '↑' ELSE '↓' END) || (CASE WHEN recency_up THEN '↓' ELSE '↑' END)
+                    || (CASE WHEN frequency_up THEN '↑' ELSE '↓' END) || (CASE WHEN monetary_up THEN '↑' ELSE '↓' END)
+                    AS symbol
+    FROM flags
+)"""
+
+ABOVE_AVERAGE_FLAGS_SQL = "WITH" + _CLUSTER_FLAGS_CTE + """
+SELECT k_value, cluster_id, length_up, recency_up, frequency_up, monetary_up FROM flags
+"""
+
+LABEL_CLUSTERS_SQL = "WITH" + _CLUSTER_FLAGS_CTE + """
+SELECT k_value, cluster_id, symbol, coalesce(t.group_name, 'Unclassified') AS group_name,
+       coalesce(t.main_category, 'Unclassified') AS main_category
+FROM symbols LEFT JOIN segment_taxonomy t USING (symbol)
+"""
+
+CLUSTER_SUMMARY_SQL = "WITH" + _CLUSTER_FLAGS_CTE + """
+SELECT k_value, cluster_id, mean_length, mean_recency, mean_frequency, mean_monetary, symbol,
+       coalesce(t.group_name, 'Unclassified') AS group_name, coalesce(t.main_category, 'Unclassified') AS main_category
+FROM symbols LEFT JOIN segment_taxonomy t USING (symbol)
+"""
+
+CLUSTER_PATTERNS_SQL = "WITH" + _CLUSTER_FLAGS_CTE + """
+SELECT CAST(ks.k AS INTEGER) AS k_value, CAST(g.c AS INTEGER) AS cluster_id,
+       CASE WHEN f.k_value IS NULL THEN '-'
+            ELSE 'L' || (CASE WHEN f.length_up THEN '↑' ELSE '↓' END) || ' R' || (CASE WHEN f.recency_up THEN '↑' ELSE '↓' END)
+                 || ' F' || (CASE WHEN f.frequency_up THEN '↑' ELSE '↓' END) || ' M' || (CASE WHEN f.monetary_up THEN '↑' ELSE '↓' END)
+       END AS pattern,
+       f.mean_length, f.mean_recency, f.mean_frequency, f.mean_monetary
+FROM (SELECT DISTINCT k_value AS k FROM segments) ks, generate_series(0, ks.k - 1) g(c)
+LEFT JOIN flags f ON f.k_value = ks.k AND f.cluster_id = g.c
+"""

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from segmentkit.plans import catalog, cleansing, customers, reports, warehouse
+from segmentkit.plans import bundles, catalog, cleansing, customers, reports, segments, warehouse
 
 CASES = [
     (customers.run_all_cancelled_visits, customers.ALL_CANCELLED_VISITS_SQL, ["visit_id"]),
@@ -51,6 +51,11 @@ CASES = [
     (warehouse.run_warehouse_load, warehouse.WAREHOUSE_LOAD_SQL, ["customer_erp_id", "scheduled_date"]),
     (warehouse.run_refresh_gender, warehouse.REFRESH_GENDER_SQL, ["member_id"]),
     (warehouse.run_refresh_category, warehouse.REFRESH_CATEGORY_SQL, ["service_id"]),
+    (segments.run_above_average_flags, segments.ABOVE_AVERAGE_FLAGS_SQL, ["k_value", "cluster_id"]),
+    (segments.run_label_clusters, segments.LABEL_CLUSTERS_SQL, ["k_value", "cluster_id"]),
+    (segments.run_cluster_summary, segments.CLUSTER_SUMMARY_SQL, ["k_value", "cluster_id"]),
+    (segments.run_cluster_patterns, segments.CLUSTER_PATTERNS_SQL, ["k_value", "cluster_id"]),
+    (bundles.run_session_baskets, bundles.SESSION_BASKETS_SQL, ["visit_id", "minute"]),
     (warehouse.run_refresh_description, warehouse.REFRESH_DESCRIPTION_SQL, ["service_id"]),
     (warehouse.run_refresh_line_items, warehouse.REFRESH_LINE_ITEMS_SQL, ["line_id"]),
     (warehouse.run_refresh_schedule, warehouse.REFRESH_SCHEDULE_SQL, []),
@@ -75,6 +80,8 @@ def normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
         elif out[c].dtype == object and out[c].notna().any() and \
                 out[c].dropna().map(lambda v: isinstance(v, (datetime.date, pd.Timestamp))).all():
             out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
+        if out[c].dtype == object:
+            out[c] = out[c].map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
     if key:
         out = out.sort_values(key).reset_index(drop=True)
     return out
