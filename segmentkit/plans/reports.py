@@ -310,3 +310,31 @@ CROSS JOIN (SELECT DISTINCT k_value FROM labels) k
 LEFT JOIN labels l ON l.group_name = g.group_name AND l.k_value = k.k_value
 GROUP BY g.group_name, k.k_value
 """
+
+# Column layouts of the raw exports with their Spark type names (everything else is text).
+_EXPORT_LAYOUTS = {
+    "member_export": ("page", "id", "name", "date_of_birth", "gender"),
+    "catalog_export": ("item_id", "item_name", "variant_name", "treatment_name", "retail_price", "description",
+                       "duration", "duration_minutes", "group_name"),
+    "invoice_export": ("invoice_no", "customer", "invoice_date", "invoice_time", "status", "location",
+                       "gross_total", "branch_id", "branch_name"),
+    "line_export": ("ref_no", "client", "service", "price", "duration", "status", "scheduled_date", "time",
+                    "branch_id", "branch_name", "created_by"),
+}
+_EXPORT_TYPES = {"page": "int", "branch_id": "bigint"}
+
+EXPORT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{_EXPORT_TYPES.get(col, 'string')}' AS data_type, "
+    f"count({col}) AS non_null, count(*) - count({col}) AS nulls, "
+    f"100.0 * (count(*) - count({col})) / count(*) AS null_pct, count(*) AS rows, "
+    f"CAST({len(cols)} AS BIGINT) AS columns, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {table})) AS duplicate_rows "
+    f"FROM {table}"
+    for table, cols in _EXPORT_LAYOUTS.items() for col in cols)
+
+PROFILE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"CAST(row_number() OVER (ORDER BY count(*) DESC, {col}) AS INTEGER) AS rank, {col} AS value, "
+    f"count(*) AS count, (SELECT count(DISTINCT {col}) FROM {table}) AS distinct_values "
+    f"FROM {table} WHERE {col} IS NOT NULL GROUP BY {col}) WHERE rank <= 10"
+    for table, cols in _EXPORT_LAYOUTS.items() for col in cols if col not in _EXPORT_TYPES)
