@@ -87,3 +87,40 @@ LEFT JOIN service s ON s.service_id = l.service_id
 LEFT JOIN service m ON m.service_id = s.master_service_id
 WHERE l.deleted_at IS NULL
 """
+
+UNDO_MASTERS_SQL = """
+WITH roots AS (
+    SELECT r.service_id FROM service r
+    WHERE r.deleted_at IS NULL AND r.retail_price = 0 AND r.master_service_id IS NULL
+      AND EXISTS (SELECT 1 FROM service c WHERE c.deleted_at IS NULL AND c.master_service_id = r.service_id)
+)
+SELECT service_id, 'tombstone' AS action FROM roots
+UNION ALL
+SELECT c.service_id, 'unlink' AS action
+FROM service c JOIN roots r ON c.master_service_id = r.service_id
+WHERE c.deleted_at IS NULL
+"""
+
+SERVICE_BRANCH_LINKS_SQL = """
+WITH svc AS (SELECT service_id, lower(item_name) AS lname FROM service WHERE deleted_at IS NULL),
+aliases AS (SELECT location_id, alias_rank, unnest(aliases) AS alias FROM branch_site),
+hits AS (
+    SELECT s.service_id, a.location_id, a.alias_rank
+    FROM svc s JOIN aliases a ON contains(s.lname, a.alias)
+),
+first_rank AS (SELECT service_id, min(alias_rank) AS r FROM hits GROUP BY service_id),
+by_name AS (
+    SELECT DISTINCT h.service_id, h.location_id, 'name' AS source
+    FROM hits h JOIN first_rank f ON f.service_id = h.service_id AND f.r = h.alias_rank
+),
+by_history AS (
+    SELECT DISTINCT l.service_id, v.branch_id AS location_id, 'history' AS source
+    FROM visit_line l JOIN visit v ON v.visit_id = l.visit_id
+    WHERE l.deleted_at IS NULL AND v.deleted_at IS NULL
+      AND l.service_id IN (SELECT service_id FROM svc)
+      AND l.service_id NOT IN (SELECT service_id FROM first_rank)
+)
+SELECT * FROM by_name
+UNION ALL
+SELECT * FROM by_history
+"""

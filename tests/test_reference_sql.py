@@ -48,6 +48,8 @@ CASES = [
     (warehouse.run_build_visits, warehouse.BUILD_VISITS_SQL, ["client", "visit_date"]),
     (warehouse.run_purge_deleted_visits, warehouse.PURGE_DELETED_VISITS_SQL, ["line_id"]),
     (catalog.run_rollup_to_master, catalog.ROLLUP_TO_MASTER_SQL, ["line_id"]),
+    (catalog.run_undo_masters, catalog.UNDO_MASTERS_SQL, ["service_id"]),
+    (catalog.run_service_branch_links, catalog.SERVICE_BRANCH_LINKS_SQL, ["service_id", "location_id"]),
     (warehouse.run_warehouse_load, warehouse.WAREHOUSE_LOAD_SQL, ["customer_erp_id", "scheduled_date"]),
     (warehouse.run_refresh_gender, warehouse.REFRESH_GENDER_SQL, ["member_id"]),
     (warehouse.run_refresh_category, warehouse.REFRESH_CATEGORY_SQL, ["service_id"]),
