@@ -110,31 +110,35 @@ def similar_services(services: DataFrame, branches: DataFrame, threshold: float
 def greedy_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Sequential greedy grouping in id order, computed in parallel rounds.
 
-    In each round every undecided node without an earlier undecided neighbour becomes a
-    leader, and its later undecided neighbours become its members (a member claimed by
-    several new leaders goes to the earliest).  This equals the sequential walk in which
-    each unclaimed node claims all later unclaimed neighbours; it is not transitive.
-    Returns (service_id, leader_id) for members and for leaders with members.
+    The sequential walk visits ids in ascending order; an unclaimed id becomes a leader
+    and claims all of its later unclaimed neighbours (not transitive).  Each round
+    decides, from the state at its start, every undecided node whose fate no
+    undecided earlier node can still change: a node whose earliest leader neighbour
+    comes before all of its undecided earlier neighbours joins that leader, and a node
+    with no earlier neighbour left undecided and no leader neighbour becomes a leader.
+    The smallest undecided node is always decided, so the rounds end.  Returns
+    (service_id, leader_id) for members and for leaders with members.
     """
     e = edges.select(F.col("service_id_a").alias("u"), F.col("service_id_b").alias("v")).distinct()
     nodes = e.select(F.col("u").alias("id")).union(e.select(F.col("v").alias("id"))).distinct()
     state = nodes.withColumn("leader", F.lit(None).cast("long")).withColumn("decided", F.lit(False))
     state = checkpointed(state)
     for _ in range(max_rounds):
-        undecided = state.filter(~F.col("decided")).select("id")
-        if undecided.limit(1).count() == 0:
+        if state.filter(~F.col("decided")).limit(1).count() == 0:
             break
-        und_u = undecided.withColumnRenamed("id", "u")
-        blocked = e.join(und_u, "u").join(undecided.withColumnRenamed("id", "v"), "v").select(F.col("v").alias("id"))
-        leaders = undecided.join(blocked, "id", "left_anti")
-        claims = (e.join(leaders.withColumnRenamed("id", "u"), "u")
-                  .join(undecided.withColumnRenamed("id", "v"), "v")
-                  .groupBy(F.col("v").alias("id")).agg(F.min("u").alias("claim")))
-        update = (leaders.select("id", F.col("id").alias("new_leader"))
-                  .unionByName(claims.select("id", F.col("claim").alias("new_leader"))))
-        state = (state.join(update, "id", "left")
-                 .select("id", F.coalesce("leader", "new_leader").alias("leader"),
-                         (F.col("decided") | F.col("new_leader").isNotNull()).alias("decided")))
+        earlier = (e.join(state.select(F.col("id").alias("u"), F.col("decided").alias("u_decided"),
+                                       (F.col("leader") == F.col("id")).alias("u_leads")), "u")
+                   .groupBy(F.col("v").alias("id"))
+                   .agg(F.min(F.when(~F.col("u_decided"), F.col("u"))).alias("first_open"),
+                        F.min(F.when(F.col("u_leads"), F.col("u"))).alias("first_leader")))
+        open_first, lead_first = F.col("first_open"), F.col("first_leader")
+        joins = lead_first.isNotNull() & (open_first.isNull() | (lead_first < open_first))
+        leads = open_first.isNull() & lead_first.isNull()
+        new_leader = (F.when(F.col("decided"), F.lit(None).cast("long"))
+                      .when(joins, lead_first).when(leads, F.col("id")))
+        state = (state.join(earlier, "id", "left")
+                 .select("id", F.coalesce("leader", new_leader).alias("leader"),
+                         (F.col("decided") | new_leader.isNotNull()).alias("decided")))
         state = checkpointed(state)
     members = state.filter(F.col("id") != F.col("leader"))
     leaders_with = members.select(F.col("leader").alias("id")).distinct().withColumn("leader", F.col("id"))

@@ -31,3 +31,20 @@ def test_group_variants_matches_greedy_walk(spark, sf_mid):
 
 def test_greedy_walk_is_not_transitive():
     assert greedy_groups([(1, 2), (2, 3)]) == {1: 1, 2: 1}
+
+
+def test_rounds_follow_the_sequential_walk(spark):
+    import random
+
+    from segmentkit.operators import catalog as K
+
+    # A chain where a later leader must not take a node that an earlier one claims first.
+    graphs = [[(1, 2), (2, 3), (3, 5), (4, 5)]]
+    rng = random.Random(7)
+    for _ in range(6):
+        n = rng.randint(4, 14)
+        graphs.append(sorted({tuple(sorted(rng.sample(range(1, n + 1), 2))) for _ in range(rng.randint(2, 3 * n))}))
+    for pairs in graphs:
+        edges = spark.createDataFrame(pairs, "service_id_a long, service_id_b long")
+        got = {r.service_id: r.leader_id for r in K.greedy_groups(edges).collect()}
+        assert got == greedy_groups(pairs), pairs
