@@ -184,3 +184,33 @@ def test_fuzzy_cmeans_is_a_fixed_point(spark, sf_small):
     assert (got.label.to_numpy() == u.argmax(axis=1)).all()
     # clusters are numbered by ascending monetary centre
     assert np.all(np.diff(centres[:, 3]) > 0)
+
+
+def test_silhouette_and_davies_bouldin_match_brute_force(spark, sf_small):
+    from segmentkit.plans import segments
+    from segmentkit.plans.context import Job
+
+    job = Job(spark, sf_small)
+    pts = job.segment_points.toPandas()
+    sil = {r.k_value: r.silhouette for r in segments.run_silhouette(spark, sf_small).collect()}
+    dbi = {r.k_value: r.davies_bouldin for r in segments.run_davies_bouldin(spark, sf_small).collect()}
+    for k, part in pts.groupby("k_value"):
+        x = part[list(clustering.Z_COLS)].to_numpy()
+        lab = part["cluster_id"].to_numpy()
+        d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+        s = []
+        for i in range(len(x)):
+            own = lab == lab[i]
+            if own.sum() <= 1:
+                s.append(0.0)
+                continue
+            a = d[i, own].sum() / (own.sum() - 1)
+            b = min(d[i, lab == c].mean() for c in np.unique(lab) if c != lab[i])
+            s.append((b - a) / max(a, b))
+        assert sil[k] == pytest.approx(np.mean(s), abs=1e-9)
+        cs = np.unique(lab)
+        cent = np.array([x[lab == c].mean(axis=0) for c in cs])
+        scat = np.array([np.sqrt(((x[lab == c] - cent[j]) ** 2).sum(axis=1)).mean() for j, c in enumerate(cs)])
+        worst = [max((scat[i] + scat[j]) / np.sqrt(((cent[i] - cent[j]) ** 2).sum())
+                     for j in range(len(cs)) if j != i) for i in range(len(cs))]
+        assert dbi[k] == pytest.approx(np.mean(worst), abs=1e-9)
