@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segmentkit.session import checkpointed
 from segmentkit.operators.features import master_map
+from segmentkit.session import checkpointed
 from segmentkit.sources.tables import live
 
 BASKET_STATUSES = ("PAID", "UNKNOWN")
-_SEP = "\u0001"
 
 
 def session_baskets(visits: DataFrame, lines: DataFrame, services: DataFrame,
@@ -46,9 +45,11 @@ def session_baskets(visits: DataFrame, lines: DataFrame, services: DataFrame,
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, by: Sequence[str] = ()) -> DataFrame:
     """Itemsets contained in at least ``min_support`` x N baskets of their group.
 
-    Returns (*by, items, count, support) with items sorted by code point.  The baskets
-    are cached for the counting pass and the FPGrowth passes, and the itemsets are
-    checkpointed before the cache is released, so the basket plan runs once.
+    Returns (*by, items, count, support) with items sorted by code point.  Each group
+    (a segment; their number is bounded by the cluster count) is mined by its own
+    FPGrowth fit at its own threshold, so a small group never lowers the threshold of a
+    large one.  The baskets are cached for the counting pass and the fits, and the
+    itemsets are checkpointed before the cache is released, so the basket plan runs once.
     """
     from pyspark.ml.fpm import FPGrowth
 
@@ -60,29 +61,27 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, by: Sequen
         rows = counts.collect()
         if not rows or all(r["_n"] == 0 for r in rows):
             return _empty_itemsets(baskets, by)
-        total = sum(r["_n"] for r in rows)
-        smallest = min(r["_n"] for r in rows if r["_n"] > 0)
-        fit_support = max(1e-12, min_support * smallest / total * (1 - 1e-9))
         counts = baskets.sparkSession.createDataFrame(rows, counts.schema)
-        if by:
-            tag = F.concat_ws(_SEP, *[F.col(c).cast("string") for c in by])
-            tagged = baskets.select(F.transform("items", lambda x: F.concat(tag, F.lit(_SEP), x)).alias("items"))
-        else:
-            tagged = baskets.select("items")
-        model = FPGrowth(itemsCol="items", minSupport=fit_support, minConfidence=1.0).fit(tagged)
-        sets = model.freqItemsets
-        if by:
-            first = F.col("items")[0]
-            parts = F.split(first, _SEP)
-            keys = [parts[i].alias(c) for i, c in enumerate(by)]
-            names = F.transform("items", lambda x: F.element_at(F.split(x, _SEP), -1))
-            sets = sets.select(*keys, F.array_sort(names).alias("items"), F.col("freq").alias("count"))
-            dtypes = dict(baskets.dtypes)
-            sets = sets.select(*[F.col(c).cast(dtypes[c]).alias(c) for c in by], "items", "count")
-            sets = sets.join(F.broadcast(counts), by)
-        else:
-            sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"),
-                               F.lit(rows[0]["_n"]).cast("bigint").alias("_n"))
+        # The threshold is lowered by a hair so that float rounding of support x count never
+        # drops a qualifying itemset; the exact support filter below decides.
+        dtypes = dict(baskets.dtypes)
+        parts = []
+        for r in rows if by else rows[:1]:
+            if r["_n"] == 0:
+                continue
+            scope = baskets
+            for c in by:
+                scope = scope.filter(F.col(c) == F.lit(r[c]).cast(dtypes[c]))
+            model = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0) \
+                .fit(scope.select("items"))
+            parts.append(model.freqItemsets.select(*[F.lit(r[c]).cast(dtypes[c]).alias(c) for c in by],
+                                                   F.array_sort("items").alias("items"), F.col("freq").alias("count")))
+        if not parts:
+            return _empty_itemsets(baskets, by)
+        sets = parts[0]
+        for part in parts[1:]:
+            sets = sets.unionByName(part)
+        sets = sets.join(F.broadcast(counts), by) if by else sets.withColumn("_n", F.lit(rows[0]["_n"]).cast("bigint"))
         sets = sets.withColumn("support", F.col("count") / F.col("_n"))
         result = sets.filter(F.col("support") >= F.lit(min_support)).select(*by, "items", F.col("count").cast("bigint"),
                                                                            "support", F.col("_n").alias("baskets"))
