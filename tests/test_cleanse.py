@@ -33,6 +33,7 @@ def test_gender(spark):
 
 
 def test_mask_names(spark):
+    # made-up names for the test
     assert _one(spark, ["Amara", "Al", None, " Zulus  Mavel "], C.mask_name) == ["A***a", "Al", None, "Z***l"]
 
 
