@@ -338,3 +338,21 @@ PROFILE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
     f"count(*) AS count, (SELECT count(DISTINCT {col}) FROM {table}) AS distinct_values "
     f"FROM {table} WHERE {col} IS NOT NULL GROUP BY {col}) WHERE rank <= 10"
     for table, cols in _EXPORT_LAYOUTS.items() for col in cols if col not in _EXPORT_TYPES)
+
+OUTLIER_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{col}' AS column_name, skew, kurtosis, median, p99, mx AS max,
+       outlier_pct, gap,
+       CASE WHEN gap > 2 OR skew > 3 THEN 'EXTREME' WHEN gap > 1.2 OR skew > 1 THEN 'HIGH' ELSE 'LOW' END AS severity
+FROM (
+    SELECT coalesce(CASE WHEN stddev_pop(x) = 0 THEN 0.0 ELSE skewness(x) END, 0.0) AS skew, kurtosis(x) AS kurtosis,
+           quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.99) AS p99, max(x) AS mx,
+           100.0 * count(*) FILTER (WHERE x > fence) / count(*) AS outlier_pct,
+           CASE WHEN quantile_cont(x, 0.99) = 0 THEN 0.0 ELSE max(x) / quantile_cont(x, 0.99) END AS gap
+    FROM (SELECT CAST({col} AS DOUBLE) AS x FROM {table} WHERE deleted_at IS NULL AND {col} IS NOT NULL),
+         (SELECT quantile_cont(CAST({col} AS DOUBLE), 0.75)
+                 + 1.5 * (quantile_cont(CAST({col} AS DOUBLE), 0.75) - quantile_cont(CAST({col} AS DOUBLE), 0.25))
+                 AS fence
+          FROM {table} WHERE deleted_at IS NULL AND {col} IS NOT NULL)
+)"""
+    for table, col in (("visit", "total_price"), ("visit_line", "sale_price"), ("visit_line", "duration"),
+                       ("service", "retail_price")))

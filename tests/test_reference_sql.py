@@ -60,6 +60,7 @@ CASES = [
     (bundles.run_session_baskets, bundles.SESSION_BASKETS_SQL, ["visit_id", "minute"]),
     (reports.run_export_profile, reports.EXPORT_PROFILE_SQL, ["table_name", "column_name"]),
     (reports.run_profile_categorical, reports.PROFILE_CATEGORICAL_SQL, ["table_name", "column_name", "rank"]),
+    (reports.run_outlier_report, reports.OUTLIER_REPORT_SQL, ["table_name", "column_name"]),
     (warehouse.run_refresh_description, warehouse.REFRESH_DESCRIPTION_SQL, ["service_id"]),
     (warehouse.run_refresh_line_items, warehouse.REFRESH_LINE_ITEMS_SQL, ["line_id"]),
     (warehouse.run_refresh_schedule, warehouse.REFRESH_SCHEDULE_SQL, []),
