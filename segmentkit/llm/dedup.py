@@ -9,8 +9,8 @@ their full sets reaches the threshold, and linked documents form classes.
 2. Documents with the same set are one node.  Only these nodes go on, so exact copies cost nothing more.
 3. Nodes whose band of bins agrees share a bucket.  Each bucket gives a star: every member is paired with
    one centre.  Pairs are confirmed on the full sets and merged into classes.
-4. Buckets whose members are still in different classes go on.  There, two sets can only be similar enough if
-   they share one of their rarest shingles, which rules most members and pairs out exactly.
+4. Buckets whose members are still in different classes go on.  There, bit marks of the sets bound the
+   similarity of two members, which rules most members and pairs out exactly.
 5. What is left of such a bucket gets more centres in each round, and each centre meets all members, until
    the bucket is one class or all its pairs have been met or ruled out.  So no link is lost for want of a
    centre, and a bucket of copies never yields all its pairs.
@@ -38,6 +38,8 @@ from segmentkit.llm.words import BASE, BLANKS, mix, owner, slices, windows
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
 SMALL_BUCKET = 32
+MARKS = 64
+MARK_COLUMNS = [f"m{i}" for i in range(MARKS)]
 
 
 def shingle_sets(texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,13 +167,14 @@ def mixed_buckets(entries: DataFrame, classes: DataFrame) -> DataFrame:
     return stored(placed.join(mixed, "key"))
 
 
-def rarest_shingles(nodes: DataFrame, docs: DataFrame, length: int, percent: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``node`` and the rarest shingles of its set, ``rare``, of which it must share one with any partner.
+def marked_sets(nodes: DataFrame, docs: DataFrame, length: int, percent: int,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each of ``nodes`` that can have a partner among them: set size ``n``, ``hidden`` and ``m0``, ``m1``, ...
 
-    A partner has at least ``percent`` of a set's shingles, so it has one of any subset that is larger than
-    the rest.  All nodes rank shingles alike, by how many of them have each.  Shingles of a single node
-    count but cannot be shared: a node that has only such ones gets no row, as it has no partner.
+    Shingles that no other node has are left out: they cannot be shared.  Nodes whose other shingles are
+    too few for any partner get no row.  Each remaining shingle sets one bit of the marks, and ``hidden``
+    counts those whose bit was set already.  So two sets share at most as many shingles as their marks
+    share bits, plus the smaller ``hidden``.
     """
     texts = keep_ids(docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text")), nodes, "id")
 
@@ -186,11 +189,22 @@ def rarest_shingles(nodes: DataFrame, docs: DataFrame, length: int, percent: int
 
     sets = stored(texts.mapInArrow(run, "node long, n long, shingle long"))
     shared = sets.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
-    ranked = sets.join(shared, "shingle").groupBy("node", "n").agg(
-        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("held"))
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("held"))
-    return ranked.withColumn("needed", needed.cast("int")).filter("needed > 0").select(
-        "node", F.expr("slice(held.shingle, 1, needed)").alias("rare"))
+    held = sets.join(shared, "shingle").groupBy("node", "n").agg(F.collect_list("shingle").alias("held"))
+    held = held.filter(F.size("held") * 100 >= F.col("n") * percent)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
+            place = mix(batch.column(2).flatten().to_numpy(zero_copy_only=False).view(np.uint64)) % np.uint64(64 * MARKS)
+            bits = np.zeros((batch.num_rows, 64 * MARKS), bool)
+            bits[np.repeat(np.arange(batch.num_rows), size), place.astype(np.int64)] = True
+            marks = np.packbits(bits, axis=1).view(np.int64)
+            hidden = size - bits.sum(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(hidden.astype(np.int64)),
+                                              *[pa.array(np.ascontiguousarray(m)) for m in marks.T]],
+                                             names=["node", "n", "hidden", *MARK_COLUMNS])
+
+    return held.mapInArrow(mark, "node long, n long, hidden long, " + ", ".join(f"{m} long" for m in MARK_COLUMNS))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
@@ -210,10 +224,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     links = stored(confirmed(stored(first.filter("node != centre").select(
         F.col("node").alias("a"), F.col("centre").alias("b")).distinct()), docs, length, percent, id_col, text_col))
     classes = stored(components(links))
-    open_entries = mixed_buckets(first.filter("node != centre").select("key", "node"), classes)
-    if not open_entries.isEmpty():
-        rare = rarest_shingles(stored(open_entries.select("node").distinct()), docs, length, percent, id_col, text_col)
-        open_entries = stored(open_entries.select("key", "node").join(stored(rare), "node"))
+    open_entries = mixed_buckets(first.filter("node != centre").select("key", "node"), classes).select("key", "node")
+    marks = stored(marked_sets(stored(open_entries.select("node").distinct()), docs, length, percent, id_col, text_col))
+    open_entries = open_entries.join(marks.select("node"), "node", "left_semi")
+    centre_marks = marks.select(*[F.col(c).alias("c_" + c) for c in marks.columns])
+    bits = sum((F.bit_count(F.col(m).bitwiseAND(F.col("c_" + m))) for m in MARK_COLUMNS), F.least("hidden", "c_hidden"))
+    reachable = bits * (100 + percent) >= (F.col("n") + F.col("c_n")) * percent
     centres = 4
     while True:
         placed = mixed_buckets(open_entries, classes)
@@ -221,18 +237,19 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
             break
         slot = F.when(F.col("size") <= SMALL_BUCKET, F.col("node")).otherwise(
             F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres)))
-        placed = placed.withColumn("slot", slot)
-        chosen = stored(placed.groupBy("key", "slot").agg(
-            F.min_by(F.struct("node", "component", "rare"), "node").alias("c")).select("key", "c"))
-        pairs = placed.join(chosen, (placed.key == chosen.key) & (F.col("component") != F.col("c.component"))
-                            & F.arrays_overlap("rare", "c.rare"))
-        pairs = stored(pairs.select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct())
+        chosen = stored(placed.groupBy("key", slot.alias("slot")).agg(
+            F.min_by(F.struct("node", "component"), "node").alias("c")).select(
+            F.col("key").alias("c_key"), F.col("c.node").alias("c_node"), F.col("c.component").alias("c_component")))
+        pairs = placed.join(marks, "node").join(
+            chosen.join(centre_marks, "c_node"),
+            (F.col("key") == F.col("c_key")) & (F.col("component") != F.col("c_component")) & reachable)
+        pairs = stored(pairs.select(F.greatest("node", "c_node").alias("a"), F.least("node", "c_node").alias("b")).distinct())
         more = stored(confirmed(pairs, docs, length, percent, id_col, text_col))
         if not more.isEmpty():
             links = links.unionByName(more)
             classes = stored(components(links))
-        open_entries = stored(placed.select("key", "node", "rare").join(
-            chosen.select("key", F.col("c.node").alias("node")), ["key", "node"], "left_anti"))
+        open_entries = stored(placed.select("key", "node").join(
+            chosen.select(F.col("c_key").alias("key"), F.col("c_node").alias("node")), ["key", "node"], "left_anti"))
         centres *= 4
 
     named = sets.join(classes, "node", "left").select(
