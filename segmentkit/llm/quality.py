@@ -117,6 +117,7 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, false_alarms: float = 0.005
     rule votes down for a bad one, since each rule looks for another defect; that also fixes which
     class is the good one.  A rule may vote down at most the share ``false_alarms`` of good texts: without
     that bound, the most frequent defect would become the bad class and take the others for good.
+    Nor are more texts bad than some rule votes down.
     Steps go on until no posterior moves by more than ``tolerance``; the likelihood only rises, so they end.
     """
     total = counts.sum()
@@ -124,9 +125,11 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, false_alarms: float = 0.005
         return np.zeros(len(votes))
     shown = np.stack([votes == v for v in (-1, 1)], axis=2).astype(float)  # pattern, rule, vote
     good = np.where((votes < 0).any(axis=1), 0.1, 0.9)
+    voted_down = counts[(votes < 0).any(axis=1)].sum()
     while True:
         weights = np.stack([counts * (1 - good), counts * good])
-        prior = (weights.sum(axis=1) + 1) / (total + 2)
+        bad = min(weights[0].sum(), voted_down) / total
+        prior = np.clip([bad, 1 - bad], 1e-9, 1)
         seen = np.einsum("cp,prv->crv", weights, shown) + 1
         share = seen / seen.sum(axis=2, keepdims=True)
         share[1, :, 0] = np.minimum(share[1, :, 0], false_alarms)
