@@ -76,32 +76,26 @@ def ahp_weights(survey: DataFrame, cr_limit: float = DEFAULT_CR_LIMIT) -> DataFr
     schema = ("panel string, context string, w_length double, w_recency double, w_frequency double, "
               "w_monetary double, cr double, respondents bigint")
 
-    def solve(batches, contexts=contexts, random_index=random_index):
+    def solve(batches):
         import numpy as np
         import pandas as pd
         for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                values = row._asdict()
-                for context, (criteria, questions) in contexts.items():
-                    n = len(criteria)
-                    a = np.eye(n)
-                    k = 0
-                    for i in range(n):
-                        for j in range(i + 1, n):
-                            a[i, j] = values[questions[k]]
-                            a[j, i] = 1.0 / a[i, j]
-                            k += 1
-                    w = (a / a.sum(axis=0)).mean(axis=1)
-                    lam = float(((a @ w) / w).mean())
-                    ri = random_index[min(n, len(random_index)) - 1]
-                    cr = (lam - n) / (n - 1) / ri if ri > 0 else 0.0
-                    named = dict(zip(criteria, np.round(w, 4)))
-                    out.append((values["panel"], context, float(named.get("length", 0.0)),
-                                float(named["recency"]), float(named["frequency"]), float(named["monetary"]),
-                                float(cr), int(values["respondents"])))
-            yield pd.DataFrame(out, columns=["panel", "context", "w_length", "w_recency", "w_frequency",
-                                             "w_monetary", "cr", "respondents"])
+            parts = []
+            for context, (criteria, questions) in contexts.items():
+                # log ratios are antisymmetric, so one subtraction fills all panels' matrices with their reciprocals
+                size = len(criteria)
+                upper = np.zeros((len(pdf), size, size))
+                upper[:, *np.triu_indices(size, 1)] = np.log(pdf[questions].to_numpy(float))
+                compared = np.exp(upper - upper.transpose(0, 2, 1))
+                weights = np.mean(compared / compared.sum(axis=1, keepdims=True), axis=2)
+                eigenvalue = np.mean(np.einsum("pij,pj->pi", compared, weights) / weights, axis=1)
+                expected = random_index[min(size, len(random_index)) - 1]
+                spread = (eigenvalue - size) / (size - 1)
+                part = pd.DataFrame(np.round(weights, 4), columns=[f"w_{name}" for name in criteria])
+                parts.append(part.assign(panel=pdf["panel"].to_numpy(), context=context,
+                                         cr=spread / expected if expected else 0.0, respondents=pdf["respondents"].to_numpy()))
+            columns = ["panel", "context", "w_length", "w_recency", "w_frequency", "w_monetary", "cr", "respondents"]
+            yield pd.concat(parts).reindex(columns=columns).fillna({"w_length": 0.0})
 
     return wide.mapInPandas(solve, schema).withColumn("accepted", F.col("cr") < F.lit(cr_limit))
 

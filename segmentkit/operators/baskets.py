@@ -95,8 +95,7 @@ def _empty_itemsets(baskets: DataFrame, by: list[str]) -> DataFrame:
                           F.lit(0.0).alias("support"), F.lit(0).cast("bigint").alias("baskets")).limit(0)
 
 
-def association_rules(itemsets: DataFrame, by: Sequence[str] = (), min_lift: float = 1.0,
-                      max_itemset_size: int = 20) -> DataFrame:
+def association_rules(itemsets: DataFrame, by: Sequence[str] = (), min_lift: float = 1.0) -> DataFrame:
     """Every split of every frequent itemset into antecedent -> consequent.
 
     support = n(A u C) / N, confidence = n(A u C) / n(A), lift = N n(A u C) / (n(A) n(C))
@@ -105,11 +104,8 @@ def association_rules(itemsets: DataFrame, by: Sequence[str] = (), min_lift: flo
     within each group.
     """
     by = list(by)
-    too_big = itemsets.filter(F.size("items") > max_itemset_size).limit(1).count()
-    if too_big:
-        raise ValueError(f"an itemset has more than {max_itemset_size} items; raise max_itemset_size")
     multi = itemsets.filter(F.size("items") >= 2)
-    masks = F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("_mask")
+    masks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(1L, size(items)) - 2"))).alias("_mask")
     split = multi.select(*by, "items", "count", "baskets", masks)
 
     def side(bit_set: bool) -> Column:

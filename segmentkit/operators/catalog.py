@@ -41,18 +41,22 @@ def matching_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
 
 
+def longest_shared_words(first: Sequence[str], second: Sequence[str]) -> list[str]:
+    """The longest list of words that both names have in the same order."""
+    best = [[[] for _ in range(len(second) + 1)] for _ in range(len(first) + 1)]
+    for i, left in reversed(list(enumerate(first))):
+        for j, right in reversed(list(enumerate(second))):
+            if left == right:
+                best[i][j] = [left, *best[i + 1][j + 1]]
+            else:
+                best[i][j] = max(best[i][j + 1], best[i + 1][j], key=len)
+    return best[0][0]
+
+
 @F.pandas_udf(T.StringType())
-def shared_words_in_order(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Words of ``a`` that belong to the matching blocks of the two word sequences."""
-    from difflib import SequenceMatcher
-    out = []
-    for x, y in zip(a, b):
-        w1, w2 = x.split(), y.split()
-        common: list[str] = []
-        for block in SequenceMatcher(None, w1, w2).get_matching_blocks():
-            common.extend(w1[block.a: block.a + block.size])
-        out.append(" ".join(common).strip())
-    return pd.Series(out, dtype="object")
+def shared_words(a: pd.Series, b: pd.Series) -> pd.Series:
+    """``longest_shared_words`` of two names, joined by blanks."""
+    return pd.Series([" ".join(longest_shared_words(x.split(), y.split())) for x, y in zip(a, b)], dtype="object")
 
 
 def place_words(branches: DataFrame) -> list[str]:
@@ -95,19 +99,21 @@ def similar_services(services: DataFrame, branches: DataFrame, threshold: float
     band = 2.0 / ratio_floor - 1.0 if ratio_floor > 0 else float("inf")
     a = feats.select(*[F.col(c).alias(f"a_{c}") for c in feats.columns])
     b = feats.select(*[F.col(c).alias(f"b_{c}") for c in feats.columns])
-    cond = ((F.col("a_block") == F.col("b_block")) & (F.col("a_service_id") < F.col("b_service_id"))
-            & (F.col("b_len") <= F.col("a_len") * F.lit(band)) & (F.col("a_len") <= F.col("b_len") * F.lit(band)))
-    pairs = a.join(b, cond)
+    same_block = (F.col("a_block") == F.col("b_block")) & (F.col("a_service_id") < F.col("b_service_id"))
+    ids = [F.col("a_service_id").alias("service_id_a"), F.col("b_service_id").alias("service_id_b")]
     same_words = F.col("a_wordset") == F.col("b_wordset")
-    ratio = matching_ratio(F.col("a_lname"), F.col("b_lname"))
+    equal = a.join(b, same_block & same_words).select(*ids, F.lit(EQUAL_WORDS_SCORE).alias("score"))
+
+    # a ratio of two names is bounded by their lengths, so only names within the band can reach the threshold
+    near = (F.col("b_len") <= F.col("a_len") * F.lit(band)) & (F.col("a_len") <= F.col("b_len") * F.lit(band))
+    others = a.join(b, same_block & ~same_words & near)
     bonus = F.when(F.col("a_has_place") | F.col("b_has_place"), F.lit(place_bonus)).otherwise(F.lit(0.0))
-    score = F.when(same_words, F.lit(EQUAL_WORDS_SCORE)).otherwise(F.least(ratio + bonus, F.lit(SCORE_CAP)))
-    scored = pairs.select(F.col("a_service_id").alias("service_id_a"), F.col("b_service_id").alias("service_id_b"),
-                          score.alias("score"))
-    return scored.filter(F.col("score") >= F.lit(threshold))
+    ratio = matching_ratio(F.col("a_lname"), F.col("b_lname"))
+    others = others.select(*ids, F.least(ratio + bonus, F.lit(SCORE_CAP)).alias("score"))
+    return equal.unionByName(others).filter(F.col("score") >= F.lit(threshold))
 
 
-def greedy_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def greedy_groups(edges: DataFrame) -> DataFrame:
     """Sequential greedy grouping in id order, computed in parallel rounds.
 
     The sequential walk visits ids in ascending order; an unclaimed id becomes a leader
@@ -123,9 +129,7 @@ def greedy_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     nodes = e.select(F.col("u").alias("id")).union(e.select(F.col("v").alias("id"))).distinct()
     state = nodes.withColumn("leader", F.lit(None).cast("long")).withColumn("decided", F.lit(False))
     state = checkpointed(state)
-    for _ in range(max_rounds):
-        if state.filter(~F.col("decided")).limit(1).count() == 0:
-            break
+    while not state.filter(~F.col("decided")).isEmpty():
         earlier = (e.join(state.select(F.col("id").alias("u"), F.col("decided").alias("u_decided"),
                                        (F.col("leader") == F.col("id")).alias("u_leads")), "u")
                    .groupBy(F.col("v").alias("id"))
@@ -154,7 +158,7 @@ def master_plan(groups: DataFrame, services: DataFrame) -> DataFrame:
     named = (first.join(svc.select(F.col("service_id").alias("leader_id"), F.col("item_name").alias("lname"),
                                    "is_addon"), "leader_id")
              .join(svc.select(F.col("service_id").alias("first_id"), F.col("item_name").alias("fname")), "first_id"))
-    shared = shared_words_in_order(F.col("lname"), F.col("fname"))
+    shared = shared_words(F.col("lname"), F.col("fname"))
     return named.select("leader_id", F.when(shared == "", F.col("lname")).otherwise(shared).alias("master_name"),
                         "is_addon")
 

@@ -268,9 +268,10 @@ def silhouette_per_anchor(points: DataFrame, anchors: DataFrame, cols: Sequence[
         F.max(F.when(own, F.col("s"))).alias("_s_own"),
         F.max(F.when(own, F.col("c"))).alias("_c_own"),
         F.min(F.when(~own, F.col("s") / F.col("c"))).alias("b"))
-    a = F.col("_s_own") / (F.col("_c_own") - 1)
+    a = F.try_divide(F.col("_s_own"), F.col("_c_own") - 1)
+    # points that all coincide have no distances to compare: 0
     sil = (F.when((F.col("_c_own") <= 1) | F.col("b").isNull(), F.lit(0.0))
-           .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
+           .otherwise(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b")))))
     return stats.select("k_value", "member_id", F.coalesce(sil, F.lit(0.0)).alias("s"))
 
 
@@ -322,10 +323,11 @@ def davies_bouldin(points: DataFrame, cols: Sequence[str] = Z_COLS) -> DataFrame
                         *[F.col(f"c_{c}").alias(f"o_{c}") for c in cols])
     sep = F.sqrt(sum(((F.col(f"c_{c}") - F.col(f"o_{c}")) ** 2 for c in cols[1:]),
                      (F.col(f"c_{cols[0]}") - F.col(f"o_{cols[0]}")) ** 2))
-    ratio = (F.col("S") + F.col("Sj")) / sep
+    ratio = F.try_divide(F.col("S") + F.col("Sj"), sep)  # clusters with one centre have no ratio
     pairs = info.join(other, "k_value").filter(F.col("cluster_id") != F.col("j"))
     worst = pairs.groupBy("k_value", "cluster_id").agg(F.max(ratio).alias("r"))
-    return worst.groupBy("k_value").agg(F.avg("r").alias("davies_bouldin")) \
+    scenarios = info.select("k_value").distinct()
+    return scenarios.join(worst, "k_value", "left").groupBy("k_value").agg(F.avg("r").alias("davies_bouldin")) \
         .select(F.col("k_value").cast("int"), "davies_bouldin")
 
 
@@ -570,7 +572,9 @@ def kruskal_wallis(values: DataFrame, features: Sequence[str] = RAW_COLS, alpha:
         F.sum(F.col("R") * F.col("R") / F.col("nj")).alias("SR"), F.count(F.lit(1)).alias("groups"))
     stat = groups.join(ties, ["k_value", "feature"])
     N = F.col("N")
-    h = (F.lit(12.0) / (N * (N + 1)) * F.col("SR") - 3 * (N + 1)) / (F.lit(1.0) - F.col("T") / (N ** 3 - N))
+    # a feature with one value has no ranks to tell clusters apart: H is 0
+    h = F.coalesce(F.try_divide(F.lit(12.0) / (N * (N + 1)) * F.col("SR") - 3 * (N + 1),
+                                F.lit(1.0) - F.try_divide(F.col("T"), N ** 3 - N)), F.lit(0.0))
     stat = stat.withColumn("h", h)
     if expected_clusters is not None:
         stat = stat.join(expected_clusters.select("k_value", "expected"), "k_value", "left")

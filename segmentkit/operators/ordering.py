@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from segmentkit.session import checkpointed
+
 
 def ordered_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value: str,
                        out: str = "before", partitions: int | None = None) -> DataFrame:
@@ -21,7 +23,7 @@ def ordered_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value: s
 
     The rows are range-partitioned on (group, order); each partition sums locally and
     adds the totals of the partitions before it, so no group ever has to sit in one
-    task.  Only one total per (partition, group) is collected.
+    task.  A group that goes on in the next batch of rows keeps its running total.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *group, order).sortWithinPartitions(*group, order)
@@ -31,19 +33,24 @@ def ordered_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value: s
     def local(it):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
+        open_group, total = None, 0.0  # the group that the last batch ended in, and its sum so far
         for pdf in it:
             if pdf.empty:
                 continue
-            pdf = pdf.copy()
-            if group:
-                csum = pdf.groupby(list(group), sort=False)[value].cumsum() - pdf[value]
-            else:
-                csum = pdf[value].cumsum() - pdf[value]
-            pdf["_pid"] = pid
-            pdf["_local"] = csum.astype("float64")
-            yield pdf[cols + ["_pid", "_local"]]
-
-    with_local = ranged.mapInPandas(local, schema)
+            keys = pdf[list(group)].astype(object).where(pdf[list(group)].notna(), None)
+            keys = list(keys.itertuples(index=False, name=None)) if group else [()] * len(pdf)
+            sums = pdf[value].astype("float64").to_numpy()
+            before = sums.cumsum() - sums
+            start = 0.0
+            for i, key in enumerate(keys):
+                if i == 0 or key != keys[i - 1]:
+                    start = before[i] - (total if i == 0 and key == open_group else 0.0)
+                before[i] -= start
+            open_group, total = keys[-1], before[-1] + sums[-1]
+            yield pdf[cols].assign(_pid=pid, _local=before)
+
+    # stored once: both uses below must see the same ranges
+    with_local = checkpointed(ranged.mapInPandas(local, schema))
     totals = with_local.groupBy("_pid", *group).agg(F.sum(value).alias("_t"))
     w = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w), F.lit(0.0))).select("_pid", *group, "_off")
@@ -90,23 +97,9 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], sort_by: Sequence[tuple
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``sort_by`` ((column, ascending) pairs).
 
-    Each partition keeps only its local first ``k`` rows per group; the final window
-    then sees at most k x partitions rows per group, however large the group is.
+    Spark applies a limit on a row number before the shuffle too, so each task sends at most ``k`` rows
+    per group.
     """
-    cols = df.columns
-    names = [c for c, _ in sort_by]
-    ascending = [a for _, a in sort_by]
-
-    def local(it):
-        import pandas as pd
-        frames = [pdf for pdf in it if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(list(group) + names, ascending=[True] * len(group) + ascending, kind="mergesort")
-        yield pdf.groupby(list(group), sort=False).head(k)[cols]
-
-    local_top = df.mapInPandas(local, df.schema)
     order = [F.col(c).asc() if a else F.col(c).desc() for c, a in sort_by]
     w = Window.partitionBy(*group).orderBy(*order)
-    return local_top.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)

@@ -16,9 +16,9 @@ def run_similar_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.similar_services(t.service, t.branch_site)
 
 
-def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    edges = SnapshotStore(spark).write("similar_pairs", K.similar_services(t.service, t.branch_site))
+def _groups(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
+    t = t or Tables(spark, data_dir)
+    edges = SnapshotStore.of(spark, data_dir).write("similar_pairs", K.similar_services(t.service, t.branch_site))
     return K.greedy_groups(edges)
 
 
@@ -27,38 +27,38 @@ def run_group_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _groups(spark, data_dir)
 
 
-def run_link_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_link_masters(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Master per variant group, found or created, and the link of every member."""
-    t = Tables(spark, data_dir)
-    groups = SnapshotStore(spark).write("variant_groups", _groups(spark, data_dir))
+    t = t or Tables(spark, data_dir)
+    groups = SnapshotStore.of(spark, data_dir).write("variant_groups", _groups(spark, data_dir, t))
     plan = K.master_plan(groups, t.service)
     updated = K.link_masters(groups, t.service, F.current_timestamp())
-    linked = SnapshotStore(spark).write("service", updated)
+    linked = SnapshotStore.of(spark, data_dir).write("service", updated)
     return (groups.join(plan, "leader_id")
             .join(linked.select("service_id", "master_service_id"), "service_id")
             .select("service_id", "leader_id", "master_name", F.col("master_service_id").alias("master_id")))
 
 
-def run_normalize_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_normalize_variants(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Group similar unlinked services and link each group to a zero-price master."""
-    return run_link_masters(spark, data_dir)
+    return run_link_masters(spark, data_dir, t)
 
 
 def run_undo_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tombstone zero-price roots with variants and unlink the variants."""
     t = Tables(spark, data_dir)
     actions, updated = K.undo_masters(t.service, F.current_timestamp())
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     actions = store.write("undo_master_actions", actions)
     store.write("service", updated)
     return actions
 
 
-def run_service_branch_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_service_branch_links(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Branches where each service is sold; new links are added to the stored ones."""
-    t = Tables(spark, data_dir)
+    t = t or Tables(spark, data_dir)
     links = K.service_branch_links(t.service, t.visit, t.visit_line, t.branch_site)
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     table = "service_branch"
     if store.exists(table):
         stored = store.read(table)

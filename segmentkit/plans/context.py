@@ -29,7 +29,7 @@ class Job:
 
     @cached_property
     def store(self) -> SnapshotStore:
-        return self._store or SnapshotStore(self.spark)
+        return self._store or SnapshotStore.of(self.spark, self.data_dir)
 
     # customer features -------------------------------------------------------------
     @cached_property

@@ -101,7 +101,7 @@ def run_approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame
     v = live(Job(spark, data_dir).t.visit)
     month = F.trunc(F.to_date("scheduled_date"), "month")
     return v.groupBy(month.alias("month"), "branch_id").agg(
-        F.approx_count_distinct("member_id", 0.02).alias("members"),
+        F.approx_count_distinct("member_id", 0.01).alias("members"),
         F.count(F.lit(1)).alias("visits"))
 
 

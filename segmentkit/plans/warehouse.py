@@ -13,7 +13,7 @@ from segmentkit.functions import cleanse as C
 from segmentkit.operators import catalog as K
 from segmentkit.operators import warehouse as W
 from segmentkit.sources.store import SnapshotStore, upsert
-from segmentkit.sources.tables import Tables, live
+from segmentkit.sources.tables import Tables, UpdatedTables, live
 
 
 def _exports(t: Tables) -> dict[str, DataFrame]:
@@ -54,7 +54,7 @@ def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     ex = _exports(t)
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     branches = t.branch_site.select("location_id", "branch_name", "city")
     customers = W.export_customers(ex["member_export"])
     products = W.product_dim(ex["catalog_export"])
@@ -71,24 +71,24 @@ def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("load_visit", visits)
 
 
-def run_refresh_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_gender(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Members whose gender changes; writes the member table with updated_at bumped."""
-    t = Tables(spark, data_dir)
-    changes = SnapshotStore(spark).write("gender_changes", W.refresh_gender(t.member, t.member_export))
+    t = t or Tables(spark, data_dir)
+    changes = SnapshotStore.of(spark, data_dir).write("gender_changes", W.refresh_gender(t.member, t.member_export))
     changed = changes.select("member_id").withColumn("_c", F.lit(True))
     members = (t.member.join(changes.select("member_id", "new_gender"), "member_id", "left")
                .join(changed, "member_id", "left")
                .withColumn("gender", F.when(F.col("_c"), F.col("new_gender")).otherwise(F.col("gender")))
                .withColumn("updated_at", F.when(F.col("_c"), F.current_timestamp()).otherwise(F.col("updated_at")))
                .select(*t.member.columns))
-    SnapshotStore(spark).write("member", members)
+    SnapshotStore.of(spark, data_dir).write("member", members)
     return changes
 
 
-def run_refresh_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_category(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Category per catalogued service; writes the service table and new categories."""
-    t = Tables(spark, data_dir)
-    store = SnapshotStore(spark)
+    t = t or Tables(spark, data_dir)
+    store = SnapshotStore.of(spark, data_dir)
     result = store.write("category_assignments", W.refresh_category(t.service, t.catalog_export))
     new_cats = (result.filter("created").select(F.col("category_name").alias("name")).distinct()
                 .select("name", C.slug(F.col("name")).alias("slug")))
@@ -99,10 +99,10 @@ def run_refresh_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def run_refresh_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_description(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Descriptions overwritten from the catalogue; writes the service table."""
-    t = Tables(spark, data_dir)
-    store = SnapshotStore(spark)
+    t = t or Tables(spark, data_dir)
+    store = SnapshotStore.of(spark, data_dir)
     result = store.write("description_updates", W.refresh_description(t.service, t.catalog_export))
     services = (t.service.join(result.select("service_id", F.col("description").alias("_d"),
                                              F.lit(True).alias("_m")), "service_id", "left")
@@ -112,10 +112,10 @@ def run_refresh_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def run_refresh_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_line_items(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Corrected price, duration and time of loaded lines; writes the line table."""
-    t = Tables(spark, data_dir)
-    store = SnapshotStore(spark)
+    t = t or Tables(spark, data_dir)
+    store = SnapshotStore.of(spark, data_dir)
     result = store.write("line_updates", W.refresh_line_items(t.visit_line, t.line_export))
     upd = result.select("line_id", F.col("sale_price").alias("_p"), F.col("duration").alias("_d"),
                         F.col("scheduled_date").alias("_t"), F.lit(True).alias("_m"))
@@ -128,12 +128,12 @@ def run_refresh_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def run_refresh_schedule(spark: SparkSession, data_dir: str, export_key: str = "invoice_no",
+def run_refresh_schedule(spark: SparkSession, data_dir: str, t: Tables | None = None, export_key: str = "invoice_no",
                          visit_key: str = "ref_number") -> DataFrame:
     """Visit times from header times by a chosen key; reports matched and updated visits."""
-    t = Tables(spark, data_dir)
+    t = t or Tables(spark, data_dir)
     summary, updated = W.refresh_schedule(t.visit, t.invoice_export, export_key, visit_key)
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     summary = store.write("schedule_refresh", summary)
     if summary.first()["updated"] > 0:
         store.write("visit", updated)
@@ -156,7 +156,7 @@ def run_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     action = (F.when(F.col("_old").isNull(), F.lit("inserted"))
               .when(F.col("_hit").isNull() | same, F.lit("unchanged")).otherwise(F.lit("updated")))
     result = after.select("erp_id", "name", "date_of_birth", "gender", action.alias("action"))
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     store.write("member", W.apply_member_upserts(t.member, result, stamp))
     return store.write("member_upsert", result)
 
@@ -164,23 +164,26 @@ def run_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_purge_deleted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge tombstoned visits with their lines; writes new visit and line snapshots."""
     t = Tables(spark, data_dir)
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     visits, lines = W.purge_deleted(t.visit, t.visit_line)
     store.write("visit", visits)
     return store.write("visit_line", lines).select("line_id", "visit_id")
 
 
-def run_sync_catalog_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sync_catalog_masters(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
     """Upsert masters and variants from the catalogue; returns the action per service."""
-    t = Tables(spark, data_dir)
+    t = t or Tables(spark, data_dir)
     actions, services = K.sync_catalog(t.service, t.catalog_export, F.current_timestamp())
-    store = SnapshotStore(spark)
+    store = SnapshotStore.of(spark, data_dir)
     store.write("service", services)
     return store.write("catalog_sync_actions", actions)
 
 
 def run_refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh commands in order, stopping at the first failure; one row per step."""
+    """Run the refresh commands in order, stopping at the first failure; one row per step.
+
+    Each step reads the tables as the steps before it left them.
+    """
     from segmentkit.plans import catalog as catalog_plans
     steps = [
         ("gender", run_refresh_gender),
@@ -192,6 +195,7 @@ def run_refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         ("items", run_refresh_line_items),
         ("schedule", run_refresh_schedule),
     ]
+    tables = UpdatedTables(spark, data_dir, SnapshotStore.of(spark, data_dir))
     rows = []
     failed = False
     for order, (name, step) in enumerate(steps, start=1):
@@ -199,7 +203,7 @@ def run_refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((order, name, "skipped", None, None))
             continue
         try:
-            count = step(spark, data_dir).count()
+            count = step(spark, data_dir, tables).count()
             rows.append((order, name, "ok", count, None))
         except Exception as exc:  # a failed step stops the chain and is reported
             failed = True

@@ -10,6 +10,7 @@ DataFrame transformations that produce the next snapshot.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,16 @@ class SnapshotStore:
         self.spark = spark
         self.root = (root or work_dir(spark) + "/tables").rstrip("/")
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> SnapshotStore:
+        """The store of results from one data folder, apart from those of any other."""
+        place = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{work_dir(spark)}/tables/{place}")
+
+    def version(self, name: str) -> int:
+        """The newest snapshot's number, -1 without one."""
+        return max(self._versions(name), default=-1)
+
     def _versions(self, name: str) -> list[int]:
         fs, path = filesystem(self.spark, f"{self.root}/{name}")
         if not fs.exists(path):

@@ -61,3 +61,20 @@ class Tables:
 
     def live(self, name: str) -> DataFrame:
         return live(read_table(self.spark, self.data_dir, name))
+
+
+class UpdatedTables(Tables):
+    """The input tables, each in the newest version written to ``store`` since this object was made."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, store):
+        super().__init__(spark, data_dir)
+        self.store = store
+        self.start = {name: store.version(name) for name in WAREHOUSE_TABLES}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in WAREHOUSE_TABLES and self.store.version(name) > self.start[name]:
+            return self.store.read(name)
+        return super().__getattr__(name)
+
+    def live(self, name: str) -> DataFrame:
+        return live(getattr(self, name))
