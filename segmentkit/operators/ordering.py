@@ -67,6 +67,8 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[
     at 0-based positions floor((n-1)p) and ceil((n-1)p).
     """
     by = list(by)
+    if not by:
+        return exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs).drop("_all")
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*by, F.col(value).cast("double").alias("_v"))
               .agg(F.count(F.lit(1)).cast("double").alias("_c")))
@@ -88,9 +90,7 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[
     both = lo.join(hi, [*by, "name"])
     val = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("frac")
     long = both.select(*by, "name", val.alias("_q"))
-    if by:
-        return long.groupBy(*by).pivot("name", list(probs)).agg(F.first("_q"))
-    return long.groupBy().pivot("name", list(probs)).agg(F.first("_q"))
+    return long.groupBy(*by).pivot("name", list(probs)).agg(F.first("_q"))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], sort_by: Sequence[tuple[str, bool]], k: int,
