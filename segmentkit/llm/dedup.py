@@ -11,9 +11,9 @@ their full sets reaches the threshold, and linked documents form classes.
    one centre.  Pairs are confirmed on the full sets and merged into classes.
 4. Buckets whose members are still in different classes go on.  There, bit marks of the sets bound the
    similarity of two members, which rules most members and pairs out exactly.
-5. What is left of such a bucket gets more centres in each round, and each centre meets all members, until
-   the bucket is one class or all its pairs have been met or ruled out.  So no link is lost for want of a
-   centre, and a bucket of copies never yields all its pairs.
+5. What is left of such a bucket gets a few more centres, which merge most of its classes.  Then every
+   member is a centre for those of other classes that the marks leave within reach.  So no link is lost
+   for want of a centre, and a bucket of copies never yields all its pairs.
 
 With 48 bands of 6 bins, two sets at similarity 0.8 share no bucket with probability 5e-7.
 
@@ -37,7 +37,7 @@ from segmentkit.llm.words import BASE, BLANKS, mix, owner, slices, windows
 
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
-SMALL_BUCKET = 32
+CENTRES = 16
 MARKS = 64
 MARK_COLUMNS = [f"m{i}" for i in range(MARKS)]
 
@@ -230,13 +230,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     centre_marks = marks.select(*[F.col(c).alias("c_" + c) for c in marks.columns])
     bits = sum((F.bit_count(F.col(m).bitwiseAND(F.col("c_" + m))) for m in MARK_COLUMNS), F.least("hidden", "c_hidden"))
     reachable = bits * (100 + percent) >= (F.col("n") + F.col("c_n")) * percent
-    centres = 4
-    while True:
+    for slot in (F.pmod(F.xxhash64("node"), F.lit(CENTRES)), F.col("node")):
         placed = mixed_buckets(open_entries, classes)
         if placed.isEmpty():
             break
-        slot = F.when(F.col("size") <= SMALL_BUCKET, F.col("node")).otherwise(
-            F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres)))
         chosen = stored(placed.groupBy("key", slot.alias("slot")).agg(
             F.min_by(F.struct("node", "component"), "node").alias("c")).select(
             F.col("key").alias("c_key"), F.col("c.node").alias("c_node"), F.col("c.component").alias("c_component")))
@@ -250,7 +247,6 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
             classes = stored(components(links))
         open_entries = stored(placed.select("key", "node").join(
             chosen.select(F.col("c_key").alias("key"), F.col("c_node").alias("node")), ["key", "node"], "left_anti"))
-        centres *= 4
 
     named = sets.join(classes, "node", "left").select(
         "set_a", "set_b", F.col("n_shingles"), F.coalesce("component", "node").alias("component_id"))
