@@ -172,6 +172,31 @@ def rule_edges(rules: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.min("lift").alias("weight")))
 
 
+def rule_graph_degree(rules: DataFrame, links: DataFrame, services: DataFrame) -> DataFrame:
+    """In- and out-degree and summed lift of each service in the rule graph of each segment.
+
+    A live rule is an edge from its lowest antecedent service to its lowest consequent one.  Rules with
+    the same edge make one edge with their lowest lift; a rule without services on a side makes none.
+    """
+    ends = links.groupBy("rule_id").agg(
+        F.min(F.when(F.col("side") == "antecedent", F.col("service_id"))).alias("source"),
+        F.min(F.when(F.col("side") == "consequent", F.col("service_id"))).alias("target"))
+    edges = (live(rules).join(ends.dropna(), "rule_id")
+             .groupBy("k_value", "cluster_id", "source", "target").agg(F.min("lift").alias("lift")))
+    no_edge, no_lift = F.lit(0).cast("bigint"), F.lit(0.0)
+    one = F.lit(1).cast("bigint")
+    sides = F.inline(F.array(
+        F.struct(F.col("source").alias("service_id"), no_edge.alias("in_degree"), one.alias("out_degree"),
+                 no_lift.alias("in_lift"), F.col("lift").alias("out_lift")),
+        F.struct(F.col("target").alias("service_id"), one.alias("in_degree"), no_edge.alias("out_degree"),
+                 F.col("lift").alias("in_lift"), no_lift.alias("out_lift"))))
+    measures = ("in_degree", "out_degree", "in_lift", "out_lift")
+    degrees = (edges.select("k_value", "cluster_id", sides).groupBy("k_value", "cluster_id", "service_id")
+               .agg(*[F.sum(c).alias(c) for c in measures]))
+    return degrees.join(services.select("service_id", "item_name"), "service_id", "left").select(
+        "k_value", "cluster_id", "service_id", "item_name", *measures)
+
+
 def bundle_report(recommendations: DataFrame, services: DataFrame, labels: DataFrame) -> DataFrame:
     """Recommendations with segment name and comma-joined side names."""
     names = live(services).select(F.col("service_id").alias("_id"), F.col("item_name").alias("_name"))

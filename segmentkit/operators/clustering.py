@@ -7,8 +7,9 @@ back into the next iteration as literals.  Only those parameters reach the drive
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -312,6 +313,36 @@ def sampled_silhouette(points: DataFrame, cols: Sequence[str] = Z_COLS, fraction
         .select(F.col("k_value").cast("int"), "silhouette", "anchors")
 
 
+def sampled_silhouette_error(values: DataFrame, anchors: Sequence[int]) -> DataFrame:
+    """How far the mean of ``anchors`` silhouette values lies from the mean of all, with its three-sigma bound.
+
+    ``values`` holds the exact value ``s`` of every member (``silhouette_per_anchor``).  The sample is the
+    first members by a hash of their id, so a smaller sample is part of every larger one.
+    """
+    whole = values.groupBy("k_value").agg(F.count(F.lit(1)).alias("N"), F.avg("s").alias("silhouette"),
+                                          F.stddev_pop("s").alias("sigma"))
+    order = Window.partitionBy("k_value").orderBy(F.xxhash64("member_id"), "member_id")
+    first = values.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max(anchors))
+    sampled = first.withColumn("anchors", F.explode(F.array(*[F.lit(n).cast("bigint") for n in anchors]))).filter(
+        "place <= anchors").groupBy("k_value", "anchors").agg(F.avg("s").alias("sample"))
+    n, total = F.col("anchors"), F.col("N")
+    complete = n >= total
+    mean = F.when(complete, F.col("silhouette")).otherwise(F.col("sample"))
+    bound = F.when(complete, F.lit(0.0)).otherwise(3 * F.col("sigma") * F.sqrt((total - n) / (n * (total - 1))))
+    return sampled.join(F.broadcast(whole), "k_value").select(
+        F.col("k_value").cast("int"), "anchors", "silhouette", mean.alias("sampled_silhouette"),
+        F.abs(F.col("silhouette") - mean).alias("abs_error"), bound.alias("error_bound"))
+
+
+def anchors_needed(values: DataFrame, error: float) -> DataFrame:
+    """The smallest number of anchors per ``k_value`` whose three-sigma bound is at most ``error``."""
+    whole = values.groupBy("k_value").agg(F.count(F.lit(1)).alias("N"), F.stddev_pop("s").alias("sigma"))
+    allowed = F.coalesce(F.try_divide(F.lit(error), 3 * F.col("sigma")), F.lit(float("inf")))
+    needed = F.ceil(F.col("N") / (1 + (F.col("N") - 1) * allowed * allowed))
+    return whole.select(F.col("k_value").cast("int"), F.when(F.col("N") == 1, 1).otherwise(
+        F.greatest(needed, F.lit(1))).cast("bigint").alias("anchors"))
+
+
 def davies_bouldin(points: DataFrame, cols: Sequence[str] = Z_COLS) -> DataFrame:
     """Davies-Bouldin index per ``k_value``; one cluster gives null."""
     cent = points.groupBy("k_value", "cluster_id").agg(*[F.avg(c).alias(f"c_{c}") for c in cols])
@@ -656,3 +687,35 @@ def cluster_profile(segments: DataFrame, lrfm: DataFrame, z: DataFrame, clv: Dat
         aggs += [F.avg(c).alias(f"mean_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     return data.groupBy(F.col("k_value").cast("int").alias("k_value"),
                         F.col("cluster_id").cast("int").alias("cluster_id")).agg(*aggs)
+
+
+def label_clusters_manually(segments: DataFrame, lrfm: DataFrame, taxonomy: DataFrame,
+                            symbols: Mapping[tuple[int, int], str]) -> DataFrame:
+    """Clusters labelled by a map from (k_value, cluster_id) to a taxonomy symbol, with their raw means.
+
+    Clusters without members, without an entry in the map or with a symbol the taxonomy lacks get no row.
+    """
+    if not symbols:
+        raise ValueError("a map from (k_value, cluster_id) to a symbol is required")
+    given = segments.sparkSession.createDataFrame(
+        [(k, c, symbol) for (k, c), symbol in symbols.items()], "k_value int, cluster_id int, symbol string")
+    named = given.join(taxonomy.select("symbol", "group_name", "main_category"), "symbol")
+    means = cluster_means(segments, lrfm).withColumns({c: F.col(c).cast("int") for c in ("k_value", "cluster_id")})
+    return means.join(F.broadcast(named), ["k_value", "cluster_id"]).select(
+        "k_value", "cluster_id", "symbol", "group_name", "main_category",
+        *[F.col(f"mean_{c}").cast("double") for c in RAW_COLS])
+
+
+def segment_migration(snapshots: DataFrame, old: dt.datetime | None = None, new: dt.datetime | None = None) -> DataFrame:
+    """Members per old and new segment name between two stored snapshots of each ``k_value``.
+
+    By default the two latest snapshots are compared.  A member missing from one has ``(none)`` there.
+    """
+    runs = snapshots.groupBy("k_value").agg(F.sort_array(F.collect_set("created_at"), asc=False).alias("runs"))
+    runs = runs.select("k_value", *[(F.get("runs", F.lit(at)) if given is None else F.lit(given)).alias(name)
+                                    for at, (name, given) in enumerate((("new", new), ("old", old)))])
+    compared = snapshots.join(F.broadcast(runs), "k_value").filter("created_at IN (new, old)")
+    sides = [F.coalesce(F.min(F.when(F.col("created_at") == F.col(side), F.struct("segment_id", "group_name")))["group_name"],
+                        F.lit("(none)")).alias(f"{side}_segment") for side in ("old", "new")]
+    return (compared.groupBy("k_value", "member_id").agg(*sides)
+            .groupBy("k_value", "old_segment", "new_segment").agg(F.count(F.lit(1)).alias("members")))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from segmentkit.functions.stats import scalar_fields
 from segmentkit.functions.timeutil import utc_midnight, whole_days, whole_months
@@ -87,6 +88,27 @@ def customer_lrfm(visits: DataFrame, lines: DataFrame) -> DataFrame:
     return lrfm_from_visits(valid_visits(visits, lines), anchor)
 
 
+def member_cohorts(visits: DataFrame, lines: DataFrame) -> DataFrame:
+    """Members who come back in each later month, per month of their first valid visit.
+
+    Every cohort has a row for each month up to the latest valid visit, months without visits included.
+    One shuffle reduces the visits to each member's months; what follows handles a few rows per cohort.
+    """
+    months = valid_visits(visits, lines).groupBy("member_id").agg(
+        F.collect_set(F.trunc("scheduled_date", "month")).alias("months"))
+    counts = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("members")))
+    cohorts = counts.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "members"))).alias("active"), F.max("month").alias("latest"))
+    cohorts = cohorts.withColumn("latest", F.max("latest").over(Window.partitionBy()))  # one row per month
+    grid = cohorts.select("cohort_month", F.col("active")[F.col("cohort_month")].alias("cohort_size"), "active",
+                          F.posexplode(F.sequence("cohort_month", "latest", F.expr("INTERVAL 1 MONTH")))
+                          .alias("month_offset", "month"))
+    active = F.coalesce(F.try_element_at("active", F.col("month")), F.lit(0).cast("bigint"))
+    return grid.select("cohort_month", "month_offset", "cohort_size", active.alias("active_members"),
+                       (active / F.col("cohort_size")).alias("retention"))
+
+
 def imputed_age(lrfm: DataFrame, members: DataFrame, visits: DataFrame,
                 max_months: int = 1188) -> DataFrame:
     """Age in months of 30.436875 days for LRFM members, imputing missing birth dates.

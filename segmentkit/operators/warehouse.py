@@ -160,6 +160,31 @@ def counted_lines(lines: DataFrame, customers: DataFrame, branches: DataFrame) -
             .join(F.broadcast(branches.select(F.col("location_id").alias("branch_id"))), "branch_id", "left_semi"))
 
 
+def rejected_lines(lines: DataFrame, members: DataFrame, branches: DataFrame) -> DataFrame:
+    """Export lines that ``counted_lines`` leaves out, with all their columns and every reason in ``reasons``."""
+    names = export_customers(members).select(F.col("name").alias("_client")).distinct()
+    sites = branches.select(F.col("location_id").alias("_branch")).distinct()
+    service = C.utrim(F.col("service"))
+    checked = (lines.join(names, C.utrim(F.col("client")) == F.col("_client"), "left")
+               .join(F.broadcast(sites), F.col("branch_id") == F.col("_branch"), "left"))
+    tests = {"client": F.col("_client").isNull(), "branch": F.col("_branch").isNull(),
+             "service": service.isNull() | (service == ""), "date": C.parse_iso_date(F.col("scheduled_date")).isNull()}
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in tests.items()]))
+    return checked.withColumn("reasons", reasons).filter(F.size("reasons") > 0).drop("_client", "_branch")
+
+
+def retire_services(services: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``services`` with ``action``: tombstone if live and no longer listed, restore if listed again, else null.
+
+    Services without an ERP id are made here, not delivered, so the catalogue decides nothing about them.
+    """
+    listed = catalog.select(C.utrim(F.col("item_id")).alias("_item")).distinct()
+    marked = services.join(listed, F.col("erp_item_id").cast("string") == F.col("_item"), "left")
+    gone, alive = F.col("_item").isNull(), F.col("deleted_at").isNull()
+    action = F.when(F.col("erp_item_id").isNotNull() & alive & gone, "tombstone").when(~alive & ~gone, "restore")
+    return marked.withColumn("action", action).drop("_item")
+
+
 def header_status(invoices: DataFrame) -> DataFrame:
     """Last header status per (trimmed customer name, trimmed date text), upper case."""
     return (invoices.groupBy(C.utrim(F.col("customer")).alias("name"), C.utrim(F.col("invoice_date")).alias("date_text"))

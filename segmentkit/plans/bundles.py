@@ -135,3 +135,29 @@ first_lines AS (
 SELECT visit_id, minute, list_sort(list(name)) AS items
 FROM first_lines GROUP BY visit_id, minute HAVING count(*) >= 2
 """
+
+
+def run_rule_graph_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees and lifts of the services in each segment's graph of stored bundle rules."""
+    t = Job(spark, data_dir).t
+    return B.rule_graph_degree(t.bundle_rule, t.bundle_rule_service, t.service)
+
+
+RULE_GRAPH_DEGREE_SQL = """
+WITH ends AS (
+    SELECT rule_id, min(service_id) FILTER (WHERE side = 'antecedent') AS source,
+           min(service_id) FILTER (WHERE side = 'consequent') AS target
+    FROM bundle_rule_service GROUP BY rule_id
+),
+edges AS (
+    SELECT k_value, cluster_id, source, target, min(lift) AS lift FROM bundle_rule JOIN ends USING (rule_id)
+    WHERE deleted_at IS NULL AND source IS NOT NULL AND target IS NOT NULL GROUP BY ALL
+),
+sides AS (
+    SELECT k_value, cluster_id, target AS service_id, 1 AS i, 0 AS o, lift AS il, 0.0 AS ol FROM edges
+    UNION ALL SELECT k_value, cluster_id, source, 0, 1, 0.0, lift FROM edges
+)
+SELECT k_value, cluster_id, service_id, item_name, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree,
+       sum(il) AS in_lift, sum(ol) AS out_lift
+FROM sides LEFT JOIN service USING (service_id) GROUP BY ALL
+"""

@@ -33,6 +33,12 @@ def run_customer_lrfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return Job(spark, data_dir).lrfm
 
 
+def run_member_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention per month of first visit and months since."""
+    t = Job(spark, data_dir).t
+    return features.member_cohorts(t.visit, t.visit_line)
+
+
 def run_imputed_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age in months of every LRFM member, imputing missing birth dates."""
     return Job(spark, data_dir).age
@@ -325,3 +331,20 @@ SELECT DISTINCT CAST(k_value AS INTEGER) AS k_value, CAST(cluster_id AS INTEGER)
        CASE WHEN cluster_id = 0 THEN 5.0 ELSE 20.0 END AS max_discount_percent
 FROM segments
 """
+
+MEMBER_COHORTS_SQL = "WITH" + _VALID_VISITS_CTE + """,
+active AS (SELECT DISTINCT member_id, date_trunc('month', scheduled_date) AS month FROM valid),
+first AS (SELECT member_id, min(month) AS cohort FROM active GROUP BY member_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort),
+grid AS (
+    SELECT cohort, cohort_size, unnest(generate_series(0, date_diff('month', cohort, (SELECT max(month) FROM active)))) AS step
+    FROM sizes
+),
+back AS (
+    SELECT cohort, date_diff('month', cohort, month) AS step, count(*) AS members
+    FROM active JOIN first USING (member_id) GROUP BY ALL
+)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(step AS INTEGER) AS month_offset, cohort_size,
+       coalesce(members, 0) AS active_members, coalesce(members, 0) / cohort_size AS retention
+FROM grid LEFT JOIN back USING (cohort, step)
+"""

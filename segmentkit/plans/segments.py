@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from segmentkit.plans.context import Job
 from segmentkit.sources.store import insert_if_absent, replace_scope
 from segmentkit.sources.tables import live
 
+#: Labels by (k_value, cluster_id) unless an analyst gives others: rare visitors and regulars.
+ANALYST_SYMBOLS = {(2, 0): "↓↓↓↓", (2, 1): "↑↑↑↑", (3, 0): "↓↓↓↓", (3, 2): "↑↑↑↑"}
+
 
 def run_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean silhouette of the frequency segments on the z-scores."""
@@ -102,11 +107,34 @@ def run_label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     labels = job.labels
     table = "clusters"
-    stored = job.store.read(table) if job.store.exists(table) else labels.limit(0)
+    stored = job.store.read(table).select(labels.columns) if job.store.exists(table) else labels.limit(0)
     job.store.write(table, replace_scope(stored, labels, ["k_value"], labels))
     return labels
 
 
+def run_label_clusters_manual(spark: SparkSession, data_dir: str,
+                              symbols: Mapping[tuple[int, int], str] = ANALYST_SYMBOLS) -> DataFrame:
+    """Clusters labelled by an analyst's map, with their raw means; replaces all stored clusters."""
+    job = Job(spark, data_dir)
+    return job.store.write("clusters", clustering.label_clusters_manually(
+        job.band_segments, job.lrfm, job.t.segment_taxonomy, symbols))
+
+
+def run_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per old and new segment between the two latest stored snapshots of each K."""
+    return clustering.segment_migration(Job(spark, data_dir).t.member_segment)
+
+
+def run_sampled_silhouette_error(spark: SparkSession, data_dir: str, anchors: Sequence[int] = (100, 1000, 10_000),
+                                 error: float = 0.02) -> DataFrame:
+    """Error of the sampled silhouette per K and anchor count; stores the count that ``error`` needs."""
+    job = Job(spark, data_dir)
+    points = job.segment_points
+    values = job.store.write("silhouette_values", clustering.silhouette_per_anchor(points, points))
+    job.store.write("silhouette_anchors", clustering.anchors_needed(values, error))
+    return clustering.sampled_silhouette_error(values, anchors)
+
+
 def run_cluster_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pattern text per cluster 0..k-1."""
     job = Job(spark, data_dir)
@@ -246,3 +274,23 @@ SELECT CAST(ks.k AS INTEGER) AS k_value, CAST(g.c AS INTEGER) AS cluster_id,
 FROM (SELECT DISTINCT k_value AS k FROM segments) ks, generate_series(0, ks.k - 1) g(c)
 LEFT JOIN flags f ON f.k_value = ks.k AND f.cluster_id = g.c
 """
+
+LABEL_CLUSTERS_MANUAL_SQL = "WITH" + _CLUSTER_FLAGS_CTE + """
+SELECT k_value, cluster_id, t.symbol, t.group_name, t.main_category, mean_length, mean_recency, mean_frequency, mean_monetary
+FROM flags JOIN segment_taxonomy t
+  ON t.symbol = CASE WHEN cluster_id = 0 THEN '↓↓↓↓' WHEN cluster_id = k_value - 1 THEN '↑↑↑↑' END
+"""
+
+SEGMENT_MIGRATION_SQL = """
+WITH runs AS (
+    SELECT k_value, created_at, row_number() OVER (PARTITION BY k_value ORDER BY created_at DESC) AS place
+    FROM (SELECT DISTINCT k_value, created_at FROM member_segment)
+),
+placed AS (
+    SELECT k_value, member_id, place, arg_min(group_name, segment_id) AS segment
+    FROM member_segment JOIN runs USING (k_value, created_at) WHERE place <= 2 GROUP BY ALL
+)
+SELECT k_value, coalesce(o.segment, '(none)') AS old_segment, coalesce(n.segment, '(none)') AS new_segment, count(*) AS members
+FROM (SELECT * FROM placed WHERE place = 2) o FULL JOIN (SELECT * FROM placed WHERE place = 1) n USING (k_value, member_id)
+GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmentkit.functions import cleanse as C
 from segmentkit.operators import catalog as K
 from segmentkit.operators import warehouse as W
-from segmentkit.sources.store import SnapshotStore, upsert
+from segmentkit.sources.store import SnapshotStore, restore, tombstone, upsert
 from segmentkit.sources.tables import Tables, UpdatedTables, live
 
 
@@ -161,6 +161,23 @@ def run_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("member_upsert", result)
 
 
+def run_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending lines that the load leaves out, with every reason; the whole lines go to a quarantine table."""
+    t = Tables(spark, data_dir)
+    rejected = W.rejected_lines(t.line_export, t.member_export, t.branch_site)
+    return SnapshotStore.of(spark, data_dir).write("rejected_lines", rejected).select("row_seq", "ref_no", "reasons")
+
+
+def run_retire_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services tombstoned or restored by the catalogue export; writes the service table."""
+    t = Tables(spark, data_dir)
+    store = SnapshotStore.of(spark, data_dir)
+    judged = store.write("service_retirement", W.retire_services(t.service, t.catalog_export))
+    kept = restore(tombstone(judged, F.col("action") == "tombstone", F.current_timestamp()), F.col("action") == "restore")
+    store.write("service", kept.drop("action"))
+    return judged.filter("action IS NOT NULL").select("service_id", "action")
+
+
 def run_purge_deleted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge tombstoned visits with their lines; writes new visit and line snapshots."""
     t = Tables(spark, data_dir)
@@ -414,3 +431,10 @@ JOIN latest l ON lower(""" + _TRIM.format("s.item_name") + """) = l.k
 LEFT JOIN spelling sp ON sp.lc = lower(l.cat)
 WHERE s.deleted_at IS NULL
 """
+
+RETIRE_SERVICES_SQL = """
+SELECT service_id, CASE WHEN deleted_at IS NULL THEN 'tombstone' ELSE 'restore' END AS action
+FROM service
+WHERE erp_item_id IS NOT NULL
+  AND (deleted_at IS NULL) != (CAST(erp_item_id AS VARCHAR) IN (SELECT trim(item_id) FROM catalog_export WHERE item_id IS NOT NULL))
+"""

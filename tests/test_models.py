@@ -214,3 +214,23 @@ def test_silhouette_and_davies_bouldin_match_brute_force(spark, sf_small):
         worst = [max((scat[i] + scat[j]) / np.sqrt(((cent[i] - cent[j]) ** 2).sum())
                      for j in range(len(cs)) if j != i) for i in range(len(cs))]
         assert dbi[k] == pytest.approx(np.mean(worst), abs=1e-9)
+
+
+def test_sampled_silhouette_error_shrinks_to_zero(spark):
+    rng = np.random.default_rng(3)
+    s = rng.uniform(-1, 1, 500)
+    values = spark.createDataFrame([(2, i, float(v)) for i, v in enumerate(s)], "k_value int, member_id long, s double")
+    got = {r.anchors: r for r in clustering.sampled_silhouette_error(values, [50, 500, 1000]).collect()}
+    assert got[50].error_bound == pytest.approx(3 * s.std() * np.sqrt(450 / (50 * 499)))
+    assert got[50].abs_error == pytest.approx(abs(got[50].sampled_silhouette - s.mean())) and got[50].abs_error > 0
+    assert got[500].abs_error == got[500].error_bound == got[1000].error_bound == 0
+    needed = clustering.anchors_needed(values, 0.1).first().anchors
+
+    def bound(n):
+        return 3 * s.std() * np.sqrt((500 - n) / (n * 499))
+    assert bound(needed) <= 0.1 < bound(needed - 1)
+
+
+def test_manual_labels_need_a_map(spark):
+    with pytest.raises(ValueError):
+        clustering.label_clusters_manually(None, None, None, {})

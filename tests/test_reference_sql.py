@@ -64,6 +64,11 @@ CASES = [
     (warehouse.run_refresh_description, warehouse.REFRESH_DESCRIPTION_SQL, ["service_id"]),
     (warehouse.run_refresh_line_items, warehouse.REFRESH_LINE_ITEMS_SQL, ["line_id"]),
     (warehouse.run_refresh_schedule, warehouse.REFRESH_SCHEDULE_SQL, []),
+    (warehouse.run_retire_services, warehouse.RETIRE_SERVICES_SQL, ["service_id"]),
+    (customers.run_member_cohorts, customers.MEMBER_COHORTS_SQL, ["cohort_month", "month_offset"]),
+    (segments.run_label_clusters_manual, segments.LABEL_CLUSTERS_MANUAL_SQL, ["k_value", "cluster_id"]),
+    (segments.run_segment_migration, segments.SEGMENT_MIGRATION_SQL, ["k_value", "old_segment", "new_segment"]),
+    (bundles.run_rule_graph_degree, bundles.RULE_GRAPH_DEGREE_SQL, ["k_value", "cluster_id", "service_id"]),
 ]
 
 
