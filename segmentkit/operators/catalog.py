@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from segmentkit.functions import cleanse as C
 from segmentkit.functions.cleanse import utrim
 from segmentkit.functions.stats import scalar_fields
 from segmentkit.operators.features import master_map
+from segmentkit.operators.ordering import numbered
 from segmentkit.session import checkpointed
 from segmentkit.sources.tables import live
 
@@ -175,8 +175,7 @@ def link_masters(groups: DataFrame, services: DataFrame, as_of: Column) -> DataF
              .agg(F.min("service_id").alias("existing_id")))
     wanted = plan.select("master_name", "is_addon").distinct().join(roots, ["master_name", "is_addon"], "left")
     top = scalar_fields(services.agg(F.max("service_id").alias("_top")))["_top"]
-    new = (wanted.filter(F.col("existing_id").isNull())
-           .withColumn("new_id", top + F.row_number().over(Window.orderBy("master_name", "is_addon"))))
+    new = numbered(wanted.filter(F.col("existing_id").isNull()), ["master_name", "is_addon"], "new_id", top)
     masters = (wanted.join(new.select("master_name", "is_addon", "new_id"), ["master_name", "is_addon"], "left")
                .select("master_name", "is_addon", F.coalesce("existing_id", "new_id").alias("master_id"),
                        F.col("existing_id").isNull().alias("created")))
@@ -285,8 +284,7 @@ def sync_catalog(services: DataFrame, catalog: DataFrame, as_of: Column) -> tupl
     parent_names = masters.select("name").unionByName(variants.select("name")).distinct()
     parents, parent_dups = _upsert_named(roots, parent_names, ["name"])
     top = scalar_fields(services.agg(F.max("service_id").alias("_top")))["_top"]
-    new_parents = (parents.filter(F.col("keep_id").isNull())
-                   .withColumn("keep_id", top + F.row_number().over(Window.orderBy("name"))))
+    new_parents = numbered(parents.filter(F.col("keep_id").isNull()).drop("keep_id"), ["name"], "keep_id", top)
     parent_ids = parents.filter(F.col("keep_id").isNotNull()).unionByName(new_parents)
     top2 = F.greatest(scalar_fields(parent_ids.agg(F.max("keep_id").alias("_t2")))["_t2"], top)
     kids = (variants.join(parent_ids.withColumnRenamed("keep_id", "parent_id"), "name")
@@ -294,8 +292,7 @@ def sync_catalog(services: DataFrame, catalog: DataFrame, as_of: Column) -> tupl
     children = alive.filter(F.col("master_service_id").isNotNull()).select(
         "service_id", F.col("item_name").alias("child"), F.col("master_service_id").alias("parent_id"))
     kid_rows, kid_dups = _upsert_named(children, kids, ["child", "parent_id"])
-    new_kids = (kid_rows.filter(F.col("keep_id").isNull())
-                .withColumn("keep_id", top2 + F.row_number().over(Window.orderBy("child", "parent_id"))))
+    new_kids = numbered(kid_rows.filter(F.col("keep_id").isNull()).drop("keep_id"), ["child", "parent_id"], "keep_id", top2)
     kid_ids = kid_rows.filter(F.col("keep_id").isNotNull()).unionByName(new_kids)
 
     master_vals = parent_ids.join(masters, "name", "left").select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -58,6 +58,26 @@ def ordered_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value: s
             .withColumn(out, F.col("_local") + F.col("_off")).drop("_pid", "_local", "_off"))
 
 
+def numbered(df: DataFrame, order: Sequence[str], out: str, after: Column | int = 0) -> DataFrame:
+    """``df`` with gapless row numbers ``after + 1``, ``after + 2``, ... in ``order``, whose values must be distinct.
+
+    Each range partition numbers its own rows and adds the sizes of the partitions before it, so no task sees
+    more than one partition's rows.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    # monotonically_increasing_id holds the partition above bit 33 and the row's place in it below;
+    # it is stored once, so that both uses below see the same ranges
+    placed = checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    own = F.col("_place") - F.shiftleft(F.col("_part"), 33)
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.coalesce(F.lit(after), F.lit(0)) + F.col("_before") + own + 1).drop("_place", "_part", "_before"))
+
+
 def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact percentiles by linear interpolation per group, one column per entry of ``probs``.
 

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from segmentkit.functions import cleanse as C
+from segmentkit.operators.ordering import numbered
 from segmentkit.sources.tables import live
 
 MEMBER_EXPORT_COLUMNS = ("row_seq", "page", "id", "name", "date_of_birth", "gender")
@@ -319,8 +319,7 @@ def apply_member_upserts(members: DataFrame, outcome: DataFrame, as_of: Column)
         else F.when(hit, as_of).otherwise(F.col(c)).alias(c) if c == "updated_at"
         else F.col(c) for c in members.columns])
     top = members.agg(F.max("member_id")).first()[0] or 0
-    fresh = outcome.filter(F.col("action") == "inserted").withColumn(
-        "member_id", F.lit(top) + F.row_number().over(Window.orderBy("erp_id")))
+    fresh = numbered(outcome.filter(F.col("action") == "inserted").drop("member_id"), ["erp_id"], "member_id", top)
     values = {"member_id": F.col("member_id"), "erp_id": F.col("erp_id"), "name": F.col("name"),
               "date_of_birth": F.col("date_of_birth"), "gender": F.col("gender"),
               "created_at": as_of, "updated_at": as_of}

@@ -90,10 +90,13 @@ def run_refresh_category(spark: SparkSession, data_dir: str, t: Tables | None =
     t = t or Tables(spark, data_dir)
     store = SnapshotStore.of(spark, data_dir)
     result = store.write("category_assignments", W.refresh_category(t.service, t.catalog_export))
-    new_cats = (result.filter("created").select(F.col("category_name").alias("name")).distinct()
-                .select("name", C.slug(F.col("name")).alias("slug")))
-    store.write("new_categories", new_cats)
-    services = (t.service.join(result.select("service_id", F.col("category_name").alias("_c")), "service_id", "left")
+    # new spellings that differ only in case are one category
+    new_cats = result.filter("created").groupBy(F.lower("category_name").alias("_key")).agg(
+        F.min("category_name").alias("name"))
+    store.write("new_categories", new_cats.select("name", C.slug(F.col("name")).alias("slug")))
+    assigned = result.join(new_cats, F.col("created") & (F.lower("category_name") == F.col("_key")), "left").select(
+        "service_id", F.coalesce("name", "category_name").alias("_c"))
+    services = (t.service.join(assigned, "service_id", "left")
                 .withColumn("category_name", F.coalesce("_c", "category_name")).select(*t.service.columns))
     store.write("service", services)
     return result

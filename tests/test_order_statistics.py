@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentkit.operators import catalog, clustering
-from segmentkit.operators.ordering import exact_percentiles
+from segmentkit.operators.ordering import exact_percentiles, numbered
 from segmentkit.plans import warehouse
 from segmentkit.sources.tables import read_table
 
@@ -60,3 +60,11 @@ def test_refresh_chain_keeps_every_steps_changes(spark, sf_small):
     assert store.version("service") >= 3
     for row in store.read("category_assignments").collect():
         assert final[row["service_id"]]["category_name"] == row["category_name"]
+
+
+def test_row_numbers_have_no_gaps_across_partitions(spark):
+    rows = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("v"), F.lit("x").alias("other"))
+    got = numbered(rows, ["v"], "place", after=5)
+    assert got.columns == ["v", "other", "place"]
+    assert got.filter("place != v + 6").count() == 0 and got.count() == 20_000
+    assert numbered(rows.limit(0), ["v"], "place").count() == 0

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from segmentkit.operators import warehouse as W
+from segmentkit.plans import warehouse as plans
+from segmentkit.sources.store import SnapshotStore
 from segmentkit.sources.tables import Tables
 
 
@@ -38,3 +42,36 @@ def test_retirement_follows_the_catalogue(spark):
     catalog = spark.createDataFrame([(" 10 ",), ("10",), ("",), (None,)], "item_id string")
     got = {r.service_id: r.action for r in W.retire_services(services, catalog).collect()}
     assert got == {1: None, 2: "tombstone", 3: "restore", 4: None, 5: None}
+
+
+def test_upserted_members_get_ids_after_the_largest(spark):
+    day, gone = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    # made-up members: 10 is live, 11 was deleted
+    members = spark.createDataFrame(
+        [(7, 10, "Ana", None, "F", day, day, None), (9, 11, "Ben", None, "M", day, day, gone)],
+        "member_id long, erp_id long, name string, date_of_birth date, gender string, created_at timestamp, "
+        "updated_at timestamp, deleted_at timestamp")
+    outcome = spark.createDataFrame(
+        [(10, "Anna", None, "F", "updated"), (11, "Benn", None, "M", "updated"),
+         (30, "Cleo", None, "F", "inserted"), (20, "Dan", None, "M", "inserted")],
+        "erp_id long, name string, date_of_birth date, gender string, action string")
+    got = {r.erp_id: (r.member_id, r.name) for r in W.apply_member_upserts(members, outcome, F.lit(gone)).collect()}
+    assert got == {10: (7, "Anna"), 11: (9, "Ben"), 20: (10, "Dan"), 30: (11, "Cleo")}
+
+
+def test_new_categories_that_differ_in_case_are_one(spark, tmp_path):
+    # made-up services and catalogue rows; only "Spa" exists before
+    spark.createDataFrame(
+        [(1, "Swim", None, None), (2, "Float", None, None), (3, "Bath", "Spa", None)],
+        "service_id long, item_name string, category_name string, deleted_at timestamp",
+    ).write.parquet(str(tmp_path / "service.parquet"))
+    spark.createDataFrame(
+        [(1, "swim", "Water Fun"), (2, "float ", "water fun"), (3, "bath", "SPA")],
+        "row_seq long, item_name string, treatment_name string",
+    ).write.parquet(str(tmp_path / "catalog_export.parquet"))
+    got = {r.service_id: (r.category_name, r.created) for r in plans.run_refresh_category(spark, str(tmp_path)).collect()}
+    assert got == {1: ("Water Fun", True), 2: ("water fun", True), 3: ("Spa", False)}
+    store = SnapshotStore.of(spark, str(tmp_path))
+    assert [r.name for r in store.read("new_categories").collect()] == ["Water Fun"]
+    assert {r.service_id: r.category_name for r in store.read("service").collect()} == {
+        1: "Water Fun", 2: "Water Fun", 3: "Spa"}
