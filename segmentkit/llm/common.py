@@ -11,6 +11,9 @@ from segmentkit.session import work_dir
 
 #: A list of ids up to this length (16 bytes each) is sent to every executor; a longer one is joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Rows that a Python worker gets at once while a table is written: whole texts are wide, and each task holds a batch.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,9 +26,15 @@ def stored(df: DataFrame) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
-    path = f"{work_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}"
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def quoted(name: str) -> Column:

@@ -28,12 +28,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.llm.common import drop_ids, keep_ids, quoted, stored, table
 from segmentkit.llm.components import components
-from segmentkit.llm.words import BASE, BLANKS, mix, owner, slices, windows
+from segmentkit.llm.words import BASE, BLANKS, SLICE_BYTES, mix, owner, slices, windows
 
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
@@ -139,9 +140,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = np.zeros(batch.num_rows, bool)
-            step = 256
-            for first in range(0, batch.num_rows, step):
-                part = batch.slice(first, step)
+            weight = np.zeros(batch.num_rows + 1, np.int64)
+            np.cumsum(sum(pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                          for c in batch.columns[2:]), out=weight[1:])
+            first = 0
+            while first < batch.num_rows:  # as many pairs as two slices of text hold, at least one
+                last = int(np.searchsorted(weight, weight[first] + 2 * SLICE_BYTES, "right")) - 1
+                part = batch.slice(first, max(last, first + 1) - first)
                 sides = []
                 for column in (part.column(2), part.column(3)):
                     found = [(v, of + at) for at, texts in slices(column) for v, of in [shingle_sets(texts, length)]]
@@ -152,7 +157,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int,
                 shared = of[1:][(values[1:] == values[:-1]) & (of[1:] == of[:-1])]
                 shared = np.bincount(shared, minlength=part.num_rows)
                 union = np.bincount(of, minlength=part.num_rows) - shared
-                links[first:first + step] = (100 * shared >= percent * union) & (union > 0)
+                links[first:first + part.num_rows] = (100 * shared >= percent * union) & (union > 0)
+                first += part.num_rows
             keep = pa.array(links)
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 

@@ -1,8 +1,8 @@
 """Words of many texts at once, as NumPy arrays over an Arrow column's UTF-8 bytes.
 
 A word is a run of bytes outside a separator set (blank, tab to carriage return unless stated).
-Each word gets a 64-bit hash from one prefix sum over the bytes, so no Python object is made per
-word.  Texts are taken in slices of about a megabyte, which bounds memory; a longer text is a slice
+Each word gets a 64-bit hash from a prefix sum over the bytes, so no Python object is made per
+word.  Texts are taken in slices of a quarter megabyte, which bounds memory; a longer text is a slice
 of its own and is still taken whole.
 """
 
@@ -14,7 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+SLICE_TEXTS = 1 << 12
 BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 
 
@@ -32,12 +33,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(over="ignore"):
-        up = np.cumprod(np.full(size, BASE, np.uint64))
-        down = np.cumprod(np.full(size, pow(BASE, -1, 1 << 64), np.uint64))
-    return up, down
+    """The first ``size`` powers of ``BASE`` and of its inverse, from power 1 on."""
+    return (np.cumprod(np.full(size, BASE, np.uint64)),
+            np.cumprod(np.full(size, pow(BASE, -1, 1 << 64), np.uint64)))
+
+
+_usual_powers = lru_cache(maxsize=1)(_powers)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -52,7 +54,6 @@ class Texts:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets, self.count = data, offsets, len(offsets) - 1
-        self._sums: np.ndarray | None = None
 
     def lowered(self) -> Texts:
         """The same texts with A-Z in lower case."""
@@ -73,14 +74,27 @@ class Texts:
         return starts, ends, np.searchsorted(starts, self.offsets)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each span's bytes; equal bytes give equal hashes in any text."""
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        up, down = _powers(size)
-        if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[:len(self.data)], out=self._sums[1:])
-        raw = (self._sums[ends] - self._sums[starts]) * down[np.minimum(starts, size - 1)]
-        return mix(raw + (ends - starts).astype(np.uint64))
+        """A 64-bit hash of each span's bytes (``starts`` ascend); equal bytes give equal hashes in any text.
+
+        Spans are hashed in blocks of bytes, so a very long text needs no more memory than a slice.
+        """
+        sizes = ends - starts
+        raw = np.zeros(len(starts), np.uint64)
+        first = 0
+        while first < len(starts):
+            begin = starts[first]
+            last = int(np.searchsorted(starts, begin + SLICE_BYTES))
+            at, to = starts[first:last] - begin, ends[first:last] - begin
+            size = int(to.max())
+            up, down = _usual_powers(2 * SLICE_BYTES) if size < 2 * SLICE_BYTES else _powers(size + 1)
+            sums = np.zeros(size + 1, np.uint64)
+            sums[1:] = self.data[begin:begin + size]
+            sums[1:] += np.uint64(1)
+            sums[1:] *= up[:size]
+            np.cumsum(sums, out=sums)
+            raw[first:last] = (sums[to] - sums[at]) * down[at]
+            first = last
+        return mix(raw + sizes.astype(np.uint64))
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many of the bytes flagged lie in each text."""
@@ -102,7 +116,7 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[i
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column), first + (1 << 16))
+        last = min(max(last, first + 1), len(column), first + SLICE_TEXTS)
         yield first, Texts(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
