@@ -1,14 +1,18 @@
 """Find passages of evaluation items inside documents, also when slightly edited.
 
-Texts are compared in lower case with each run of blanks as one.  An item is cut into overlapping
-windows.  By the q-gram lemma, a window of ``w`` bytes that occurs with at most ``e`` edits shares
-``w - q + 1 - q * e`` q-grams with the text, all near one diagonal (text position minus item
-position).  So the search
+Texts are compared in lower case with each run of blanks as one.  A window of ``WORDS`` words, but of at
+least ``MIN_ITEM`` and at most ``WINDOW`` bytes, starts at every word of an item, so an excerpt is found
+wherever it begins.  A window is found in a text if
+
+- at least ``SHARED`` of its q-grams stand there near one diagonal (text position minus item position), and
+- edits of at most ``EDIT_SHARE`` of its bytes turn it into that part of the text.
+
+By the q-gram lemma, this holds for each window with one edit in 16 bytes, wherever they are, and as
+edits within a word break few q-grams, also for about two exchanged words of 13.  So the search
 
 1. looks up every q-gram of every whole document in the items' index,
-2. counts hits per item, and then per window, in overlapping diagonal bands, where one band always
-   holds all hits of an occurrence, and keeps the regions that reach the bound,
-3. confirms each region by banded alignment.
+2. counts the places of each item found in overlapping diagonal bands, then those of each window,
+3. confirms each window that has enough by banded alignment, many windows at once.
 
 The items are a query set: they are sent to the executors in blocks of bounded size, each compared
 with all documents.
@@ -29,10 +33,14 @@ from pyspark.sql import functions as F
 from segmentkit.llm.common import drop_ids, quoted, stored, table
 from segmentkit.llm.words import BLANKS, LOWER, Texts, slices
 
-Q, WINDOW, STRIDE = 10, 80, 40
+Q, WORDS, WINDOW = 10, 13, 80
 MIN_ITEM = 40
-EDIT_SHARE = 1 / 16
-BAND = 8  # a band is two of these wide, and holds all diagonals of an occurrence with fewer edits than this
+STEP = 8  # windows start at least this often, also in scripts without blanks
+SHARED = 1 / 5
+EDIT_SHARE = 1 / 5
+BAND = 16  # a band is two of these wide: exchanged words of other lengths shift the diagonal
+SLACK = 8  # bytes around a band, for edits at the ends of a window
+ALIGNED = 1 << 11
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 20
 
@@ -63,6 +71,20 @@ def grams(data: np.ndarray) -> np.ndarray:
     return code
 
 
+def cut(data: np.ndarray) -> list[tuple[int, int]]:
+    """Start and length of each window of an item."""
+    size = len(data)
+    blank = data == 32
+    words = np.flatnonzero(~blank & np.r_[True, blank[:-1]])
+    ends = np.r_[np.flatnonzero(~blank & np.r_[blank[1:], True]) + 1, np.full(WORDS, size + WINDOW)]
+    found = []
+    for i, (word, after) in enumerate(zip(words, [*words[1:], size], strict=True)):
+        length = int(np.clip(ends[i + WORDS - 1] - word, MIN_ITEM, WINDOW))
+        found += [(start, length) for start in range(int(word), int(after), STEP) if start + length <= size]
+    last = min(WINDOW, size)
+    return sorted({*found, (size - last, last)})
+
+
 class Items:
     """An index over one block of evaluation items."""
 
@@ -78,14 +100,16 @@ class Items:
                 item = len(self.ids)
                 self.ids.append(item_id)
                 self.texts.append(data)
-                length = min(WINDOW, len(data))
-                starts = [*range(0, len(data) - length, STRIDE), len(data) - length]
-                self.windows += [(item, start, length) for start in starts]
+                self.windows += [(item, start, length) for start, length in cut(data)]
                 code = grams(data)
                 codes.append(code)
                 items.append(np.full(len(code), item))
                 places.append(np.arange(len(code)))
-        self.window_items = np.array([w[0] for w in self.windows], np.int64)
+        self.window_items, self.starts, self.lengths = np.array(self.windows, np.int64).reshape(-1, 3).T
+        self.first_windows = np.searchsorted(self.window_items, np.arange(len(self.ids) + 1))
+        self.shift = (max(map(len, self.texts), default=0) // BAND + 2) * BAND  # keeps diagonals positive
+        self.offsets = np.cumsum([0, *map(len, self.texts)])
+        self.data = np.concatenate([*self.texts, np.zeros(0, np.uint8)])
         codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
         items, places = (np.concatenate([*x, np.zeros(0, np.int64)]) for x in (items, places))
         order = np.argsort(codes, kind="stable")
@@ -106,77 +130,102 @@ class Items:
         return np.repeat(at, times), entry.astype(np.int64)
 
 
-def edits_allowed(length: int) -> int:
-    return int(length * EDIT_SHARE)
-
+def shared_needed(lengths: np.ndarray) -> np.ndarray:
+    return np.ceil((lengths - Q + 1) * SHARED).astype(np.int64)
 
-def shared_needed(length: int) -> int:
-    return length - Q + 1 - Q * edits_allowed(length)
 
+def align(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Per row, the fewest edits that turn the pattern into some part of its region.
 
-def align(pattern: np.ndarray, region: np.ndarray, width: int) -> int:
-    """Fewest edits that turn ``pattern`` into some part of ``region``, within ``width`` diagonals."""
-    if region.tobytes().find(pattern.tobytes()) >= 0:
-        return 0
-    far = 1 << 20
-    step = np.arange(len(region) + 1)
-    row = np.where(step <= width, 0, far)
-    for i, byte in enumerate(pattern, 1):
-        new = row + 1
-        new[1:] = np.minimum(new[1:], row[:-1] + (region != byte))
-        new = np.minimum.accumulate(new - step) + step
-        row = np.where((step >= i - width) & (step <= i + 2 * width), new, far)
-    return int(row.min())
+    Patterns are padded to one width, and ``lengths`` has their own; regions are padded with -1.
+    """
+    step = np.arange(regions.shape[1] + 1, dtype=np.int16)
+    row = np.zeros((len(patterns), len(step)), np.int16)
+    fewest = np.zeros(len(patterns), np.int64)
+    for i in range(patterns.shape[1]):
+        new = row + np.int16(1)
+        np.minimum(new[:, 1:], row[:, :-1] + (regions != patterns[:, i, None]), out=new[:, 1:])
+        new -= step
+        np.minimum.accumulate(new, axis=1, out=new)
+        new += step
+        row = new
+        done = lengths == i + 1
+        if done.any():
+            fewest[done] = row[done].min(axis=1)
+    return fewest
+
+
+def edits_of(items: Items, texts: Texts, window: np.ndarray, text: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Fewest edits of each window within its diagonal band of its text."""
+    fewest = np.zeros(len(window), np.int64)
+    for first in range(0, len(window), ALIGNED):
+        part = slice(first, first + ALIGNED)
+        of, start, length = (x[window[part]] for x in (items.window_items, items.starts, items.lengths))
+        places = (items.offsets[of] + start)[:, None] + np.arange(length.max())
+        patterns = items.data[np.minimum(places, len(items.data) - 1)].astype(np.int16)
+        places = (level[part] * BAND - items.shift - SLACK + start)[:, None] + np.arange(length.max() + 2 * (BAND + SLACK))
+        inside = (places >= texts.offsets[text[part], None]) & (places < texts.offsets[text[part] + 1, None])
+        inside &= places < (places[:, 0] + length + 2 * (BAND + SLACK))[:, None]
+        regions = np.where(inside, texts.data[np.clip(places, 0, len(texts.data) - 1)], np.int16(-1))
+        fewest[part] = align(patterns, length, regions)
+    return fewest
 
 
 def find(items: Items, texts: Texts) -> list[tuple[int, int, int, int]]:
     """Per text and item found: text index, item index, windows found, fewest edits of a window."""
     texts = plain(texts)
     at, entry = items.hits(texts.data)
-    if not len(at):
-        return []
     of = np.searchsorted(texts.offsets, at, "right") - 1
     inside = at + Q <= texts.offsets[of + 1]
     at, entry, of = at[inside], entry[inside], of[inside]
-    item, place = items.items[entry], items.places[entry]
-    band = (at - place + (1 << 20)) // BAND  # the shift keeps it positive
-    least = min(shared_needed(length) for length in {length for _, _, length in items.windows})
-    key = (of * len(items.ids) + item) * (len(texts.data) // BAND + (1 << 18)) + band
-    values, back, times = np.unique(key, return_inverse=True, return_counts=True)
-    after = np.r_[np.where(np.diff(values) == 1, times[1:], 0), 0]
-    before = np.r_[0, np.where(np.diff(values) == 1, times[:-1], 0)]
-    dense = (times + np.maximum(after, before) >= least)[back]
-    at, of, item, place, band = at[dense], of[dense], item[dense], place[dense], band[dense]
     if not len(at):
         return []
+    item, place = items.items[entry], items.places[entry]
 
-    found: dict[tuple[int, int], list[int]] = {}
-    order = np.lexsort((band, item, of))
-    at, of, item, place, band = at[order], of[order], item[order], place[order], band[order]
-    cuts = np.flatnonzero(np.r_[True, (np.diff(of) != 0) | (np.diff(item) != 0)])
-    for first, last in zip(cuts, [*cuts[1:], len(of)], strict=True):
-        text, one = int(of[first]), int(item[first])
-        places, bands = place[first:last], band[first:last]
-        best = []
-        for window in np.flatnonzero(items.window_items == one):
-            _, start, length = items.windows[window]
-            mine = bands[(places >= start) & (places + Q <= start + length)]
-            levels, sizes = np.unique(mine, return_counts=True)
-            sizes = dict(zip(levels.tolist(), sizes.tolist(), strict=True))
-            allowed = edits_allowed(length)
-            for level in sorted({b for v in sizes for b in (v - 1, v)}, key=lambda b: -sizes.get(b, 0) - sizes.get(b + 1, 0)):
-                if sizes.get(level, 0) + sizes.get(level + 1, 0) < shared_needed(length):
-                    break
-                begin = level * BAND - (1 << 20) + start - allowed
-                end = begin + length + 2 * BAND + 2 * allowed
-                region = texts.data[max(begin, texts.offsets[text]):max(0, min(end, texts.offsets[text + 1]))]
-                edits = align(items.texts[one][start:start + length], region, 2 * BAND + 2 * allowed)
-                if edits <= allowed:
-                    best.append(edits)
-                    break
-        if best:
-            found[text, one] = [len(best), min(best)]
-    return [(text, one, *numbers) for (text, one), numbers in found.items()]
+    # a level is a band of diagonals; each hit lies in two of them
+    level = (at - place + items.shift) // BAND
+    levels = len(texts.data) // BAND + 2 * items.shift // BAND
+    pair = of * len(items.ids) + item
+    least = int(shared_needed(items.lengths.min()))
+    key = pair * levels + level
+    order = np.argsort(key, kind="stable")
+    values, firsts, times = np.unique(key[order], return_index=True, return_counts=True)
+    next_to = np.diff(values) == 1
+    both = times + np.maximum(np.r_[np.where(next_to, times[1:], 0), 0], np.r_[0, np.where(next_to, times[:-1], 0)])
+    dense = order[np.repeat(both >= least, times)]
+    key, place = np.r_[key[dense], key[dense] - 1], np.r_[place[dense], place[dense]]
+    groups, back = np.unique(key, return_inverse=True)
+    if not len(groups):
+        return []
+    width = int(items.places.max()) + WINDOW + 1
+    spots = np.unique(back * width + place)  # an item's place counts once for each level
+
+    # places found of every window of the item, for each level
+    text, one = np.divmod(groups // levels, len(items.ids))
+    many = np.bincount(spots // width, minlength=len(groups)) >= least
+    group = np.flatnonzero(many)
+    counts = items.first_windows[one[group] + 1] - items.first_windows[one[group]]
+    window = np.repeat(items.first_windows[one[group]] - np.r_[0, np.cumsum(counts)[:-1]][:len(group)], counts) + np.arange(counts.sum())
+    group = np.repeat(group, counts)
+    begin = group * width + items.starts[window]
+    shared = np.searchsorted(spots, begin + items.lengths[window] - Q, "right") - np.searchsorted(spots, begin)
+    enough = shared >= shared_needed(items.lengths[window])
+    group, window, shared = group[enough], window[enough], shared[enough]
+
+    # the level with most places first; the next ones only for windows not found yet
+    asked = text[group] * len(items.windows) + window
+    order = np.lexsort((-shared, asked))
+    group, window, asked = group[order], window[order], asked[order]
+    edits: dict[tuple[int, int], list[int]] = {}
+    while len(asked):
+        head = np.r_[True, asked[1:] != asked[:-1]]
+        fewest = edits_of(items, texts, window[head], text[group[head]], groups[group[head]] % levels)
+        good = fewest <= items.lengths[window[head]] * EDIT_SHARE
+        for t, i, e in zip(text[group[head]][good].tolist(), one[group[head]][good].tolist(), fewest[good].tolist(), strict=True):
+            edits.setdefault((t, i), []).append(e)
+        rest = ~head & ~np.isin(asked, asked[head][good])
+        group, window, asked = group[rest], window[rest], asked[rest]
+    return [(t, i, len(found), min(found)) for (t, i), found in edits.items()]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

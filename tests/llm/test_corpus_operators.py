@@ -97,6 +97,17 @@ def test_leaks_with_and_without_edits(spark, docs, empty):
     assert decontaminate.leaks(empty, asked).count() == 0 and decontaminate.leaks(docs, asked.limit(0)).count() == 0
 
 
+def test_leaks_of_excerpts_and_exchanged_words(spark):
+    item = made_up_text(51, 60).split()
+    made = [" ".join(item[first:first + 13]) for first in range(1, 47)]
+    made += [" ".join("other" if i % every == 3 else word for i, word in enumerate(item)) for every in (10, 7)]
+    made += [" ".join(item[20:25])]
+    texts = spark.createDataFrame([(i, f"{made_up_text(70 + i)} {text} {made_up_text(170 + i)}") for i, text in enumerate(made)],
+                                  "doc_id long, text string")
+    asked = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.leaks(texts, asked).collect()} == set(range(len(made) - 1))
+
+
 def test_toxicity_learns_marking_words(spark, empty):
     made = [(i, made_up_text(i, 60) + (" nastyword" if i % 5 == 0 else "")) for i in range(300)] + [(300, None), (301, "")]
     texts = spark.createDataFrame(made, "doc_id long, text string")
