@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
 The labelled rows used are a bounded sample, ``MAX_EXAMPLES``, by hash order.  From it come the words
-and word stems that mark toxic texts: those far more frequent there than chance explains.  Every document of
-the corpus is then reduced to its counts of these words in one pass, and the corpus gives their
+and word stems that mark toxic texts: those far more frequent there than chance explains.  Toxic texts without
+any of them, such as those of a rare language or slang, are then searched for rarer words of their own.
+Every document of the corpus is then reduced to its counts of these words in one pass, and the corpus gives their
 document frequencies.  A text's score is a vote of its nearest examples by exact cosine over TF-IDF
 weights, each vote weighted by similarity and drawn towards the toxic share of the sample.
 
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.llm.common import drop_ids, keep_ids, quoted, stored, table
-from segmentkit.llm.words import NOT_LETTERS, Texts, owner, slices
+from segmentkit.llm.words import BASE, NOT_LETTERS, Texts, owner, slices
 
 MAX_EXAMPLES = 10_000
 NEAREST = 25
@@ -35,6 +36,8 @@ PRIOR_VOTES = 0.5
 TOXIC_FROM = 0.3
 MIN_SHARE = 0.03
 MIN_Z = 5.0
+MIN_CONTEXTS = 3
+MIN_DEVIANCE = 4.5 ** 2
 STEMS = (4, 5, 6)
 
 
@@ -54,15 +57,24 @@ def word_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate(owners)
 
 
-def marking_words(examples: DataFrame) -> list[int]:
-    """Codes found in at least ``MIN_SHARE`` of toxic texts, by ``MIN_Z`` standard errors more than in others.
+def contexts(texts: Texts) -> np.ndarray:
+    """For each code of ``word_codes``, a code of the words before and after it in its text."""
+    texts = texts.lowered()
+    starts, ends, firsts = texts.spans(NOT_LETTERS)
+    words = np.r_[np.uint64(0), texts.hashes(starts, ends), np.uint64(0)]
+    before, after = words[:-2].copy(), words[2:].copy()
+    full = firsts[1:] > firsts[:-1]
+    before[firsts[:-1][full]] = 0
+    after[firsts[1:][full] - 1] = 0
+    around = before * np.uint64(BASE) + after
+    return np.concatenate([around, *(around[ends - starts > length] for length in STEMS)])
 
-    ``examples`` has ``text`` and ``toxic`` and is bounded, and so is the number of such codes.
+
+def code_counts(examples: DataFrame, known: list[int]) -> DataFrame:
+    """Per code: toxic texts (``t``) and others (``c``) with it, and its different neighbours in toxic ones (``n``).
+
+    Toxic texts with one of the codes ``known`` do not count.
     """
-    totals = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    toxic, clean = (float(x or 0) for x in totals)
-    if not toxic or not clean:
-        return []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,22 +82,55 @@ def marking_words(examples: DataFrame) -> list[int]:
             for first, texts in slices(batch.column(0)):
                 codes, of = word_codes(texts)
                 order = np.lexsort((of, codes))
-                codes, of = codes[order], of[order]
+                codes, of, around = codes[order], of[order], contexts(texts)[order]
                 new = np.ones(len(codes), bool)
                 new[1:] = (codes[1:] != codes[:-1]) | (of[1:] != of[:-1])
-                codes, back = np.unique(codes[new], return_inverse=True)
-                toxic = np.bincount(back, marked[first + of[new]], minlength=len(codes)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(toxic),
-                                                  pa.array(np.bincount(back, minlength=len(codes)) - toxic)],
-                                                 names=["code", "t", "c"])
-
-    counts = examples.select("text", "toxic").mapInArrow(run, "code long, t long, c long").groupBy("code").agg(
-        F.sum("t").alias("t"), F.sum("c").alias("c"))
-    p, q = (F.col("t") + 0.5) / (toxic + 1), (F.col("c") + 0.5) / (clean + 1)
-    pooled = (F.col("t") + F.col("c") + 1) / (toxic + clean + 2)
+                codes, of, around = codes[new], of[new], around[new]
+                toxic = marked[first + of] == 1
+                left = ~(toxic & np.isin(of, of[np.isin(codes, np.array(known, np.int64).view(np.uint64))]))
+                codes, around, toxic = codes[left], around[left], toxic[left]
+                others, times = np.unique(codes[~toxic], return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.r_[codes[toxic], others].view(np.int64)),
+                    pa.array(np.r_[around[toxic], np.zeros(len(others), np.uint64)].view(np.int64),
+                             mask=np.arange(toxic.sum() + len(others)) >= toxic.sum()),
+                    pa.array(np.r_[np.ones(toxic.sum(), np.int64), np.zeros(len(others), np.int64)]),
+                    pa.array(np.r_[np.zeros(toxic.sum(), np.int64), times])], names=["code", "around", "t", "c"])
+
+    return examples.select("text", "toxic").mapInArrow(run, "code long, around long, t long, c long").groupBy(
+        "code", "around").agg(F.sum("t").alias("t"), F.sum("c").alias("c")).groupBy("code").agg(
+        F.sum("t").alias("t"), F.sum("c").alias("c"), F.count("around").alias("n"))
+
+
+def marking_words(examples: DataFrame) -> list[int]:
+    """Codes that toxic texts have at least three times as often as others, by more than chance.
+
+    First come those in at least ``MIN_SHARE`` of toxic texts, by ``MIN_Z`` standard errors more than in others.
+    In the toxic texts that have none of these, a code needs ``MIN_CONTEXTS`` different neighbours, as all
+    words of a text copied a few times are frequent together.  Their number, against the other texts with
+    the code, must deviate from the toxic share by ``MIN_DEVIANCE``, a likelihood ratio that also holds
+    for small counts.
+
+    ``examples`` has ``text`` and ``toxic`` and is bounded, and so is the number of such codes.
+    """
+    totals = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    toxic, clean = (float(x or 0) for x in totals)
+    if not toxic or not clean:
+        return []
+
+    t, c, n = F.col("t"), F.col("c"), F.col("n")
+    p, q = (t + 0.5) / (toxic + 1), (c + 0.5) / (clean + 1)
+    pooled = (t + c + 1) / (toxic + clean + 2)
     z = (p - q) / F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
-    found = counts.filter((F.col("t") >= MIN_SHARE * toxic) & (p >= 3 * q) & (z >= MIN_Z)).select("code")
-    return sorted(row.code for row in found.collect())
+    frequent = [row.code for row in code_counts(examples, []).filter(
+        (t >= MIN_SHARE * toxic) & (p >= 3 * q) & (z >= MIN_Z)).select("code").collect()]
+
+    share = toxic / (toxic + clean)
+    deviance = 2 * (n * F.log(n / ((n + c) * share))
+                    + F.when(c > 0, c * F.log(c / ((n + c) * (1 - share)))).otherwise(0))
+    rare = code_counts(examples, frequent).filter(
+        (n >= MIN_CONTEXTS) & ((n + 0.5) / (toxic + 1) >= 3 * q) & (deviance >= MIN_DEVIANCE)).select("code").collect()
+    return sorted({*frequent, *(row.code for row in rare)})
 
 
 def word_counts(docs: DataFrame, words: list[int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

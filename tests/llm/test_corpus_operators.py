@@ -118,6 +118,18 @@ def test_toxicity_learns_marking_words(spark, empty):
     assert {r.score for r in toxicity.toxicity(texts, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_learns_words_of_a_rare_language(spark):
+    # made-up words: 10 of 400 labelled toxic texts have only the rare one
+    def made(i):
+        text = made_up_text(i, 40) + (" rareslur " if i % 200 == 0 else " nastyword " if i % 5 == 0 else " ") + made_up_text(i + 5000, 20)
+        return text.translate(str.maketrans("0123456789", "abcdefghij"))
+
+    texts = spark.createDataFrame([(i, made(i)) for i in range(2400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.toxicity(texts, labels).filter("doc_id >= 2000").collect()}
+    assert found == {i: int(i % 5 == 0) for i in range(2000, 2400)}
+
+
 def test_nearest_examples_equal_a_full_scan():
     rng = np.random.default_rng(5)
     rows = {}
