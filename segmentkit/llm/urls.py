@@ -2,10 +2,11 @@
 
 A rule names a domain and a path prefix, and fits that host with its subdomains; the longest fitting
 rule decides.  Pages with a rule are also examples for the others.  Their paths form a template tree
-per host: segments that vary (numbers, hex strings, long or rare names) become wildcards, and sibling
-branches of a host merge unless their examples differ by more than chance.  A template is rejected when the
-smoothed share of blocked pages among its examples is high.  Where a host has few or no examples, the
-share leans on the same template over all hosts, and that one on all examples.
+per host: segments that vary (numbers, hex strings, long or rare names) become wildcards at any level, and
+sibling branches merge unless their examples differ from those of their parent by more than chance.  A branch
+without examples takes its evidence from its parent, up to the whole host.  A template is rejected when the
+smoothed share of blocked pages among these examples is high.  Only where a host has no examples at all, the
+same template over all hosts decides.
 
 All counts are sums per template, combined before any shuffle, so a host with a third of all pages is
 a few rows by the time rows of a host meet.
@@ -87,27 +88,43 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_i
                                                  blocked.alias("blocked"))
     counted = stored(counted)
 
-    # names that few of a host's pages share vary too: their branch becomes a wildcard
-    hosts = counted.groupBy("host").agg(F.sum("pages").alias("host_pages"), F.sum("known").alias("host_known"),
-                                        F.sum("blocked").alias("host_blocked"))
-    rare = F.col("pages") < F.col("host_pages") * RARE_SHARE
-    tree = counted.join(hosts, "host").withColumn(
-        "template", F.when(rare, F.regexp_replace("shape", r"[^/]+$", "*")).otherwise(F.col("shape")))
-    merged = tree.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("blocked").alias("blocked"),
-                                                  F.first("host_known").alias("host_known"),
-                                                  F.first("host_blocked").alias("host_blocked"))
+    # names that few of a host's pages have at one level vary too: they become wildcards
+    hosts = counted.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    segments = counted.select("host", "shape", "pages", F.posexplode(F.split("shape", "/")).alias("level", "name"))
+    names = segments.groupBy("host", "level", "name").agg(F.sum("pages").alias("named")).join(hosts, "host").select(
+        "host", "level", "name", F.when((F.col("name") != "") & (F.col("named") < F.col("host_pages") * RARE_SHARE), "*").otherwise(
+            F.col("name")).alias("general"))
+    shapes = segments.join(names, ["host", "level", "name"]).groupBy("host", "shape").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("level", "general")))["general"], "/").alias("template"))
+    tree = stored(counted.join(shapes, ["host", "shape"]))
+    merged = tree.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("blocked").alias("blocked"))
     everywhere = merged.groupBy("template").agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
     total = merged.agg((F.sum("blocked") + 1) / (F.sum("known") + 2)).first()[0]
     total = F.lit(0.5 if total is None else float(total))
 
-    # a branch merges with its host's others unless their shares of blocked pages differ by more than chance
-    share = (F.col("host_blocked") + 1) / (F.col("host_known") + 2)
-    gap = F.abs(F.col("blocked") - F.col("known") * share) / F.sqrt(F.greatest(F.col("known"), F.lit(1)) * share * (1 - share))
-    alike = (F.col("known") > 0) & (gap < DIFFERENT_Z)
-    general = smoothed(F.col("all_blocked"), F.col("all_known"), total)
-    purity = smoothed(F.when(alike, F.col("host_blocked")).otherwise(F.col("blocked")),
-                      F.when(alike, F.col("host_known")).otherwise(F.col("known")), general)
-    judged = merged.join(everywhere, "template").select("host", "template", purity.alias("purity"))
+    # the examples of every branch from the host down to the template
+    names = F.split("template", "/")
+    branches = merged.withColumn("level", F.explode(F.sequence(F.lit(1), F.size(names)))).withColumn(
+        "branch", F.array_join(F.slice(names, F.lit(1), F.col("level")), "/"))
+    held = branches.groupBy("host", "level", "branch").agg(F.sum("known").alias("known"), F.sum("blocked").alias("blocked"))
+    lines = branches.select("host", "template", "level", "branch").join(held, ["host", "level", "branch"]).groupBy(
+        "host", "template").agg(F.sort_array(F.collect_list(F.struct(
+            "level", F.col("known").cast("double").alias("known"), F.col("blocked").cast("double").alias("blocked")))).alias("line"))
+
+    def narrowed(above: Column, branch: Column) -> Column:
+        """The evidence for a branch: its parent's, unless its own examples differ by more than chance."""
+        share = (above["blocked"] + 1) / (above["known"] + 2)
+        gap = F.abs(branch["blocked"] - branch["known"] * share) / F.sqrt(F.greatest(branch["known"], F.lit(1.0)) * share * (1 - share))
+        own = F.struct(branch["known"].alias("known"), branch["blocked"].alias("blocked"),
+                       smoothed(branch["blocked"], branch["known"], above["purity"]).alias("purity"))
+        return F.when((branch["known"] > 0) & (gap >= DIFFERENT_Z), own).otherwise(above)
+
+    host_line = F.col("line")[0]
+    elsewhere = smoothed(F.col("all_blocked"), F.col("all_known"), total)
+    start = F.struct(host_line["known"].alias("known"), host_line["blocked"].alias("blocked"), F.when(
+        host_line["known"] > 0, smoothed(host_line["blocked"], host_line["known"], total)).otherwise(elsewhere).alias("purity"))
+    judged = lines.join(everywhere, "template").select(
+        "host", "template", F.aggregate("line", start, narrowed)["purity"].alias("purity"))
     shapes = stored(tree.select("host", "shape", "template").join(judged, ["host", "template"]))
 
     verdict = F.coalesce("ruled.verdict", F.when(F.col("purity") >= REJECT_FROM, "block").otherwise("allow"))

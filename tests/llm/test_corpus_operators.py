@@ -189,6 +189,16 @@ def test_url_rules_and_templates(spark):
     assert found[9].template == "/de/*" and urls.judge(pages.limit(0)).count() == 0
 
 
+def test_urls_lean_on_their_own_host_first(spark):
+    made = [f"http://spam{i % 9}.example.com/de/{i}" for i in range(90)] + [
+        *(f"http://good.org/fr/{i}" for i in range(4)), "http://good.org/de/2", "http://new.info/de/3"]
+    made += [f"http://many.info/user/{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvw'[i // 100]}/post/{i}" for i in range(300)]
+    pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string")
+    found = {r.page_id: r for r in urls.judge(pages).collect()}
+    assert [(found[i].rule, found[i].verdict) for i in (94, 95)] == [(None, "allow"), (None, "block")]
+    assert {found[i].template for i in range(96, 396)} == {"/user/*/post/*"} and len(found) == len(made)
+
+
 def test_archives_read_back_from_any_ranges(spark, tmp_path):
     # made-up pages, one of them holding text like a record header
     made = [(i, f"http://x/{i}", "<p>same</p>" if i % 3 == 0 else f"WARC/1.1\r\n\r\n{made_up_text(i)} é") for i in range(60)]
