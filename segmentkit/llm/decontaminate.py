@@ -17,8 +17,11 @@ edits within a word break few q-grams, also for about two exchanged words of 13.
 The items are a query set: they are sent to the executors in blocks of bounded size, each compared
 with all documents.
 
-Defined results: null and empty texts and items match nothing, nor do items shorter than
-``MIN_ITEM`` bytes, which ordinary text contains by chance.  Repeated documents are all reported.
+Items shorter than ``MIN_ITEM`` bytes are found where they stand unedited as whole words.  Ordinary text may
+hold them by chance, so ``short_items=False`` leaves them out.
+
+Defined results: null and empty texts and items match nothing, nor do short items without a letter or
+digit.  Repeated documents are all reported.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.llm.common import drop_ids, quoted, stored, table
-from segmentkit.llm.words import BLANKS, LOWER, Texts, slices
+from segmentkit.llm.words import BLANKS, LOWER, Texts, byte_set, owner, slices
+from segmentkit.llm.words import windows as word_runs
 
 Q, WORDS, WINDOW = 10, 13, 80
 MIN_ITEM = 40
@@ -41,6 +45,7 @@ EDIT_SHARE = 1 / 5
 BAND = 16  # a band is two of these wide: exchanged words of other lengths shift the diagonal
 SLACK = 8  # bytes around a band, for edits at the ends of a window
 ALIGNED = 1 << 11
+NOT_WORDS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 20
 
@@ -91,11 +96,13 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids, self.texts = [], []
         self.windows: list[tuple[int, int, int]] = []  # item, start, length
+        self.short: dict[int, dict[int, list[tuple[int, int, np.ndarray]]]] = {}  # by words and their code: id, lead, text
         codes, items, places = [], [], []
         for item_id, text in rows:
             for _, one in slices(pa.array([text])):
                 data = plain(one).data
                 if len(data) < MIN_ITEM:
+                    self.add_short(item_id, np.frombuffer(data.tobytes().strip(b" "), np.uint8))
                     continue
                 item = len(self.ids)
                 self.ids.append(item_id)
@@ -118,6 +125,13 @@ class Items:
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self.codes >> np.uint64(64 - TABLE_BITS)] = True
 
+    def add_short(self, item_id: int, data: np.ndarray) -> None:
+        text = Texts(data, np.array([0, len(data)]))
+        starts, ends, firsts = text.spans(NOT_WORDS)
+        if len(starts):
+            code = int(word_runs(text.hashes(starts, ends), firsts, len(starts))[0][0])
+            self.short.setdefault(len(starts), {}).setdefault(code, []).append((item_id, int(starts[0]), data))
+
     def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text positions with a q-gram of an item, and the index entries, one pair for each match."""
         code = grams(data)
@@ -228,11 +242,36 @@ def find(items: Items, texts: Texts) -> list[tuple[int, int, int, int]]:
     return [(t, i, len(found), min(found)) for (t, i), found in edits.items()]
 
 
+def find_short(items: Items, texts: Texts) -> list[tuple[int, int]]:
+    """Text index and item id of each short item that stands in a text as whole words."""
+    if not items.short:
+        return []
+    texts = plain(texts)
+    starts, ends, firsts = texts.spans(NOT_WORDS)
+    hashes = texts.hashes(starts, ends)
+    found = []
+    for count, known in items.short.items():
+        codes, at = word_runs(hashes, firsts, count)
+        same = np.isin(codes, np.array(list(known), np.uint64))
+        codes, at = codes[same], at[same]
+        order = np.argsort(codes, kind="stable")
+        values, cuts = np.unique(codes[order], return_index=True)
+        for code, places in zip(values.tolist(), np.split(at[order], cuts[1:]), strict=False):
+            of = owner(firsts, places)
+            for item_id, lead, data in known[code]:
+                begin = starts[places] - lead
+                inside = (begin >= texts.offsets[of]) & (begin + len(data) <= texts.offsets[of + 1])
+                equal = (texts.data[begin[inside, None] + np.arange(len(data))] == data).all(axis=1)
+                found += [(text, item_id) for text in np.unique(of[inside][equal]).tolist()]
+    return found
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+          item_col: str = "item_id", item_text_col: str = "text", short_items: bool = True) -> DataFrame:
     """One row per document and evaluation item found in it.
 
     ``windows_found`` of the item's ``windows`` occur in the document, the best with ``edits`` edits.
+    A short item is one window.
     """
     asked = benchmark.select(quoted(item_col).cast("long").alias("id"), quoted(item_text_col).alias("text"))
     asked = asked.filter("text IS NOT NULL")
@@ -245,15 +284,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         def run(batches: Iterator[pa.RecordBatch], rows=rows) -> Iterator[pa.RecordBatch]:
             items = Items(rows)
             windows = np.bincount(items.window_items, minlength=len(items.ids))
-            for batch in batches if items.ids else ():
+            for batch in batches if items.ids or items.short else ():
                 for first, texts in slices(batch.column(1)):
-                    hits = find(items, texts)
+                    hits = [(text, items.ids[i], count, int(windows[i]), edits) for text, i, count, edits in find(items, texts)]
+                    if short_items:
+                        hits += [(text, item_id, 1, 1, 0) for text, item_id in find_short(items, texts)]
                     if hits:
-                        text, item, count, edits = (list(x) for x in zip(*hits, strict=True))
+                        text, *numbers = (list(x) for x in zip(*hits, strict=True))
                         yield pa.RecordBatch.from_arrays([
                             batch.column(0).take(pa.array([first + t for t in text])),
-                            pa.array([items.ids[i] for i in item], pa.int64()), pa.array(count, pa.int64()),
-                            pa.array([int(windows[i]) for i in item], pa.int64()), pa.array(edits, pa.int64())],
+                            *(pa.array(x, pa.int64()) for x in numbers)],
                             names=["doc_id", "item_id", "windows_found", "windows", "edits"])
 
         part = docs.select(quoted(id_col).cast("long").alias("doc_id"), quoted(text_col).alias("text")).mapInArrow(
@@ -262,9 +302,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, short_items: bool = True) -> DataFrame:
     """``docs`` without those that hold a passage of an evaluation item."""
-    return drop_ids(docs, stored(leaks(docs, benchmark).select("doc_id").distinct()))
+    return drop_ids(docs, stored(leaks(docs, benchmark, short_items=short_items).select("doc_id").distinct()))
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

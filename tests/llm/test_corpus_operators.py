@@ -108,6 +108,14 @@ def test_leaks_of_excerpts_and_exchanged_words(spark):
     assert {r.doc_id for r in decontaminate.leaks(texts, asked).collect()} == set(range(len(made) - 1))
 
 
+def test_leaks_of_short_items(spark):
+    made = ["He asked: what is  2+2? Four.", "what is 2+23?", "Somewhat is 2+2?", "what is 2-2?", "WHAT IS 2+2?", None, "shorts", "a (short) one"]
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "What is 2+2?"), (2, "short"), (3, "?"), (4, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(texts, asked).collect()} == {(0, 1), (4, 1), (7, 2)}
+    assert decontaminate.without_leaks(texts, asked, short_items=False).count() == len(made)
+
+
 def test_toxicity_learns_marking_words(spark, empty):
     made = [(i, made_up_text(i, 60) + (" nastyword" if i % 5 == 0 else "")) for i in range(300)] + [(300, None), (301, "")]
     texts = spark.createDataFrame(made, "doc_id long, text string")
