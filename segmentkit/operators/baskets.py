@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segmentkit.operators.features import master_map
+from segmentkit.operators.ordering import numbered
 from segmentkit.session import checkpointed
 from segmentkit.sources.tables import live
 
@@ -123,9 +124,14 @@ def association_rules(itemsets: DataFrame, by: Sequence[str] = (), min_lift: flo
                          (F.col("n_ac") / F.col("n")).alias("support"),
                          (F.col("n_ac") / F.col("n_a")).alias("confidence"),
                          lift.alias("lift")).filter(F.col("lift") >= F.lit(min_lift))
-    order = [F.col("lift").desc(), F.array_join("antecedent", ", "), F.array_join("consequent", ", ")]
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return rules.withColumn("rank", F.row_number().over(w).cast("int"))
+    texts = [F.array_join("antecedent", ", "), F.array_join("consequent", ", ")]
+    if by:
+        w = Window.partitionBy(*by).orderBy(F.col("lift").desc(), *texts)
+        return rules.withColumn("rank", F.row_number().over(w).cast("int"))
+    # numbered by ranges, so that no task sees all rules; the lists themselves tell apart equal texts
+    keyed = rules.withColumns({"_lift": -F.col("lift"), "_antecedent": texts[0], "_consequent": texts[1]})
+    keys = ["_lift", "_antecedent", "_consequent"]
+    return numbered(keyed, [*keys, "antecedent", "consequent"], "rank").withColumn("rank", F.col("rank").cast("int")).drop(*keys)
 
 
 def top_names(top: DataFrame, n: int = 5, by: Sequence[str] = ("k_value", "cluster_id")) -> DataFrame:

@@ -97,6 +97,16 @@ def test_itemsets_and_rules(spark):
     assert (r.confidence, r.lift) == pytest.approx((0.6667, 1.6667), abs=1e-4)
 
 
+def test_rules_are_ranked_across_tasks(spark):
+    data = [["A", "B", "C"], ["A", "B", "C"], ["A", "B"], ["C", "D"], ["D", "E"]]
+    b = spark.createDataFrame([(i, d) for i, d in enumerate(data)], "visit_id int, items array<string>")
+    rules = baskets.association_rules(baskets.frequent_itemsets(b, 0.4))
+    assert "row_number" not in rules._jdf.queryExecution().toString()
+    found = sorted(rules.collect(), key=lambda r: (-r.lift, ", ".join(r.antecedent), ", ".join(r.consequent)))
+    assert [r["rank"] for r in found] == list(range(1, 13))
+    assert rules.columns == ["antecedent", "consequent", "support", "confidence", "lift", "rank"]
+
+
 def test_skew_and_kurtosis(spark):
     df = spark.createDataFrame([("t", "c", float(v)) for v in [1, 2, 3, 4, 100]], "table_name string, column_name string, x double")
     r = profiling.outlier_report(df).first()
