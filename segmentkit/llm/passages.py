@@ -11,7 +11,7 @@ A byte goes when it lies in a string of ``length`` bytes that also starts in a d
    those at two of three positions by triples, whose names form the letters of the next, three times longer triples,
    and the remaining suffixes by their first letter and the name after it, merged into the others.  Neighbours in this
    order that agree in ``length`` bytes are the same string, and its smallest id decides.
-4. These ids return to the slices, which write out what is left of each text.
+4. Whether it is smaller than the slice's own returns to the slice, which writes out what is left of each text.
 
 Defined results: a null text is empty.  Texts shorter than ``length`` keep everything.  Rows that repeat a doc_id
 don't count as each other's earlier documents, and a row without doc_id is never earlier and loses nothing.  An
@@ -201,30 +201,62 @@ def _letters(data: np.ndarray, more: int) -> np.ndarray:
     return letters
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """All positions of ``data`` in the order of the text from there on, right for at least ``depth`` bytes."""
+def _numbered(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of tuples, given as one array per place, and their numbers from 1 on in this order."""
+    if len(parts) > 1:  # several numbers in one word sort many times faster than word by word
+        width = max(int(part.max(initial=0)) for part in parts).bit_length()
+        if width * len(parts) > 64:
+            head = _numbered(parts[:-1])[1]
+            width = max(int(head.max(initial=0)), int(parts[-1].max(initial=0))).bit_length()
+            parts = [head, parts[-1]]
+        word = parts[0]
+        for part in parts[1:]:
+            word = word << np.uint64(width) | part
+    else:
+        word = parts[0]
+    order = np.argsort(word)
+    ordered = word[order]
+    new = np.ones(len(order), np.uint64)
+    new[1:] = ordered[1:] != ordered[:-1]
+    names = np.empty(len(order), np.uint64)
+    names[order] = np.cumsum(new)
+    return order, names
+
+
+def suffix_order(data: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` positions (flags) in the order of the text from there on, right for at least ``depth`` bytes."""
     size = len(data)
-    names, span = _letters(data, 3 * depth), 8  # the first letters are eight bytes wide
-    single = names >> np.uint64(56)
+    named = wanted.copy()  # the last names are asked for at wanted positions and at the two after each
+    named[1:] |= wanted[:-1]
+    named[2:] |= wanted[:-2]
+    letters = _letters(data, 2 * depth)
+    single = letters >> np.uint64(56)
+    names, span = _numbered([letters])[1], 8  # the first letters are eight bytes wide
     sample = np.flatnonzero(np.arange(size) % 3)
     while span < depth:
-        triples = [names[sample + k * span] for k in range(3)]
-        order = np.lexsort(triples[::-1])
-        new = np.zeros(len(order), bool)
-        for part in triples:
-            new[1:] |= part[order][1:] != part[order][:-1]
+        last = -(-(depth - span) // 3) * 3  # no triple needs to reach beyond the depth
+        if 2 * span >= last:
+            sample = sample[named[sample]]
+        order, triples = _numbered([names[sample + min(k * span, last)] for k in range(3)])
         names = np.zeros(len(names), np.uint64)
-        names[sample[order]] = np.cumsum(new) + 1
-        span *= 3
+        names[sample] = triples
+        span = min(3 * span, span + last)
     ranked = sample[order]
+    ranked = ranked[wanted[ranked]]
     # one letter and the name after it compare the others with each other and with positions 1, 4, ...; two letters
     # and the name after them with positions 2, 5, ...
     top = np.uint64(size + 2)
-    one = single[:size] * top + names[1:size + 1]
-    two = (single[:size] * np.uint64(256) + single[1:size + 1]) * top + names[2:size + 2]
-    rest = np.arange(0, size, 3)
-    rest = rest[np.argsort(one[rest], kind="stable")]
-    before = np.searchsorted(np.sort(one[1::3]), one[rest]) + np.searchsorted(np.sort(two[2::3]), two[rest])
+
+    def one(at: np.ndarray) -> np.ndarray:
+        return single[at] * top + names[at + 1]
+
+    def two(at: np.ndarray) -> np.ndarray:
+        return (single[at] * np.uint64(256) + single[at + 1]) * top + names[at + 2]
+
+    rest = np.flatnonzero(wanted[::3]) * 3
+    rest = rest[np.argsort(one(rest))]
+    before = (np.searchsorted(np.sort(one(ranked[ranked % 3 == 1])), one(rest))
+              + np.searchsorted(np.sort(two(ranked[ranked % 3 == 2])), two(rest)))
     return np.insert(ranked, before, rest)
 
 
@@ -237,8 +269,7 @@ def first_holders(data: np.ndarray, sizes: np.ndarray, holder: np.ndarray, lengt
     ends = np.cumsum(sizes)
     wanted = np.zeros(len(data), bool)
     wanted[_ranges(ends - sizes, counts)] = True
-    order = suffix_order(data, length)
-    order = order[wanted[order]]
+    order = suffix_order(data, length, wanted)
     letters = _letters(data, 0)
     new = np.zeros(len(order), bool)
     new[:1] = True
@@ -273,11 +304,11 @@ def _joined(column, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(part.as_buffer() for part in column), kind).astype(np.int64)
 
 
-def first_documents(asked: DataFrame, kind: str, length: int, buckets: int) -> DataFrame:
-    """Per slice and bucket, for its distinct pieces in turn: the smallest id that holds each string of a piece.
+def earlier_documents(asked: DataFrame, kind: str, length: int, buckets: int) -> DataFrame:
+    """Which strings of each piece a document holds that comes before the slice's first one with this piece.
 
-    Neighbouring strings with the same smallest id are one run: ``runs`` per piece, the ``ends`` of the runs within the
-    piece, and their ``ids``.
+    Per slice and bucket, for its distinct pieces in turn: the number of ``turns`` and their places ``at`` in the piece.
+    From the first turn on strings are held earlier, from the next on not, and so forth.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,29 +335,25 @@ def first_documents(asked: DataFrame, kind: str, length: int, buckets: int) -> D
         rank = _ranks(ids)[0]
         holder = np.full(len(place), len(ids) + 1)
         np.minimum.at(holder, piece, rank)
-        some = np.zeros(len(ids) + 2, np.int64)
-        some[rank] = np.arange(len(ids))
         first, counts = first_holders(data[_ranges((ends - sizes)[place], sizes[place])], sizes[place], holder, length)
-        starts = np.cumsum(counts) - counts
-        new = np.r_[True, first[1:] != first[:-1]]
-        new[starts] = True
-        heads = np.flatnonzero(new)
-        runs = np.add.reduceat(new.astype(np.int64), starts)
-        before = np.cumsum(runs) - runs
-        stops = np.r_[heads[1:], len(first)] - np.repeat(starts, runs)
-        each = _ranges(before[piece], runs[piece])
+        starts, counts = (np.cumsum(counts) - counts)[piece], counts[piece]
+        earlier = first[_ranges(starts, counts)] < np.repeat(rank, counts)
+        heads = np.cumsum(counts) - counts
+        turn = earlier.copy()
+        turn[1:] ^= earlier[:-1]
+        turn[heads] = earlier[heads]
+        at = np.flatnonzero(turn)
+        of = np.searchsorted(heads, at, "right") - 1
+        turns = np.bincount(of, minlength=len(heads))
         cuts = np.cumsum([len(part) for part in sent["ids"]])[:-1]
-        run_cuts = np.r_[0, np.cumsum(runs[piece])][cuts]
-        lists = pa.array(np.r_[0, run_cuts, len(each)], pa.int32())
         return pa.table({
             "slice": sent["slice"], "bucket": sent["bucket"],
-            "runs": _binaries(np.split(runs[piece].astype(np.uint16), cuts), len(cuts) + 1),
-            "ends": _binaries(np.split(stops[each].astype(np.uint16), run_cuts), len(cuts) + 1),
-            "ids": pa.ListArray.from_arrays(lists, ids.take(pa.array(some[first[heads][each]])))})
+            "turns": _binaries(np.split(turns.astype(np.uint8), cuts), len(cuts) + 1),
+            "at": _binaries(np.split((at - heads[of]).astype(np.uint8), np.r_[0, np.cumsum(turns)][cuts]), len(cuts) + 1)})
 
     sent = asked.mapInArrow(send, f"slice long, bucket long, sizes binary, data binary, ids array<{kind}>")
     return stored(sent.groupBy("bucket").applyInArrow(
-        answer, f"slice long, bucket long, runs binary, ends binary, ids array<{kind}>"))
+        answer, "slice long, bucket long, turns binary, at binary"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -338,25 +365,31 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     shared = shared_anchors(texts, length)
     buckets = max(1, (shared.agg(F.sum("shared")).first()[0] or 0) * (length + 12) // TASK_BYTES)
     asked = _answered(texts, shared, "bits", "answers")
-    firsts = first_documents(asked, kind, length, buckets)
+    earlier = earlier_documents(asked, kind, length, buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts, other in _rows(batches):
             ids, size = other["ids"].values, len(texts.data)
             cover = np.zeros(size + 1, np.int32)
-            if other["firsts"].is_valid:
-                found, given = Pieces(texts, other["answers"], length, buckets), other["firsts"].values
-                runs, stops = _joined(given.field("runs"), np.uint16), _joined(given.field("ends"), np.uint16)
-                own, low = _ranks(ids, _flat(given.field("ids")))
-                before = np.cumsum(runs) - runs
-                begins = np.r_[0, stops[:-1]]
-                begins[before] = 0
-                counts = runs[found.piece]
-                each = _ranges(before[found.piece], counts)
-                at, text = np.repeat(found.start, counts), np.repeat(found.text, counts)
-                gone = (low[each] < own[text]) & ids.is_valid().to_numpy(zero_copy_only=False)[text]
-                np.add.at(cover, (at + begins[each])[gone], 1)
-                np.add.at(cover, (at + stops[each])[gone] + length - 1, -1)
+            if other["earlier"].is_valid:
+                found, given = Pieces(texts, other["answers"], length, buckets), other["earlier"].values
+                turns, at = _joined(given.field("turns"), np.uint8), _joined(given.field("at"), np.uint8)
+                rank = _ranks(ids)[0][found.text]
+                first = np.full(len(turns), len(ids) + 1)
+                np.minimum.at(first, found.piece, rank)
+                later = rank > first[found.piece]  # the slice itself holds the piece in an earlier document
+                known = ids.is_valid().to_numpy(zero_copy_only=False)[found.text]
+                np.add.at(cover, found.start[later & known], 1)
+                np.add.at(cover, found.end[later & known] + length - 1, -1)
+                before = np.cumsum(turns) - turns
+                asked_of = np.flatnonzero(~later & known)
+                counts = turns[found.piece[asked_of]]
+                each, place = _ranges(before[found.piece[asked_of]], counts), np.repeat(asked_of, counts)
+                closes = (each - before[found.piece[place]]) % 2 == 1
+                np.add.at(cover, (found.start[place] + at[each])[~closes], 1)
+                np.add.at(cover, (found.start[place] + at[each])[closes] + length - 1, -1)
+                odd = asked_of[counts % 2 == 1]  # held earlier up to the end
+                np.add.at(cover, found.end[odd] + length - 1, -1)
             removed = np.cumsum(cover)[:size] > 0
             edge = np.zeros(size + 1, bool)
             edge[texts.offsets] = True
@@ -371,7 +404,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 [ids, pa.array(np.diff(texts.offsets)), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), spans), kept],
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return _answered(asked, firsts, "ends", "firsts").mapInArrow(
+    return _answered(asked, earlier, "at", "earlier").mapInArrow(
         run, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 

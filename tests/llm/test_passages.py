@@ -36,8 +36,9 @@ def test_suffix_order():
     for size in (1, 2, 3, 50, 400):
         data = rng.integers(97, 99, size).astype(np.uint8)
         whole = data.tobytes() + bytes(200)
-        order = passages.suffix_order(data, 50)
-        assert sorted(order) == list(range(size))
+        wanted = rng.random(size) < 0.7
+        order = passages.suffix_order(data, 50, wanted)
+        assert sorted(order) == list(np.flatnonzero(wanted))
         heads = [whole[p:p + 50] for p in order]
         assert heads == sorted(heads)
 
