@@ -34,6 +34,7 @@ from segmentkit.llm.words import slices
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 SLICE_BYTES = 1 << 21
+BATCH_SLICES = 8  # that a Python worker holds at once
 #: How byte-level BPE splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
@@ -255,8 +256,8 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
                     [row["ids"].values, *[row[name].values for name in MEASURES], *totals, row["digests"].values],
                     names=["doc_id", *MEASURES, "n_best", "count_sum", "groups_sha256"])
 
-    return lean.mapInArrow(run, f"doc_id {kind}, " + "".join(f"{name} long, " for name in MEASURES)
-                           + "n_best long, count_sum long, groups_sha256 string")
+    return stored(lean.mapInArrow(run, f"doc_id {kind}, " + "".join(f"{name} long, " for name in MEASURES)
+                                  + "n_best long, count_sum long, groups_sha256 string"), BATCH_SLICES)
 
 
 def align_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -21,15 +21,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Write ``df`` to a new folder of the shared working folder and read it back.
 
-    This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    This cuts the lineage: a lost executor costs a reread, not a recomputation.  Python workers get
+    ``batch_rows`` rows at once.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}"
     before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    spark.conf.set(BATCH_SETTING, batch_rows)
     try:
         df.write.parquet(path)
     finally:

@@ -35,6 +35,7 @@ from segmentkit.llm.words import BASE, Texts, mix, slices
 LENGTH = 50
 GRAM = 24
 SLICE_BYTES = 1 << 21
+BATCH_SLICES = 8  # that a Python worker holds at once
 BLOCK = 1 << 16  # positions hashed at a time
 #: Bytes of hashes or pieces that one task sorts.
 TASK_BYTES = 1 << 21
@@ -134,7 +135,7 @@ def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
                          "bits": _binaries([np.packbits(part) for part in parts], len(parts))})
 
     sent = texts.mapInArrow(send, "slice long, bucket long, anchors binary")
-    return stored(sent.groupBy("bucket").applyInArrow(answer, "slice long, bucket long, held long, shared long, bits binary"))
+    return stored(sent.groupBy("bucket").applyInArrow(answer, "slice long, bucket long, held long, shared long, bits binary"), BATCH_SLICES)
 
 
 def _binaries(parts: list[np.ndarray], count: int) -> pa.Array:
@@ -353,7 +354,7 @@ def earlier_documents(asked: DataFrame, kind: str, length: int, buckets: int) ->
 
     sent = asked.mapInArrow(send, f"slice long, bucket long, sizes binary, data binary, ids array<{kind}>")
     return stored(sent.groupBy("bucket").applyInArrow(
-        answer, "slice long, bucket long, turns binary, at binary"))
+        answer, "slice long, bucket long, turns binary, at binary"), BATCH_SLICES)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -412,5 +413,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses to passages of 50 bytes that documents of smaller id hold."""
     found = remove_repeats(table(spark, data_dir, "documents"))
     left = F.col("n_bytes") - F.length("kept")
-    return found.select("doc_id", "n_bytes", left.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+    return stored(found.select(
+        "doc_id", "n_bytes", left.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256")), BATCH_SLICES)
