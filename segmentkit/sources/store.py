@@ -74,11 +74,13 @@ class SnapshotStore:
             return self.read(name)
         return empty_like.limit(0)
 
+    def next_path(self, name: str) -> str:
+        """The folder of the next snapshot, which isn't there yet or was left unfinished."""
+        return f"{self.root}/{name}/v={self.version(name) + 1}"
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the next snapshot of ``name`` and return it read back."""
-        versions = self._versions(name)
-        version = versions[-1] + 1 if versions else 0
-        path = f"{self.root}/{name}/v={version}"
+        path = self.next_path(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
