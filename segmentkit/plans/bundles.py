@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.operators import baskets as B
+from segmentkit.operators import offers
 from segmentkit.plans.context import Job
-from segmentkit.sources.store import replace_scope
+from segmentkit.sources.store import recorded, replace_scope
+from segmentkit.sources.tables import live
 
 DEFAULT_MIN_SUPPORT = 0.005
 SEGMENT_KEYS = ["k_value", "cluster_id"]
@@ -104,10 +106,30 @@ def run_bundle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bundle_report(recommendations(job), job.t.service, job.labels)
 
 
+def run_member_offers(spark: SparkSession, data_dir: str, k_value: int = 3) -> DataFrame:
+    """The bundle or service that each member should be offered next, with their discount.
+
+    The stored offers of ``k_value`` are replaced, those of other segmentations stay.
+    """
+    job = Job(spark, data_dir)
+
+    def scope(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("k_value") == k_value).drop("k_value")
+
+    members = scope(job.band_segments).join(live(job.t.member).select("member_id"), "member_id", "left_semi")
+    found = offers.member_offers(members, offers.bought_names(job.t.visit, job.t.visit_line, job.t.service),
+                                 scope(top_service_rules(job)), scope(_top_with_names(job)), scope(job.discounts))
+    rows = recorded(found.withColumn("k_value", F.lit(k_value)), "offer_id")
+    table = "member_offers"
+    stored = job.store.read(table) if job.store.exists(table) else rows.limit(0)
+    scopes = spark.createDataFrame([(k_value,)], "k_value int")
+    written = job.store.write(table, replace_scope(stored, rows, ["k_value"], scopes))
+    return scope(written).drop("offer_id", "created_at")
+
+
 def run_segment_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's flagged master or stand-alone services in rank order."""
     from pyspark.sql.window import Window
-    from segmentkit.sources.tables import live
     job = Job(spark, data_dir)
     svc = live(job.t.service).filter(F.col("master_service_id").isNull()).select("service_id", "item_name")
     flagged = job.top.filter("is_top").join(svc, "service_id")

@@ -89,7 +89,9 @@ class Job:
 
     @cached_property
     def segment_rfm(self) -> DataFrame:
-        return features.segment_service_rfm(self.t.visit, self.t.visit_line, self.t.service, self.band_segments)
+        """Written once: scores, their bounds and the names of the best services all read it."""
+        return self.store.write("segment_service_rfm", features.segment_service_rfm(
+            self.t.visit, self.t.visit_line, self.t.service, self.band_segments))
 
     @cached_property
     def saw(self) -> DataFrame:

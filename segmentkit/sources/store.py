@@ -88,6 +88,11 @@ class SnapshotStore:
         return self.spark.read.parquet(path)
 
 
+def recorded(df: DataFrame, id_column: str) -> DataFrame:
+    """``df`` with an id per row and the time of the run, for rows that are stored at once."""
+    return df.select(F.expr("uuid()").alias(id_column), *df.columns, F.current_timestamp().alias("created_at"))
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under an explicit order (never rely on file order)."""
     w = Window.partitionBy(*key).orderBy(*order)
