@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.operators import ahp, features, scaling, scoring
+from segmentkit.operators import ahp, churn, features, scaling, scoring
 from segmentkit.plans.context import Job
-from segmentkit.sources.store import replace_scope, upsert
+from segmentkit.sources.store import recorded, replace_scope, upsert
 from segmentkit.sources.tables import live
 
 
@@ -39,6 +39,26 @@ def run_member_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.member_cohorts(t.visit, t.visit_line)
 
 
+def run_churn_prediction(spark: SparkSession, data_dir: str, days: int = churn.AWAY_DAYS, flag_from: float = 0.5) -> DataFrame:
+    """Who stayed away in the latest ``days``, with the chance that earlier visits gave them.
+
+    Stored are the quality of these chances (``churn_quality``) and the chance of every member to stay away from now
+    on (``churn_scores``).  The stored segments take their churn flag from it: a chance of at least ``flag_from``.
+    """
+    job = Job(spark, data_dir)
+    labelled = job.store.write("churn_labels", churn.churn_labels(job.t.visit, job.t.visit_line, days))
+    scored = job.store.write("churn_backtest", churn.cross_fitted(labelled))
+    job.store.write("churn_quality", churn.churn_quality(scored))
+    now = churn.scored_by(labelled, job.lrfm).select("member_id", "churn_probability")
+    now = job.store.write("churn_scores", recorded(now, "score_id"))
+    if job.store.exists("customer_segments"):
+        flags = now.select("member_id", (F.col("churn_probability") >= flag_from).alias("_churn"))
+        segments = job.store.read("customer_segments")
+        job.store.write("customer_segments", segments.join(flags, "member_id", "left").withColumn(
+            "is_churn", F.coalesce("_churn", F.lit(False))).select(*segments.columns))
+    return scored.select("member_id", "churned", "churn_probability")
+
+
 def run_imputed_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age in months of every LRFM member, imputing missing birth dates."""
     return Job(spark, data_dir).age
