@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segmentkit.functions.stats import fitted_values
+from segmentkit.operators.kmeans import kmeans_restarts
 from segmentkit.operators.ordering import ordered_prefix_sum
 
 Z_COLS = ("z_length", "z_recency", "z_frequency", "z_monetary")
@@ -63,134 +64,14 @@ def batch_sums(points: DataFrame, cols: Sequence[str], kernel, width: int) -> np
     return np.array([[r[n] for n in names] for r in rows], dtype=np.float64).reshape(-1, width).sum(axis=0)
 
 
-def lloyd_fixed_points(points: DataFrame, cols: Sequence[str], starts: dict[int, list[list[float]]],
-                       max_steps: int = 300) -> dict[int, list[list[float]]]:
-    """Run Lloyd steps for several models at once until no point changes cluster.
+def kmeans_fits(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42,
+                key: str = "member_id") -> dict[int, list[list[float]]]:
+    """Centres of a k-means partition per k that is a fixed point of Lloyd's iteration, from one seeded start each.
 
-    Every step is one pass over the points that returns, for each model, the count and
-    coordinate sums per cluster under the current centres and the number of points
-    whose nearest centre differs from the previous step's.  A model stops when no
-    point moved; an emptied cluster is dropped.
+    A k above the number of distinct points has no fit.
     """
-    d = len(cols)
-    current = {k: np.asarray(v, dtype=np.float64) for k, v in starts.items()}
-    previous: dict[int, np.ndarray] = {}
-    done: dict[int, np.ndarray] = {}
-    for _ in range(max_steps):
-        active = [k for k in current if k not in done]
-        if not active:
-            break
-        cur = {k: current[k] for k in active}
-        prev = {k: previous.get(k) for k in active}
-        layout = []
-        for k in active:
-            layout.append((k, cur[k].shape[0]))
-        width = sum(c * (d + 1) + 1 for _, c in layout)
-
-        def kernel(x, cur=cur, prev=prev, layout=layout):
-            def _nearest(pts, centres):
-                return ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-            out = []
-            for k, c in layout:
-                lab = _nearest(x, cur[k])
-                onehot = (lab[:, None] == np.arange(c)[None, :]).astype(np.float64)
-                out.append(onehot.sum(axis=0))
-                out.append((onehot.T @ x).reshape(-1))
-                moved = float((_nearest(x, prev[k]) != lab).sum()) if prev[k] is not None else float(len(x))
-                out.append(np.array([moved]))
-            return np.concatenate(out)
-
-        sums = batch_sums(points, cols, kernel, width)
-        pos = 0
-        for k, c in layout:
-            counts = sums[pos:pos + c]
-            coords = sums[pos + c:pos + c + c * d].reshape(c, d)
-            moved = sums[pos + c + c * d]
-            pos += c * (d + 1) + 1
-            if prev[k] is not None and moved == 0 and prev[k].shape == cur[k].shape:
-                done[k] = cur[k]
-                continue
-            keep = counts > 0
-            new = coords[keep] / counts[keep][:, None]
-            previous[k] = cur[k] if keep.all() else None
-            current[k] = new
-    for k in current:
-        done.setdefault(k, current[k])
-    return {k: [[float(v) for v in row] for row in done[k]] for k in starts}
-
-
-def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
-                      max_steps: int = 300) -> list[list[float]]:
-    """Lloyd steps from ``centres`` until no point changes cluster."""
-    return lloyd_fixed_points(points, cols, {0: centres}, max_steps)[0]
-
-
-def bounded_sample(points: DataFrame, cols: Sequence[str], seed: int = 42,
-                   sample_size: int = 20000) -> np.ndarray:
-    """A deterministic sample of about ``sample_size`` points as an (m x d) array.
-
-    Points are kept when a seeded hash of their coordinates falls below a share of the
-    hash space, so the sample size is bounded whatever the table size.
-    """
-    n = points.count()
-    share = min(1.0, sample_size / n) if n else 1.0
-    h = (F.abs(F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))) % F.lit(1_000_003)) / F.lit(1_000_003.0)
-    chosen = points.select(*cols).filter(h < F.lit(share)) if share < 1.0 else points.select(*cols)
-    rows = chosen.collect()
-    return np.array([[float(r[c]) for c in cols] for r in rows], dtype=np.float64).reshape(-1, len(cols))
-
-
-def kmeans_starts(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42,
-                  sample_size: int = 20000, local_steps: int = 50) -> dict[int, list[list[float]]]:
-    """Seeded k-means++ start centres for each k, from a bounded hash sample.
-
-    A deterministic sample of at most about ``sample_size`` points (a share of the id
-    hash space, never the whole table) is seeded with k-means++ and refined by Lloyd
-    steps on the sample; the distributed Lloyd steps then start close to a fixed point.
-    """
-    sample = bounded_sample(points, cols, seed, sample_size)
-    out = {}
-    for k in ks:
-        rng = np.random.default_rng(seed + k)
-        if len(sample) == 0:
-            out[k] = [[0.0] * len(cols)]
-            continue
-        centres = [sample[rng.integers(len(sample))]]
-        d2 = ((sample - centres[0]) ** 2).sum(axis=1)
-        for _ in range(1, k):
-            total = d2.sum()
-            pick = rng.choice(len(sample), p=d2 / total) if total > 0 else rng.integers(len(sample))
-            centres.append(sample[pick])
-            d2 = np.minimum(d2, ((sample - sample[pick]) ** 2).sum(axis=1))
-        cen = np.array(centres)
-        for _ in range(local_steps):
-            lab = ((sample[:, None, :] - cen[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-            new = np.array([sample[lab == j].mean(axis=0) if (lab == j).any() else cen[j] for j in range(k)])
-            if np.allclose(new, cen):
-                break
-            cen = new
-        out[k] = [[float(v) for v in c] for c in cen]
-    return out
-
-
-def kmeans_fits(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42) -> dict[int, list[list[float]]]:
-    """Centres of a k-means partition per k that is a fixed point of Lloyd's iteration.
-
-    A seeded k-means++ start on a bounded sample gives the start; batched Lloyd steps
-    over the cached points then continue every k together until no point changes
-    cluster.
-    """
-    cached = points.select(*cols).persist()
-    try:
-        return lloyd_fixed_points(cached, cols, kmeans_starts(cached, cols, ks, seed))
-    finally:
-        cached.unpersist()
-
-
-def kmeans_fit(points: DataFrame, cols: Sequence[str], k: int, seed: int = 42,
-               max_iter: int = 100) -> list[list[float]]:
-    """Centres of one k-means fixed point (see ``kmeans_fits``)."""
-    return kmeans_fits(points, cols, [k], seed)[k]
+    fits = kmeans_restarts(points, cols, [(k, seed) for k in ks], key)
+    return {k: fit.centres.tolist() for (k, _), fit in fits.items()}
 
 
 def assign_clusters(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
@@ -367,8 +248,7 @@ def kmeans_sweep(points: DataFrame, ks: Sequence[int] = range(2, 9), cols: Seque
     """Silhouette and Davies-Bouldin index of a k-means fit for each k; k is not chosen."""
     labelled = None
     fits = kmeans_fits(points, cols, list(ks), seed)
-    for k in ks:
-        centres = fits[k]
+    for k, centres in fits.items():
         part = assign_clusters(points, cols, centres).withColumn("k_value", F.lit(k))
         labelled = part if labelled is None else labelled.unionByName(part)
     labelled = labelled.select("k_value", "member_id", "cluster_id", *cols)
@@ -422,43 +302,36 @@ def _memberships(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> lis
     return [w / total for w in inv]
 
 
-def _initial_centres(points: DataFrame, cols: Sequence[str], c: int, order_col: str) -> list[list[float]]:
-    cuts = points.agg(F.percentile_approx(order_col, [i / c for i in range(1, c)], 10000).alias("q")).first()["q"] \
-        if c > 1 else []
-    band = F.lit(0)
-    for q in cuts or []:
-        band = band + F.when(F.col(order_col) > F.lit(float(q)), 1).otherwise(0)
-    rows = points.groupBy(band.alias("b")).agg(*[F.avg(cn).alias(cn) for cn in cols]).collect()
-    found = {r["b"]: [float(r[cn]) for cn in cols] for r in rows}
-    centres = [found[b] for b in sorted(found)]
-    while len(centres) < c:
-        base = centres[-1]
-        centres.append([v + 1e-3 * (len(centres) + 1) for v in base])
-    return centres
-
-
-def _sample_fcm(sample: np.ndarray, centres: np.ndarray, tol: float, max_steps: int) -> np.ndarray:
-    """Fuzzy c-means (m = 2) on a bounded sample, used as the start of the distributed fit."""
-    if len(sample) == 0:
-        return centres
-
-    def memberships(v):
-        inv = 1.0 / np.maximum(((sample[:, None, :] - v[None, :, :]) ** 2).sum(axis=2), EPS * EPS)
-        return inv / inv.sum(axis=1, keepdims=True)
+def point_summary(points: DataFrame, cols: Sequence[str], width: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Means and sizes of the groups of points that share a cell of a grid.
 
-    u = memberships(centres)
+    The grid bounds their number, whatever the number of points, and every point counts.
+    """
+    cells = [F.floor(F.col(c) / F.lit(width)) for c in cols]
+    rows = points.groupBy(*cells).agg(F.count(F.lit(1)), *[F.avg(c) for c in cols]).collect()
+    rows = np.array([tuple(row)[len(cols):] for row in rows], dtype=np.float64).reshape(-1, len(cols) + 1)
+    return rows[:, 1:], rows[:, 0]
+
+
+def _summary_fcm(means: np.ndarray, sizes: np.ndarray, c: int, order: int, tol: float, max_steps: int) -> np.ndarray:
+    """Fuzzy c-means (m = 2) on summarised points, used as the start of the distributed fit."""
+    if not len(means):
+        return np.zeros((c, means.shape[1]))
+    ranked = np.argsort(means[:, order], kind="stable")
+    parts = np.searchsorted(np.cumsum(sizes[ranked]), sizes.sum() * np.arange(c) / c, "right")
+    centres = means[ranked[np.minimum(parts, len(ranked) - 1)]] + 1e-3 * np.arange(c)[:, None]
     for _ in range(max_steps):
-        w = u * u
-        centres = (w.T @ sample) / np.maximum(w.sum(axis=0), EPS)[:, None]
-        nxt = memberships(centres)
-        if np.sqrt(((nxt - u) ** 2).sum()) < tol:
+        inv = 1.0 / np.maximum(((means[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), EPS * EPS)
+        weight = (inv / inv.sum(axis=1, keepdims=True)) ** 2 * sizes[:, None]
+        moved = (weight.T @ means) / np.maximum(weight.sum(axis=0), EPS)[:, None]
+        step, centres = np.abs(moved - centres).max(), moved
+        if step < tol:
             break
-        u = nxt
     return centres
 
 
 def fuzzy_cmeans_fit(points: DataFrame, cs: Sequence[int], cols: Sequence[str] = Z_COLS,
-                     tol: float = 1e-5, max_steps: int = 1000,
+                     tol: float = 1e-5, max_steps: int = 10_000,
                      order_col: str = "z_monetary") -> dict[int, list[list[float]]]:
     """Centres per c such that one more update moves the memberships by less than ``tol``.
 
@@ -471,9 +344,8 @@ def fuzzy_cmeans_fit(points: DataFrame, cs: Sequence[int], cols: Sequence[str] =
     cached = points.select(*cols).persist()
     d = len(cols)
     try:
-        sample = bounded_sample(cached, cols)
-        current = {c: _sample_fcm(sample, np.asarray(_initial_centres(cached, cols, c, order_col), dtype=np.float64),
-                                  tol, max_steps) for c in cs}
+        summary = point_summary(cached, cols)
+        current = {c: _summary_fcm(*summary, c, list(cols).index(order_col), tol / 10, max_steps) for c in cs}
         previous: dict[int, np.ndarray] = {}
         done: dict[int, np.ndarray] = {}
         for _ in range(max_steps + 1):
@@ -510,8 +382,8 @@ def fuzzy_cmeans_fit(points: DataFrame, cs: Sequence[int], cols: Sequence[str] =
                     done[c] = prev[c]
                     continue
                 previous[c], current[c] = cur[c], coords / weights[:, None]
-        for c in cs:
-            done.setdefault(c, current[c])
+        if len(done) < len(cs):
+            raise RuntimeError(f"fuzzy c-means did not settle in {max_steps} steps")
     finally:
         cached.unpersist()
     idx = list(cols).index(order_col)

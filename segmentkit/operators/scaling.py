@@ -37,7 +37,7 @@ def _grid(center: float, half_width: float, points: int) -> list[float]:
 
 def yeo_johnson_lambdas(df: DataFrame, columns: Sequence[str], points: int = 41,
                         start_half_width: float = 5.0, tolerance: float = 1e-5,
-                        max_passes: int = 40) -> dict[str, float]:
+                        max_passes: int = 1000) -> dict[str, float]:
     """Maximum-likelihood lambda per column.
 
     Each pass evaluates the profile log-likelihood
@@ -111,8 +111,8 @@ def yeo_johnson_lambdas(df: DataFrame, columns: Sequence[str], points: int = 41,
                     done[c] = best
                 else:
                     state[c] = (best, step)
-        for c in cols:
-            done.setdefault(c, state[c][0])
+        if len(done) < len(cols):
+            raise RuntimeError(f"the search for lambda did not settle in {max_passes} passes")
         return done
     finally:
         xs.unpersist()

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.operators import clustering
+from segmentkit.operators import clustering, kmeans
 from segmentkit.operators.clustering import Z_COLS
 from segmentkit.plans import reports as _reports
 from segmentkit.plans.context import Job
-from segmentkit.sources.store import insert_if_absent, replace_scope
+from segmentkit.sources.store import insert_if_absent, recorded, replace_scope
 from segmentkit.sources.tables import live
 
 #: Labels by (k_value, cluster_id) unless an analyst gives others: rare visitors and regulars.
@@ -199,17 +200,32 @@ def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def _numbered_segments(job: Job, fits: Mapping[int, Sequence[Sequence[float]]]) -> DataFrame:
+    """The members' clusters per K for given centres, numbered by ascending mean raw monetary."""
+    with_raw = job.z_fit.join(job.lrfm.select("member_id", "monetary"), "member_id")
+    parts = [clustering.assign_clusters(with_raw, Z_COLS, centres, order_by="monetary")
+             .select(F.lit(k).cast("int").alias("k_value"), "member_id", "cluster_id") for k, centres in fits.items()]
+    return reduce(DataFrame.unionByName, parts, job.band_segments.limit(0))
+
+
 def kmeans_segments(job: Job, ks=(2, 3), seed: int = 42) -> DataFrame:
-    """k-means segments per K on the z-scores, numbered by ascending mean raw monetary."""
-    z = job.z_fit
-    with_raw = z.join(job.lrfm.select("member_id", "monetary"), "member_id")
-    out = None
-    fits = clustering.kmeans_fits(z, Z_COLS, list(ks), seed=seed)
-    for k in ks:
-        part = (clustering.assign_clusters(with_raw, Z_COLS, fits[k], order_by="monetary")
-                .select(F.lit(k).cast("int").alias("k_value"), "member_id", "cluster_id"))
-        out = part if out is None else out.unionByName(part)
-    return job.store.write("kmeans_assignments", out)
+    """k-means segments per K on the z-scores."""
+    return job.store.write("kmeans_assignments",
+                           _numbered_segments(job, clustering.kmeans_fits(job.z_fit, Z_COLS, list(ks), seed=seed)))
+
+
+def run_kmeans_restarts(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3),
+                        seeds: Sequence[int] = range(42, 52)) -> DataFrame:
+    """The best k-means fit per K out of several seeded starts; stores the sum of squares of every start."""
+    job = Job(spark, data_dir)
+    fits = kmeans.kmeans_restarts(job.z_fit, Z_COLS, [(k, seed) for k in ks for seed in seeds])
+    starts = spark.createDataFrame([(k, seed, fit.within_ss) for (k, seed), fit in fits.items()],
+                                   "k_value int, seed long, within_ss double")
+    job.store.write("kmeans_starts", recorded(starts, "start_id"))
+    best = kmeans.best_fits(fits)
+    kept = spark.createDataFrame([(k, seed, fit.within_ss) for k, (seed, fit) in best.items()], starts.schema)
+    found = _numbered_segments(job, {k: fit.centres.tolist() for k, (_, fit) in best.items()})
+    return found.join(F.broadcast(kept), "k_value").select("k_value", "member_id", "cluster_id", "seed", "within_ss")
 
 
 def run_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def test_kmeans_is_a_fixed_point(spark):
     x = np.vstack([rng.normal(0, 0.3, (30, 4)), rng.normal(3, 0.3, (30, 4))])
     pts = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)],
                                 "member_id bigint, " + ", ".join(f"{c} double" for c in ONE_AXIS))
-    centres = clustering.kmeans_fit(pts, ONE_AXIS, 2)
+    centres = clustering.kmeans_fits(pts, ONE_AXIS, [2])[2]
     lab = clustering.assign_clusters(pts, ONE_AXIS, centres)
     means = lab.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in ONE_AXIS]).orderBy("cluster_id").collect()
     for r, c in zip(means, centres):
