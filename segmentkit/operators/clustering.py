@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -91,70 +92,83 @@ def assign_clusters(points: DataFrame, cols: Sequence[str], centres: list[list[f
 # ---------------------------------------------------------------------------------
 # silhouette (exact and anchor-sampled) and Davies-Bouldin
 # ---------------------------------------------------------------------------------
-def _block_sums(cols: Sequence[str]):
-    def kernel(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out_cols = ["k_value", "member_id", "own", "cluster_id", "dist_sum", "cnt"]
-        if left.empty or right.empty:
-            return pd.DataFrame({c: pd.Series(dtype="int64" if c not in ("dist_sum",) else "float64")
-                                 for c in out_cols})
-        a = left[list(cols)].to_numpy(dtype=np.float64)
-        p = right[list(cols)].to_numpy(dtype=np.float64)
-        labels = right["cluster_id"].to_numpy()
-        uniq = np.unique(labels)
-        onehot = (labels[:, None] == uniq[None, :]).astype(np.float64)
-        counts = onehot.sum(axis=0)
-        parts = []
-        step = max(1, 2_000_000 // max(1, p.shape[0] * p.shape[1]))
-        for s in range(0, a.shape[0], step):
-            d = np.sqrt(((a[s:s + step, None, :] - p[None, :, :]) ** 2).sum(axis=2))
-            parts.append(d @ onehot)
-        sums = np.vstack(parts)
-        n_a, n_u = a.shape[0], uniq.shape[0]
-        return pd.DataFrame({
-            "k_value": np.repeat(left["k_value"].to_numpy(), n_u).astype("int64"),
-            "member_id": np.repeat(left["member_id"].to_numpy(), n_u).astype("int64"),
-            "own": np.repeat(left["cluster_id"].to_numpy(), n_u).astype("int64"),
-            "cluster_id": np.tile(uniq, n_a).astype("int64"),
-            "dist_sum": sums.reshape(-1),
-            "cnt": np.tile(counts, n_a).astype("int64"),
-        })
-    return kernel
+def _tile(rows: pa.Table, width: int) -> pa.Table:
+    """Sums of the distances from each anchor of a tile to its points, per cluster of every ``k_value``."""
+
+    def unpacked(name: str) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+        held = rows[name].combine_chunks().flatten()
+        x, labels = (held.field(c).flatten().to_numpy(zero_copy_only=False).reshape(len(held), -1) for c in ("x", "labels"))
+        return held, x, labels
+
+    held, anchors, _ = unpacked("anchors")
+    _, points, labels = unpacked("points")
+    member = np.zeros((len(points), width))
+    for column in labels.T:
+        at = np.flatnonzero(column >= 0)
+        member[at, column[at]] = 1.0
+    sums = np.empty((len(anchors), width))
+    step = max(1, 65_536 // len(points))  # distances that stay in the processor's cache
+    for first in range(0, len(anchors), step):
+        squares = np.zeros((len(anchors[first:first + step]), len(points)))
+        for a, p in zip(anchors[first:first + step].T, points.T, strict=True):
+            squares += (a[:, None] - p[None, :]) ** 2
+        sums[first:first + step] = np.sqrt(squares) @ member
+    return pa.table([held.field("member_id"), held.field("at"), *map(pa.array, sums.T.copy())],
+                    names=["member_id", "at", *[f"s{i}" for i in range(width)]])
 
 
 def silhouette_per_anchor(points: DataFrame, anchors: DataFrame, cols: Sequence[str] = Z_COLS,
-                          block_rows: int = 2000) -> DataFrame:
-    """Silhouette value of every anchor against all points of the same ``k_value``.
+                          block_rows: int = 16_384) -> DataFrame:
+    """Silhouette value ``s`` of every anchor against all points of the same ``k_value``.
 
-    ``points`` and ``anchors`` hold (k_value, member_id, cluster_id, *cols).  The exact
-    value needs every anchor-point distance; the work is split into blocks: each
-    anchor block meets each point block in one task (an equi-join on the block pair),
-    where a NumPy kernel reduces the distances to sums per (anchor, cluster).
+    ``points`` and ``anchors`` hold (k_value, member_id, cluster_id, *cols).  Members with their clusters of every
+    ``k_value`` are packed into blocks, anchors and points each into as many as they need.  Each block of anchors meets
+    each block of points in a task of its own, which reduces the distances to sums per anchor and cluster.  So a
+    distance is computed once whatever the number of segmentations, and a point is sent once per block of anchors.
     """
-    n = points.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    keep = ["k_value", "member_id", "cluster_id", *cols]
-    bid = F.abs(F.xxhash64("member_id")) % F.lit(blocks)
-    partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = anchors.select(*keep, bid.alias("ba")).select("*", partners.alias("bb"))
-    right = points.select(*keep, bid.alias("bb")).select("*", partners.alias("ba"))
-    left = left.select(*[F.col(c).alias(c) for c in left.columns])
-    right = right.select(*[F.col(c).alias(c) for c in right.columns])
-    schema = "k_value long, member_id long, own long, cluster_id long, dist_sum double, cnt long"
-    sums = (left.groupBy("k_value", "ba", "bb")
-            .cogroup(right.groupBy("k_value", "ba", "bb"))
-            .applyInPandas(_block_sums(cols), schema))
-    per = (sums.groupBy("k_value", "member_id", "own", "cluster_id")
-           .agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("c")))
-    own = F.col("cluster_id") == F.col("own")
-    stats = per.groupBy("k_value", "member_id").agg(
-        F.max(F.when(own, F.col("s"))).alias("_s_own"),
-        F.max(F.when(own, F.col("c"))).alias("_c_own"),
-        F.min(F.when(~own, F.col("s") / F.col("c"))).alias("b"))
-    a = F.try_divide(F.col("_s_own"), F.col("_c_own") - 1)
+    found = points.groupBy("k_value", "cluster_id").count().orderBy("k_value", "cluster_id").collect()
+    if not found:
+        return anchors.select("k_value", "member_id", F.lit(0.0).alias("s")).limit(0)
+    place = {(row.k_value, row.cluster_id): i for i, row in enumerate(found)}
+    ks = sorted({row.k_value for row in found})
+    label = F.coalesce(*[F.when((F.col("k_value") == k) & (F.col("cluster_id") == c), i) for (k, c), i in place.items()])
+
+    at = F.xxhash64(*cols).alias("at")  # tells apart a member's points where segmentations use different ones
+
+    def packed(frame: DataFrame, blocks: int, name: str) -> DataFrame:
+        labels = F.array(*[F.coalesce(F.max(F.when(F.col("k_value") == k, label)), F.lit(-1)) for k in ks])
+        wide = frame.groupBy("member_id", *cols).agg(labels.alias("labels"))
+        row = F.struct("member_id", at, F.array(*[F.col(c).cast("double") for c in cols]).alias("x"), "labels")
+        return wide.groupBy(F.pmod(F.xxhash64("member_id"), F.lit(blocks)).alias(f"{name}_block")).agg(
+            F.collect_list(row).alias(name))
+
+    per_k = max(sum(row["count"] for row in found if row.k_value == k) for k in ks)
+    most = anchors.groupBy("k_value").count().agg(F.max("count")).first()[0] or 0
+    anchor_blocks = max(1, math.ceil(most / block_rows))
+    # at least a tile per core, also for few members
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    point_blocks = max(1, math.ceil(per_k / block_rows), min(math.ceil(cores / anchor_blocks), math.ceil(per_k / 100)))
+    left = packed(anchors, anchor_blocks, "anchors").withColumn(
+        "points_block", F.explode(F.expr(f"sequence(0L, {point_blocks - 1}L)")))
+    right = packed(points, point_blocks, "points").withColumn(
+        "anchors_block", F.explode(F.expr(f"sequence(0L, {anchor_blocks - 1}L)")))
+    tiles = left.join(right, ["anchors_block", "points_block"])
+    width, names = len(found), [f"s{i}" for i in range(len(found))]
+    sums = tiles.groupBy("anchors_block", "points_block").applyInArrow(
+        lambda rows: _tile(rows, width), "member_id long, at long, " + ", ".join(f"{c} double" for c in names))
+    sums = sums.groupBy("member_id", "at").agg(*[F.sum(c).alias(c) for c in names])
+
+    known = anchors.select("k_value", "member_id", at, label.alias("own")).join(sums, ["member_id", "at"])
+    total, count = F.array(*names), F.array(*[F.lit(row["count"]) for row in found])
+    same_k = {k: [i for (j, _), i in place.items() if j == k] for k in ks}
+    own_sum, own_count = F.get(total, F.col("own")), F.get(count, F.col("own"))
+    others = F.coalesce(*[F.when(F.col("k_value") == k, F.array_min(F.array(
+        *[F.when(F.col("own") != i, F.col(f"s{i}") / F.lit(found[i]["count"])) for i in at]))) for k, at in same_k.items()])
+    a = F.try_divide(own_sum, own_count - 1)
     # points that all coincide have no distances to compare: 0
-    sil = (F.when((F.col("_c_own") <= 1) | F.col("b").isNull(), F.lit(0.0))
-           .otherwise(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b")))))
-    return stats.select("k_value", "member_id", F.coalesce(sil, F.lit(0.0)).alias("s"))
+    s = F.when((own_count <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
+        F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))))
+    return known.withColumn("b", others).select("k_value", "member_id", F.coalesce(s, F.lit(0.0)).alias("s"))
 
 
 def silhouette(points: DataFrame, cols: Sequence[str] = Z_COLS) -> DataFrame:
@@ -202,8 +216,16 @@ def sampled_silhouette_error(values: DataFrame, anchors: Sequence[int]) -> DataF
     """
     whole = values.groupBy("k_value").agg(F.count(F.lit(1)).alias("N"), F.avg("s").alias("silhouette"),
                                           F.stddev_pop("s").alias("sigma"))
+    sizes = {row.k_value: row["N"] for row in whole.select("k_value", "N").collect()}
+    share = (max(anchors) + 8 * math.sqrt(max(anchors)) + 8) / max(sizes.values(), default=1)
+    while True:  # a share of the hashes that surely holds the sample, so that not all members are ordered
+        near = values.filter(F.xxhash64("member_id") / float(1 << 64) + 0.5 <= share)
+        held = dict(map(tuple, near.groupBy("k_value").count().collect()))
+        if all(held.get(k, 0) >= min(n, max(anchors)) for k, n in sizes.items()):
+            break
+        share *= 2
     order = Window.partitionBy("k_value").orderBy(F.xxhash64("member_id"), "member_id")
-    first = values.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max(anchors))
+    first = near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max(anchors))
     sampled = first.withColumn("anchors", F.explode(F.array(*[F.lit(n).cast("bigint") for n in anchors]))).filter(
         "place <= anchors").groupBy("k_value", "anchors").agg(F.avg("s").alias("sample"))
     n, total = F.col("anchors"), F.col("N")
