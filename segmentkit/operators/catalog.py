@@ -38,7 +38,7 @@ THRESHOLD = 0.85
 def matching_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     """Ratcliff-Obershelp similarity ratio of two strings (first argument first)."""
     from difflib import SequenceMatcher
-    return pd.Series([SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
+    return pd.Series([SequenceMatcher(None, x, y, autojunk=False).ratio() for x, y in zip(a, b)], dtype="float64")
 
 
 def longest_shared_words(first: Sequence[str], second: Sequence[str]) -> list[str]:
@@ -272,7 +272,8 @@ def sync_catalog(services: DataFrame, catalog: DataFrame, as_of: Column) -> tupl
 
     The first catalogue row per master name and per (name, variant) applies; duplicates
     among live services are tombstoned; missing parents and children are created with
-    ids after the current largest id.  Returns (actions, updated services).
+    ids after the current largest id.  A created parent that the catalogue lists only by its
+    variants takes the values of the first of them.  Returns (actions, updated services).
     """
     rows = _catalog_rows(catalog)
     masters = (rows.filter(F.col("variant").isNull()).groupBy("name")
@@ -295,10 +296,12 @@ def sync_catalog(services: DataFrame, catalog: DataFrame, as_of: Column) -> tupl
     new_kids = numbered(kid_rows.filter(F.col("keep_id").isNull()).drop("keep_id"), ["child", "parent_id"], "keep_id", top2)
     kid_ids = kid_rows.filter(F.col("keep_id").isNotNull()).unionByName(new_kids)
 
-    master_vals = parent_ids.join(masters, "name", "left").select(
+    listed = rows.groupBy("name").agg(F.min_by(F.struct("price", "description", "minutes"), "row_seq").alias("v"))
+    values = F.coalesce("m", "v")
+    master_vals = parent_ids.join(masters, "name", "left").join(listed, "name").select(
         F.col("keep_id").alias("service_id"), F.col("name").alias("item_name"),
-        F.coalesce("m.price", F.lit(0.0)).alias("_price"), F.col("m.description").alias("_desc"),
-        F.col("m.minutes").alias("_min"), F.lit(None).cast("bigint").alias("_parent"),
+        F.coalesce(values["price"], F.lit(0.0)).alias("_price"), values["description"].alias("_desc"),
+        values["minutes"].alias("_min"), F.lit(None).cast("bigint").alias("_parent"),
         F.col("m").isNotNull().alias("_has"))
     kid_vals = kid_ids.select(F.col("keep_id").alias("service_id"), F.col("child").alias("item_name"),
                               F.col("m.price").alias("_price"), F.col("m.description").alias("_desc"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,16 +39,19 @@ def ordered_prefix_sum(df: DataFrame, group: Sequence[str], order: str, value: s
         for pdf in it:
             if pdf.empty:
                 continue
-            keys = pdf[list(group)].astype(object).where(pdf[list(group)].notna(), None)
-            keys = list(keys.itertuples(index=False, name=None)) if group else [()] * len(pdf)
+            new = np.arange(len(pdf)) == 0  # rows that begin a group, or a batch
+            for name in group:
+                codes = pd.factorize(pdf[name])[0]  # null is a value of its own
+                new[1:] |= codes[1:] != codes[:-1]
+            heads = np.flatnonzero(new)
+            ends = [tuple(None if pd.isna(v) else v for v in pdf[list(group)].iloc[i]) for i in (0, -1)]
             sums = pdf[value].astype("float64").to_numpy()
             before = sums.cumsum() - sums
-            start = 0.0
-            for i, key in enumerate(keys):
-                if i == 0 or key != keys[i - 1]:
-                    start = before[i] - (total if i == 0 and key == open_group else 0.0)
-                before[i] -= start
-            open_group, total = keys[-1], before[-1] + sums[-1]
+            starts = before[heads]
+            if ends[0] == open_group:
+                starts[0] -= total
+            before -= np.repeat(starts, np.diff(np.r_[heads, len(pdf)]))
+            open_group, total = ends[1], before[-1] + sums[-1]
             yield pdf[cols].assign(_pid=pid, _local=before)
 
     # stored once: both uses below must see the same ranges

@@ -298,8 +298,9 @@ def refresh_schedule(visits: DataFrame, invoices: DataFrame, export_key: str = "
 def member_upserts(members: DataFrame, export: DataFrame) -> DataFrame:
     """Export rows to upsert: first row per integer id with a real name."""
     rid = C.utrim(F.col("id"))
-    ok = export.filter(valid_name(F.col("name")) & rid.rlike(r"^[0-9]+$"))
-    first = ok.groupBy(rid.cast("bigint").alias("erp_id")).agg(
+    number = F.when(rid.rlike(r"^[0-9]+$"), rid.try_cast("bigint"))  # null for text and for more digits than ids have
+    ok = export.filter(valid_name(F.col("name")) & number.isNotNull())
+    first = ok.groupBy(number.alias("erp_id")).agg(
         F.min_by(F.struct("name", "date_of_birth", "gender"), "row_seq").alias("r"))
     return first.select("erp_id", C.utrim(F.col("r.name")).alias("name"),
                         C.parse_iso_date(F.col("r.date_of_birth")).alias("date_of_birth"),

@@ -1,7 +1,10 @@
-"""Variant grouping compared with a direct greedy walk over the similar-service pairs."""
+"""Catalogue rules on small rows, and variant grouping against a direct greedy walk over the similar-service pairs."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from segmentkit.operators import catalog as K
 from segmentkit.plans import catalog
 
 
@@ -48,3 +51,28 @@ def test_rounds_follow_the_sequential_walk(spark):
         edges = spark.createDataFrame(pairs, "service_id_a long, service_id_b long")
         got = {r.service_id: r.leader_id for r in K.greedy_groups(edges).collect()}
         assert got == greedy_groups(pairs), pairs
+
+
+def test_missing_parents_take_the_first_variants_values(spark):
+    services = spark.createDataFrame(
+        [(1, 11, "Swim", 80.0, False, "old", 30, None, None, None, None), (2, 12, "Swim", 80.0, False, None, 30, None, None, None, None)],
+        "service_id long, erp_item_id long, item_name string, retail_price double, is_addon boolean, description string, "
+        "duration int, category_name string, master_service_id long, created_at timestamp, deleted_at timestamp")
+    rows = [(1, "5", "Gym", "Long", "x", "200000", "long one", "60"), (2, "6", "Gym", "Short", "x", "100000", "short one", "30"),
+            (3, "7", "Swim", None, "x", "90000", "new", "45")]
+    export = spark.createDataFrame(
+        [(*r, r[-1], None) for r in rows], "row_seq long, item_id string, item_name string, variant_name string, treatment_name string, "
+        "retail_price string, description string, duration string, duration_minutes string, group_name string")
+    actions, after = K.sync_catalog(services, export, F.lit("2026-01-01").cast("timestamp"))
+    found = {r.item_name: r for r in after.filter("deleted_at IS NULL").collect()}
+    assert set(found) == {"Swim", "Gym", "Gym Long", "Gym Short"}
+    assert (found["Gym"].retail_price, found["Gym"].description) == (200000.0, "long one")
+    assert found["Gym Short"].master_service_id == found["Gym Long"].master_service_id == found["Gym"].service_id
+    assert (found["Swim"].service_id, found["Swim"].retail_price) == (1, 90000.0)
+    assert {(r.service_id, r.action) for r in actions.collect() if r.item_name == "Swim"} == {(1, "updated"), (2, "tombstoned")}
+
+
+def test_similarity_of_long_names_counts_frequent_characters(spark):
+    long = "ab " * 90
+    frame = spark.createDataFrame([(long, long + "x")], "a string, b string")
+    assert frame.select(K.matching_ratio("a", "b")).first()[0] > 0.99

@@ -75,3 +75,9 @@ def test_new_categories_that_differ_in_case_are_one(spark, tmp_path):
     assert [r.name for r in store.read("new_categories").collect()] == ["Water Fun"]
     assert {r.service_id: r.category_name for r in store.read("service").collect()} == {
         1: "Water Fun", 2: "Water Fun", 3: "Spa"}
+
+
+def test_ids_that_no_member_can_have_are_left_out(spark):
+    export = spark.createDataFrame([(1, " 7 ", "Made Up", "2020-01-02", "M"), (2, "9" * 20, "Too Long", None, None), (3, "x1", "No Number", None, None)],
+                                   "row_seq long, id string, name string, date_of_birth string, gender string")
+    assert [r.erp_id for r in W.member_upserts(None, export).collect()] == [7]
