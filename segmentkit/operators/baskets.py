@@ -1,9 +1,7 @@
 """Market-basket analysis: session baskets, frequent itemsets, rules and recommendations.
 
-Frequent itemsets come from MLlib's parallel FP-Growth.  Segments are mined in one fit:
-every item is prefixed with its segment key, so no itemset can mix segments, and the
-per-segment support threshold is applied afterwards on exact counts.  Rules are
-expanded on the executors from the itemsets (every split into two non-empty sides),
+Frequent itemsets come from MLlib's parallel FP-Growth, fitted for each segment with its
+own support threshold.  Rules are expanded on the executors from the itemsets (every split into two non-empty sides),
 not with MLlib's single-consequent rule generator.
 """
 

@@ -10,7 +10,7 @@ watermark is used.  Two patterns are used:
 * LRFM and baskets depend on rows of both streams and on a global anchor, so each
   micro-batch appends its reduced rows to a state table partitioned by batch id.  A
   replayed batch overwrites its own partition, so a restart after a stop neither loses
-  nor double-counts rows.  Results are recomputed from the compacted state.
+  nor double-counts rows.  Results are computed from all state rows.
 """
 
 from __future__ import annotations
