@@ -1,8 +1,8 @@
 """Market-basket analysis: session baskets, frequent itemsets, rules and recommendations.
 
 Frequent itemsets come from MLlib's parallel FP-Growth, fitted for each segment with its
-own support threshold.  Rules are expanded on the executors from the itemsets (every split into two non-empty sides),
-not with MLlib's single-consequent rule generator.
+own support threshold.  Rules are expanded on the executors from the itemsets (every
+split into two non-empty sides), not with MLlib's single-consequent rule generator.
 """
 
 from __future__ import annotations
