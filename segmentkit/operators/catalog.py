@@ -2,10 +2,12 @@
 
 The similarity join never compares everything with everything: the cheap tests of the
 score (shared add-on flag, the same keyword containments and the same digit runs) are
-equalities, so they form a blocking key, and the matching-ratio upper bound
-2 min(len) / (len a + len b) turns the remaining test into a length band.  Only pairs
-inside a block and a band reach the Ratcliff-Obershelp ratio, computed by a vectorised
-pandas UDF with the standard library's ``difflib``.
+equalities, so they form a blocking key.  Two names can't match in more characters than
+they share, whatever the order, so 2 shared / (len a + len b) is an upper bound of their
+ratio.  Each name carries its characters as a set, with repeats numbered, and the JVM drops
+all pairs whose bound misses the threshold; none of them could have reached it.  Only the rest
+reaches the Ratcliff-Obershelp ratio, computed by a vectorised pandas UDF with the standard
+library's ``difflib``.
 """
 
 from __future__ import annotations
@@ -65,6 +67,13 @@ def place_words(branches: DataFrame) -> list[str]:
     return sorted({r["a"].lower() for r in rows if r["a"]}, key=lambda s: (-len(s), s))
 
 
+def character_set(name: Column) -> Column:
+    """The characters of a text, repeats numbered: two such sets share as many entries as the texts share characters."""
+    runs = F.regexp_extract_all(F.array_join(F.array_sort(F.split(name, "")), ""), F.lit(r"(?s)((.)\2*)"), 1)
+    return F.flatten(F.transform(runs, lambda run: F.transform(
+        F.sequence(F.lit(1), F.length(run)), lambda i: F.concat(F.substring(run, 1, 1), i.cast("string")))))
+
+
 def _features(services: DataFrame, places: Sequence[str]) -> DataFrame:
     name = F.lower(utrim(F.col("item_name")))
     words = F.split(name, r"(?U)\s+")
@@ -82,7 +91,7 @@ def _features(services: DataFrame, places: Sequence[str]) -> DataFrame:
         F.sha2(F.concat_ws("|", F.col("is_addon").cast("string"), F.to_json(flags), F.to_json(digits)), 256)
         .alias("block"),
         has_place.alias("has_place"),
-        F.length(name).alias("len"))
+        F.length(name).alias("len"), character_set(name).alias("characters"))
 
 
 def similarity_candidates(services: DataFrame) -> DataFrame:
@@ -93,24 +102,30 @@ def similarity_candidates(services: DataFrame) -> DataFrame:
 def similar_services(services: DataFrame, branches: DataFrame, threshold: float = THRESHOLD,
                      place_bonus: float = PLACE_BONUS) -> DataFrame:
     """Pairs (lower id first) of candidate services scoring at least ``threshold``."""
-    places = place_words(branches)
-    feats = _features(similarity_candidates(services), places)
-    ratio_floor = max(0.0, threshold - place_bonus)
-    band = 2.0 / ratio_floor - 1.0 if ratio_floor > 0 else float("inf")
+    pairs = _possible_pairs(_features(similarity_candidates(services), place_words(branches)), threshold, place_bonus)
+    ratio = matching_ratio(F.col("a_lname"), F.col("b_lname"))
+    equal = pairs.filter("same_words").withColumn("score", F.lit(EQUAL_WORDS_SCORE))
+    others = pairs.filter("NOT same_words").withColumn("score", F.least(ratio + F.col("bonus"), F.lit(SCORE_CAP)))
+    return equal.unionByName(others).filter(F.col("score") >= F.lit(threshold)).select(
+        F.col("a_service_id").alias("service_id_a"), F.col("b_service_id").alias("service_id_b"), "score")
+
+
+def _possible_pairs(feats: DataFrame, threshold: float, place_bonus: float) -> DataFrame:
+    """Pairs of a block with equal words, or with enough characters in common to reach ``threshold``."""
     a = feats.select(*[F.col(c).alias(f"a_{c}") for c in feats.columns])
     b = feats.select(*[F.col(c).alias(f"b_{c}") for c in feats.columns])
-    same_block = (F.col("a_block") == F.col("b_block")) & (F.col("a_service_id") < F.col("b_service_id"))
-    ids = [F.col("a_service_id").alias("service_id_a"), F.col("b_service_id").alias("service_id_b")]
-    same_words = F.col("a_wordset") == F.col("b_wordset")
-    equal = a.join(b, same_block & same_words).select(*ids, F.lit(EQUAL_WORDS_SCORE).alias("score"))
-
-    # a ratio of two names is bounded by their lengths, so only names within the band can reach the threshold
-    near = (F.col("b_len") <= F.col("a_len") * F.lit(band)) & (F.col("a_len") <= F.col("b_len") * F.lit(band))
-    others = a.join(b, same_block & ~same_words & near)
     bonus = F.when(F.col("a_has_place") | F.col("b_has_place"), F.lit(place_bonus)).otherwise(F.lit(0.0))
-    ratio = matching_ratio(F.col("a_lname"), F.col("b_lname"))
-    others = others.select(*ids, F.least(ratio + bonus, F.lit(SCORE_CAP)).alias("score"))
-    return equal.unionByName(others).filter(F.col("score") >= F.lit(threshold))
+    total = F.col("a_len") + F.col("b_len")
+
+    def reaches(shared: Column) -> Column:
+        return F.lit(2.0) * shared / total + bonus >= F.lit(threshold)
+
+    same_words = F.col("a_wordset") == F.col("b_wordset")
+    by_length = reaches(F.least("a_len", "b_len"))  # cheaper, so it goes first
+    by_characters = reaches(F.size(F.array_intersect("a_characters", "b_characters")))
+    block = (F.col("a_block") == F.col("b_block")) & (F.col("a_service_id") < F.col("b_service_id"))
+    return a.join(b, block & (same_words | (by_length & by_characters))).select(
+        "a_service_id", "b_service_id", "a_lname", "b_lname", same_words.alias("same_words"), bonus.alias("bonus"))
 
 
 def greedy_groups(edges: DataFrame) -> DataFrame:

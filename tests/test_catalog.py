@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from segmentkit.operators import catalog as K
 from segmentkit.plans import catalog
+from segmentkit.sources.tables import Tables
 
 
 def greedy_groups(pairs: list[tuple[int, int]]) -> dict[int, int]:
@@ -76,3 +80,37 @@ def test_similarity_of_long_names_counts_frequent_characters(spark):
     long = "ab " * 90
     frame = spark.createDataFrame([(long, long + "x")], "a string, b string")
     assert frame.select(K.matching_ratio("a", "b")).first()[0] > 0.99
+
+
+def plain_score(a, b, places):
+    """The score of two made-up or given services by the rules, one pair at a time."""
+    from difflib import SequenceMatcher
+
+    one, two = (r.item_name.lower().strip() for r in (a, b))
+    if [k in one for k in K.VARIANT_KEYWORDS] != [k in two for k in K.VARIANT_KEYWORDS] or re.findall("[0-9]+", one) != re.findall("[0-9]+", two):
+        return 0.1
+    words = [{w[:-1] if len(w) > 2 and w.endswith("s") else w for w in name.split() if w not in places} for name in (one, two)]
+    if words[0] == words[1]:
+        return 0.99
+    bonus = 0.15 if any(p in name for p in places for name in (one, two)) else 0.0
+    return min(SequenceMatcher(None, one, two, autojunk=False).ratio() + bonus, 0.99)
+
+
+def test_similar_services_match_all_pairs(spark, sf_mid):
+    tables = Tables(spark, sf_mid)
+    places = K.place_words(tables.branch_site)
+    rows = sorted(K.similarity_candidates(tables.service).collect(), key=lambda r: r.service_id)
+    want = {}
+    for i, a in enumerate(rows):
+        for b in rows[i + 1:]:
+            if a.is_addon == b.is_addon and (score := plain_score(a, b, places)) >= 0.85:
+                want[a.service_id, b.service_id] = round(score, 9)
+    found = K.similar_services(tables.service, tables.branch_site).collect()
+    assert {(r.service_id_a, r.service_id_b): round(r.score, 9) for r in found} == want
+
+
+def test_shared_characters_are_counted_with_repeats(spark):
+    made = [("banana", "bandana"), ("aab", "abb"), ("", "a"), ("x\ny1", "1\nyx"), ("spa 11", "spa 1"), ("é漢é", "漢é")]
+    frame = spark.createDataFrame(made, "a string, b string")
+    found = frame.select("a", "b", F.size(F.array_intersect(K.character_set(F.col("a")), K.character_set(F.col("b")))).alias("n"))
+    assert {(r.a, r.b): r.n for r in found.collect()} == {(a, b): (Counter(a) & Counter(b)).total() for a, b in made}
