@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.operators import baskets as B
-from segmentkit.operators import offers
+from segmentkit.operators import backtest, offers
 from segmentkit.plans.context import Job
 from segmentkit.sources.store import recorded, replace_scope
 from segmentkit.sources.tables import live
@@ -106,6 +106,13 @@ def run_bundle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bundle_report(recommendations(job), job.t.service, job.labels)
 
 
+def run_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bundle rules measured on the sales made after they were stored, to find bundles that no longer hold."""
+    job = Job(spark, data_dir)
+    sides = backtest.rule_sides(job.t.bundle_rule, job.t.bundle_rule_service, job.t.service)
+    return backtest.rule_backtest(sides, job.t.member_segment, job.t.visit, _baskets(job))
+
+
 def run_member_offers(spark: SparkSession, data_dir: str, k_value: int = 3) -> DataFrame:
     """The bundle or service that each member should be offered next, with their discount.
 
