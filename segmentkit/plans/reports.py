@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segmentkit.operators import features, profiling
+from segmentkit.operators import features, occupancy, profiling
 from segmentkit.operators.ordering import exact_percentiles
 from segmentkit.plans.context import Job
 from segmentkit.sources.tables import EXPORT_TABLES, WAREHOUSE_TABLES, live
@@ -117,6 +117,14 @@ def monthly_unknown_trend(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.sum("total_price").alias("total"))
 
 
+def run_branch_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatments and visitors that each branch has at the same time in every hour, to plan staff and rooms."""
+    t = Job(spark, data_dir).t
+    valid = features.valid_visits(t.visit, t.visit_line).select("visit_id")
+    branches = t.visit.select("visit_id", "branch_id").join(valid, "visit_id", "left_semi")
+    return occupancy.hourly_load(occupancy.treatments(branches, t.visit_line))
+
+
 def run_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per raw status for visits and lines, tombstoned rows included."""
     t = Job(spark, data_dir).t
