@@ -129,6 +129,15 @@ def records(file, start: int, end: int) -> Iterator[dict]:
         at = data.find(MAGIC, at)
 
 
+def stated_length(http: bytes) -> int | None:
+    """The payload length that an HTTP header states, wherever the field stands in it; None without one."""
+    for line in http.split(b"\r\n"):
+        name, _, value = line.partition(b":")
+        if name.strip().lower() == b"content-length" and value.strip().isdigit():
+            return int(value)
+    return None
+
+
 def _page(name: str | None) -> int | None:
     name = (name or "").strip("<>").removeprefix(ID)
     return int(name) if name.lstrip("-").isdigit() else None
@@ -137,7 +146,8 @@ def _page(name: str | None) -> int | None:
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload: bool = True) -> DataFrame:
     """One row per record of ``files`` (``path``, ``size``), with the ``payload`` text if wanted.
 
-    A response's digest and length are those of the payload read; a revisit has those in its headers.
+    A response's digest and length are those of the payload read; a revisit has those in its headers,
+    and no length if its writer left it out.
     """
     ranges = files.filter("size > 0").select("path", "size", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
@@ -161,11 +171,11 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload
                         digest, size = payload_digest(payload), len(payload)
                         if kind == "revisit":
                             digest = found.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-                            size = int(found["http"].rpartition(b"Content-Length: ")[2])
+                            size = stated_length(found["http"])
                         row = (_page(found.get("WARC-Record-ID")), found.get("WARC-Target-URI"), kind,
                                _page(found.get("WARC-Refers-To")), digest, size)
                         rows.append((*row, payload.decode("utf-8", "replace")) if with_payload else row)
-                        held += size if with_payload else 200
+                        held += len(payload) if with_payload else 200
                         if held > 1 << 22:
                             yield batch(rows)
                             rows, held = [], 0
