@@ -11,6 +11,8 @@ A byte goes when it lies in a string of ``length`` bytes that also starts in a d
    those at two of three positions by triples, whose names form the letters of the next, three times longer triples,
    and the remaining suffixes by their first letter and the name after it, merged into the others.  Neighbours in this
    order that agree in ``length`` bytes are the same string, and its smallest id decides.
+   A phrase that very many texts hold in different surroundings brings more pieces into one task than it can sort at
+   once.  Such a task takes its strings in turns, by longer anchors, which equal strings share as well.
 4. Whether it is smaller than the slice's own returns to the slice, which writes out what is left of each text.
 
 Defined results: a null text is empty.  Texts shorter than ``length`` keep everything.  Rows that repeat a doc_id
@@ -41,6 +43,8 @@ BLOCK = 1 << 16  # positions hashed at a time
 TASK_BYTES = 1 << 21
 #: Packed results up to this size are sent to every executor; larger ones are joined by a shuffle of the slices.
 BROADCAST_BYTES = 1 << 26
+#: What an answer takes in memory besides its packed bytes.
+ENTRY_BYTES = 64
 
 
 def sliced(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,18 +82,18 @@ def _grams(data: np.ndarray, length: int) -> np.ndarray:
         size, power = 2 * size, power * power % (1 << 64)
 
 
-def anchored(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored(texts: Texts, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with the same anchor: first start, end of the starts, and the anchor's hash."""
     size = len(texts.data)
     open_starts = np.zeros(size + 1, np.int32)
     np.add.at(open_starts, texts.offsets[:-1], 1)
     np.add.at(open_starts, np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1]), -1)
-    fits = np.cumsum(open_starts)[:size] > 0
-    reach = length - GRAM + 1
+    fits = np.cumsum(open_starts, out=open_starts)[:size] > 0
+    reach = length - gram + 1
     place = np.uint64(2 * BLOCK - 1)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for begin in range(0, size - length + 1, BLOCK):
-        hashes = _grams(texts.data[begin:begin + BLOCK + length - 1], GRAM)
+        hashes = _grams(texts.data[begin:begin + BLOCK + length - 1], gram)
         low, span = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), 1
         while 2 * span <= reach:
             low, span = np.minimum(low[:-span], low[span:]), 2 * span
@@ -153,7 +157,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Texts, dict]
 
 def _answered(texts: DataFrame, answers: DataFrame, packed: str, name: str) -> DataFrame:
     """Slices with their answers as an array ``name``, by bucket; the slices stay in place while all answers are small."""
-    size = answers.agg(F.sum(F.length(packed))).first()[0] or 0
+    size = answers.agg(F.sum(F.length(packed) + ENTRY_BYTES)).first()[0] or 0
     columns = ["bucket", *[c for c in answers.columns if c not in ("slice", "bucket")]]
     grouped = answers.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
     return texts.join(F.broadcast(grouped) if size <= BROADCAST_BYTES else grouped, "slice", "left")
@@ -284,6 +288,34 @@ def first_holders(data: np.ndarray, sizes: np.ndarray, holder: np.ndarray, lengt
     return out[wanted], counts
 
 
+def holders_in_turns(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray, holder: np.ndarray, length: int,
+                     most: int = 3 * TASK_BYTES // 2) -> tuple[np.ndarray, np.ndarray]:
+    """``first_holders`` of the pieces of ``data`` that start at ``begin``, with about ``most`` bytes sorted at a time."""
+    counts = sizes - length + 1
+    ends = np.cumsum(sizes)
+    if not len(ends) or ends[-1] <= most:
+        return first_holders(data[_ranges(begin, sizes)], sizes, holder, length)
+    found = []
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(most, ends[-1], most)), len(ends)])
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        offsets = np.r_[0, np.cumsum(sizes[low:high])]
+        start, end, anchor = anchored(Texts(data[_ranges(begin[low:high], sizes[low:high])], offsets), length, length - 8)
+        of = np.searchsorted(offsets, start, "right") - 1
+        found.append((low + of, start - offsets[of], end - start, anchor))
+    of, start, starts, anchor = (np.concatenate(part) for part in zip(*found, strict=True))
+    turns = np.uint64((starts + length - 1).sum() // most + 1)
+    turn = (anchor % turns).astype(np.int64)
+    before = np.cumsum(counts) - counts
+    out = np.empty(counts.sum(), np.int64)
+    for number in range(int(turns)):
+        at = np.flatnonzero(turn == number)
+        if len(at):
+            part = starts[at] + length - 1
+            smallest, _ = first_holders(data[_ranges(begin[of[at]] + start[at], part)], part, holder[of[at]], length)
+            out[_ranges(before[of[at]] + start[at], starts[at])] = smallest
+    return out, counts
+
+
 def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``first``, ``first + 1``, ... for each of ``firsts``, as many as its count says."""
     return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
@@ -330,13 +362,14 @@ def earlier_documents(asked: DataFrame, kind: str, length: int, buckets: int) ->
                 names=["slice", "bucket", "sizes", "data", "ids"])
 
     def answer(sent: pa.Table) -> pa.Table:
-        sizes, data, ids = _joined(sent["sizes"], np.uint16), _joined(sent["data"], np.uint8).astype(np.uint8), _flat(sent["ids"])
+        sizes, ids = _joined(sent["sizes"], np.uint16), _flat(sent["ids"])
+        data = np.frombuffer(b"".join(part.as_buffer() for part in sent["data"]), np.uint8)
         ends = np.cumsum(sizes)
         _, place, piece = np.unique(Texts(data, np.r_[0, ends]).hashes(ends - sizes, ends), return_index=True, return_inverse=True)
         rank = _ranks(ids)[0]
         holder = np.full(len(place), len(ids) + 1)
         np.minimum.at(holder, piece, rank)
-        first, counts = first_holders(data[_ranges((ends - sizes)[place], sizes[place])], sizes[place], holder, length)
+        first, counts = holders_in_turns(data, (ends - sizes)[place], sizes[place], holder, length)
         starts, counts = (np.cumsum(counts) - counts)[piece], counts[piece]
         earlier = first[_ranges(starts, counts)] < np.repeat(rank, counts)
         heads = np.cumsum(counts) - counts

@@ -1,5 +1,7 @@
 """Removal of repeated passages against a plain dictionary of all strings."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,21 @@ def test_odd_tables(spark):
     kept = sorted((r.doc_id or "", bytes(r.kept)) for r in passages.remove_repeats(frame).collect())
     assert kept == [("", text.encode()), ("a", text.encode()), ("b", b""), ("b", b""), ("c", b"so ")]
     assert passages.remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_a_phrase_in_very_many_surroundings_is_sorted_in_turns():
+    rng = np.random.default_rng(3)
+    phrase = np.frombuffer(b"a phrase that very many texts hold", np.uint8)
+    pieces = [np.r_[rng.integers(97, 99, rng.integers(8, 20)), phrase, rng.integers(97, 99, rng.integers(9, 20))]
+              for _ in range(40_000)]
+    sizes = np.array([len(piece) for piece in pieces])
+    data, begin = np.concatenate(pieces).astype(np.uint8), np.cumsum(sizes) - sizes
+    holder = rng.integers(0, 1000, len(pieces))
+    smallest, counts = passages.first_holders(data, sizes, holder, 50)
+    tracemalloc.start()
+    in_turns = passages.holders_in_turns(data, begin, sizes, holder, 50, most=100_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_array_equal(in_turns[0], smallest)
+    np.testing.assert_array_equal(in_turns[1], counts)
+    assert peak < 30 * len(data)  # all at once take over 100 bytes for each
