@@ -24,27 +24,28 @@ def treatments(valid_visits: DataFrame, lines: DataFrame) -> DataFrame:
 def hourly_load(treated: DataFrame) -> DataFrame:
     """One row per branch and clock hour (UTC) in which a treatment runs.
 
-    Each treatment is cut at full hours, and each piece is an arrival and a departure.  Their running sum is the number of
-    treatments at a moment; a visit counts while its own running sum is above 0.  All that happens at one moment is summed
-    first, so a treatment that starts when another ends doesn't overlap it.
+    Of the time of a visit, each treatment adds what the earlier ones don't cover.  Both are cut at full hours, and each
+    piece is an arrival and a departure, whose running sums are the treatments and visits at a moment.  All that happens at
+    one moment is summed first, so a treatment that starts when another ends doesn't overlap it.  Rows are few from there
+    on: one per moment of a branch, however many visits it has.
     """
     def hour_of(time: Column) -> Column:
         return F.floor(time / HOUR).cast("long")
 
-    pieces = treated.withColumn("hour", F.explode(F.sequence(hour_of(F.col("start")), hour_of(F.col("end") - 1))))
+    before = Window.partitionBy("branch_id", "visit_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    alone = treated.withColumn("alone", F.greatest("start", F.max("end").over(before)))
+    pieces = alone.withColumn("hour", F.explode(F.sequence(hour_of(F.col("start")), hour_of(F.col("end") - 1))))
     begin = F.col("hour") * HOUR
-    moves = pieces.select("branch_id", "hour", "visit_id", F.inline(F.array(
-        F.struct((F.greatest("start", begin) - begin).alias("at"), F.lit(1).alias("change")),
-        F.struct((F.least("end", begin + HOUR) - begin).alias("at"), F.lit(-1).alias("change")))))
-
-    of_visit = Window.partitionBy("branch_id", "hour", "visit_id").orderBy("at")
-    present = (F.sum("change").over(of_visit) > 0).cast("long")
-    visits = moves.groupBy("branch_id", "hour", "visit_id", "at").agg(F.sum("change").alias("change"))
-    visits = visits.withColumn("present", present)
-    visits = visits.withColumn("arrived", F.col("present") - F.lag("present", 1, 0).over(of_visit))
+    pieces = pieces.select("branch_id", "hour", *[
+        (F.least(F.greatest(c, begin), "end", begin + HOUR) - begin).alias(c) for c in ("start", "alone", "end")])
+    arrives = (F.col("alone") < F.col("end")).cast("int")
+    moves = pieces.select("branch_id", "hour", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), F.lit(0).alias("arrived")),
+        F.struct(F.col("alone").alias("at"), F.lit(0).alias("change"), arrives.alias("arrived")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), (-arrives).alias("arrived")))))
 
     of_branch = Window.partitionBy("branch_id", "hour").orderBy("at")
-    moments = visits.groupBy("branch_id", "hour", "at").agg(F.sum("change").alias("change"), F.sum("arrived").alias("arrived"))
+    moments = moves.groupBy("branch_id", "hour", "at").agg(F.sum("change").alias("change"), F.sum("arrived").alias("arrived"))
     moments = moments.select("branch_id", "hour", (-F.col("change") * F.col("at")).alias("time"),
                              F.sum("change").over(of_branch).alias("treatments"), F.sum("arrived").over(of_branch).alias("visits"))
     return moments.groupBy("branch_id", "hour").agg(

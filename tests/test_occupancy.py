@@ -45,3 +45,10 @@ def test_load_of_the_branches(spark, sf_small):
                if r.deleted_at is None and r.visit_id in visits and r.scheduled_date and (r.duration or 0) > 0
                and r.status.upper() != "CANCELED"]
     assert treated and rows_of(reports.run_branch_hourly_load(spark, sf_small)) == plain_load(treated)
+
+
+def test_moments_are_summed_before_they_are_dealt_out(spark):
+    treated = spark.createDataFrame([(1, 1, 0, 30 * MINUTE)], "branch_id long, visit_id long, start long, end long")
+    plan = occupancy.hourly_load(treated)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("hour#" in line and "visit_id#" in line for line in dealt)
