@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,3 +245,19 @@ def test_sampled_silhouette_error_shrinks_to_zero(spark):
 def test_manual_labels_need_a_map(spark):
     with pytest.raises(ValueError):
         clustering.label_clusters_manually(None, None, None, {})
+
+
+def test_distance_sums_over_several_runs_of_points():
+    rng = np.random.default_rng(5)
+    anchors, points = rng.normal(size=(11, 3)), rng.normal(size=(9_000, 3))
+    labels = np.c_[rng.integers(0, 2, 9_000), rng.integers(1, 5, 9_000)]
+    labels[labels[:, 1] == 1, 1] = -1  # in no cluster of the second segmentation
+
+    def packed(x, clusters):
+        return pa.array([[{"member_id": i, "at": 0, "x": list(p), "labels": list(map(int, c))}
+                         for i, (p, c) in enumerate(zip(x, clusters, strict=True))]])
+    rows = pa.table({"anchors": packed(anchors, labels[:11]), "points": packed(points, labels)})
+    found = clustering._tile(rows, 5).to_pandas()
+    distances = np.sqrt(((anchors[:, None] - points[None]) ** 2).sum(axis=2))
+    for cluster in range(5):
+        np.testing.assert_allclose(found[f"s{cluster}"], distances[:, (labels == cluster).any(axis=1)].sum(axis=1))
