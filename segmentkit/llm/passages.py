@@ -38,9 +38,12 @@ LENGTH = 50
 GRAM = 24
 SLICE_BYTES = 1 << 21
 BATCH_SLICES = 8  # that a Python worker holds at once
+#: Parquet holds pages and row groups in memory, and by default first looks at their size after a hundred rows.
+SLICE_FILES = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1,
+               "parquet.block.size": 4 * SLICE_BYTES, "parquet.block.row.count.limit": BATCH_SLICES}
 BLOCK = 1 << 16  # positions hashed at a time
 #: Bytes of hashes or pieces that one task sorts.
-TASK_BYTES = 1 << 21
+TASK_BYTES = 1 << 20
 #: Packed results up to this size are sent to every executor; larger ones are joined by a shuffle of the slices.
 BROADCAST_BYTES = 1 << 26
 #: What an answer takes in memory besides its packed bytes.
@@ -64,7 +67,7 @@ def sliced(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
                 number += 1
 
     return stored(docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).alias("text")).mapInArrow(
-        run, f"slice long, ids array<{kind}>, ends array<long>, data binary"))
+        run, f"slice long, ids array<{kind}>, ends array<long>, data binary"), options=SLICE_FILES)
 
 
 def _grams(data: np.ndarray, length: int) -> np.ndarray:

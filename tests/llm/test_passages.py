@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from segmentkit.llm import passages
@@ -91,3 +92,12 @@ def test_a_phrase_in_very_many_surroundings_is_sorted_in_turns():
     np.testing.assert_array_equal(in_turns[0], smallest)
     np.testing.assert_array_equal(in_turns[1], counts)
     assert peak < 30 * len(data)  # all at once take over 100 bytes for each
+
+
+def test_slices_are_stored_a_few_at_a_time(spark):
+    texts = spark.range(0, 20, 1, 1).selectExpr("id AS doc_id", "repeat(sha2(cast(id AS string), 256), 32767) AS text")
+    sliced = passages.sliced(texts)
+    assert sliced.count() == 20
+    for file in sliced.inputFiles():
+        held = pq.ParquetFile(file.removeprefix("file://")).metadata
+        assert max(held.row_group(i).num_rows for i in range(held.num_row_groups)) <= passages.BATCH_SLICES
