@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from segmentkit.operators import baskets, catalog, clustering, profiling
+from segmentkit.operators import baskets, catalog, clustering, distances, profiling
 from segmentkit.operators.ordering import exact_percentiles
 
 ONE_AXIS = ("z_length", "z_recency", "z_frequency", "z_monetary")
@@ -261,3 +261,26 @@ def test_distance_sums_over_several_runs_of_points():
     distances = np.sqrt(((anchors[:, None] - points[None]) ** 2).sum(axis=2))
     for cluster in range(5):
         np.testing.assert_allclose(found[f"s{cluster}"], distances[:, (labels == cluster).any(axis=1)].sum(axis=1))
+
+
+def test_distance_sums_of_many_points_match_single_distances():
+    rng = np.random.default_rng(8)
+    points = np.r_[rng.normal(size=(30_000, 4)), np.ones((3_000, 4))]  # some coincide
+    labels = np.c_[(points[:, 0] > 0).astype(int), 2 + rng.integers(0, 2, len(points))]
+    found = distances.distance_sums(points, points, labels, 4)
+    for i in [*range(0, 30_000, 500), 32_999]:
+        single = np.sqrt(((points[i] - points) ** 2).sum(axis=1))
+        np.testing.assert_allclose(found[i], [single[(labels == c).any(axis=1)].sum() for c in range(4)], rtol=1e-5)
+
+
+def test_distances_of_far_groups_are_not_computed_one_by_one(monkeypatch):
+    rng = np.random.default_rng(8)
+    points = np.r_[rng.normal(size=(20_000, 4)), rng.normal(size=(20_000, 4)) + 30]
+    computed, weighted = [], distances._weighted
+
+    def counted(anchors, others, *rest):
+        computed.append(len(anchors) * len(others))
+        return weighted(anchors, others, *rest)
+    monkeypatch.setattr(distances, "_weighted", counted)
+    distances.distance_sums(points[:20_000], points[20_000:], np.zeros((20_000, 1), dtype=int), 1)
+    assert sum(computed) < 20_000 ** 2 / 100
