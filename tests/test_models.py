@@ -284,3 +284,13 @@ def test_distances_of_far_groups_are_not_computed_one_by_one(monkeypatch):
     monkeypatch.setattr(distances, "_weighted", counted)
     distances.distance_sums(points[:20_000], points[20_000:], np.zeros((20_000, 1), dtype=int), 1)
     assert sum(computed) < 20_000 ** 2 / 100
+
+
+def test_silhouette_in_blocks_of_close_members_matches_one_block(spark):
+    rng = np.random.default_rng(4)
+    rows = [(2, i, int(x[0] > 0), *map(float, x)) for i, x in enumerate(rng.normal(size=(400, 4)).round(1))]
+    points = spark.createDataFrame(rows, "k_value int, member_id bigint, cluster_id int, " +
+                                   ", ".join(f"{c} double" for c in ONE_AXIS))
+    blocks, whole = ({r.member_id: r.s for r in clustering.silhouette_per_anchor(points, points, block_rows=n).collect()}
+                     for n in (50, 1_000))
+    assert blocks == pytest.approx(whole, abs=1e-9) and len(blocks) == 400
